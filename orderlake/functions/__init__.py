@@ -12,12 +12,14 @@ from orderlake.functions.columns import (
     half_up_quotient,
     hour_of,
     is_json_object,
+    is_json_value,
     iso_text,
     parse_json,
     parse_time,
     payload_text,
     row_bytes,
     safe_ratio,
+    strip_space,
     unflagged,
 )
 
@@ -33,11 +35,13 @@ __all__ = [
     "half_up_quotient",
     "hour_of",
     "is_json_object",
+    "is_json_value",
     "iso_text",
     "parse_json",
     "parse_time",
     "payload_text",
     "row_bytes",
     "safe_ratio",
+    "strip_space",
     "unflagged",
 ]

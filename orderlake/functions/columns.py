@@ -46,17 +46,31 @@ def with_unparsed_flag(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(UNPARSED, T.StringType())])
 
 
-def is_json_object(text: Column | str, names: tuple[str, ...]) -> Column:
-    """True when the text is one well-formed JSON object.
-
-    The check parses the object's top level with every listed key as text,
-    which never fails on a mistyped value, so only malformed input (cut off,
-    junk, single quotes, ``null``, an array, empty) is rejected.
+def is_json_value(text: Column | str, opening: str) -> Column:
+    """True when the text (already trimmed) is one well-formed JSON value
+    starting with ``opening`` (``{`` for an object, ``[`` for an array).
+
+    The text is parsed as the value of a single field whose type is text,
+    which never fails on a mistyped member, so only malformed input (cut
+    off, junk, single quotes, trailing text) or another kind of value is
+    rejected.
     """
-    envelope = T.StructType([T.StructField(n, T.StringType()) for n in names]
-                            + [T.StructField(UNPARSED, T.StringType())])
-    parsed = F.from_json(_col(text), envelope, JSON_OPTIONS)
-    return parsed.isNotNull() & parsed[UNPARSED].isNull()
+    t = _col(text)
+    envelope = T.StructType([T.StructField("v", T.StringType()),
+                             T.StructField(UNPARSED, T.StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), envelope, JSON_OPTIONS)
+    return (t.startswith(opening) & parsed.isNotNull()
+            & parsed["v"].isNotNull() & parsed[UNPARSED].isNull())
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when the text is one well-formed JSON object."""
+    return is_json_value(text, "{")
+
+
+def strip_space(text: Column | str) -> Column:
+    """Text without surrounding white space (spaces, tabs, newlines)."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
 
 
 def encode_json(c: Column | str) -> Column:

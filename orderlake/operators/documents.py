@@ -32,14 +32,15 @@ def decode_documents(text: Column) -> tuple[Column, Column]:
 
     Returns ``(document, decodable)``.  A field whose JSON value does not fit
     its type is null on its own; the document is undecodable only when the
-    text is absent, empty, malformed or not one JSON object.  The top-level
+    text is absent, empty, malformed or not one JSON object.  The strict
     well-formedness check runs only for texts whose typed parse reported a
-    problem, which is rare.
+    problem (a mistyped field or malformed input), which is rare, so most
+    records are parsed once.
     """
     parsed = C.parse_json(text, C.with_unparsed_flag(schemas.DOCUMENT))
     decodable = (text.isNotNull() & parsed.isNotNull()
                  & (parsed[C.UNPARSED].isNull()
-                    | C.is_json_object(text, schemas.DOCUMENT_COLUMNS)))
+                    | C.is_json_object(C.strip_space(text))))
     return parsed, decodable
 
 
