@@ -184,6 +184,23 @@ def price_orders(orders: DataFrame) -> DataFrame:
                           F.size("order_items").alias("quantity")))
 
 
+def delivery_schedule(offsets: DataFrame, time_col: str = "order_time",
+                      hours_col: str = "hours", minutes_col: str = "minutes",
+                      keep: tuple[str, ...] = ("_id",)) -> DataFrame:
+    """Expected and actual delivery times from an order time and offsets.
+
+    expected = order time + ``hours``; actual = expected + ``minutes`` (may
+    be negative).  Both as ISO text with a fraction only when it is not
+    zero.  Rows whose time does not parse or whose offsets are null give no
+    row.
+    """
+    ts = C.parse_time(time_col)
+    dated = offsets.select(*keep, ts.alias("_ts"), hours_col, minutes_col).filter(
+        F.col("_ts").isNotNull() & F.col(hours_col).isNotNull() & F.col(minutes_col).isNotNull())
+    expected, actual = C.delivery_times("_ts", hours_col, minutes_col)
+    return dated.select(*keep, expected.alias("expected_time"), actual.alias("actual_time"))
+
+
 def assemble_orders(headers: DataFrame, lines: DataFrame,
                     deliveries: DataFrame, key: str = "_id") -> DataFrame:
     """Nest flat headers, lines and deliveries into order documents.

@@ -30,15 +30,20 @@ def ingest_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_live_table(spark, f"{folder}/live_orders")
 
 
+#: Refresh interval of the drained jobs; the dashboard itself refreshes
+#: every ``live.DEFAULT_REFRESH``.
+JOB_REFRESH = "1 second"
+
+
 def run_metric(spark: SparkSession, data_dir: str, metric: str | live.LiveMetric,
-               dims: tuple[str, ...] = ()) -> DataFrame:
-    """Keep one live metric over the topic until it is drained; the last
-    refresh read back."""
+               dims: tuple[str, ...] = (), every: str = JOB_REFRESH) -> DataFrame:
+    """Keep one live metric over the topic, refreshed on a fixed trigger,
+    until everything available is processed; the last refresh read back."""
     pin_utc(spark)
     folder = work_dir(spark, "live-metric")
     tables = {name: read_named(spark, data_dir, name) for name in dims}
     query = live.start_live_metric(spark, metric, f"{folder}/result", f"{folder}/checkpoint",
-                                   dims=tables, source=_source(data_dir))
+                                   dims=tables, source=_source(data_dir), every=every)
     try:
         query.processAllAvailable()
     finally:
@@ -93,7 +98,8 @@ def live_delivery_timeline_bounded_lateness(spark: SparkSession, data_dir: str,
     pin_utc(spark)
     folder = work_dir(spark, "bounded-timeline")
     query = live.start_bounded_timeline(spark, f"{folder}/result", f"{folder}/checkpoint",
-                                        lateness, source=_source(data_dir))
+                                        lateness, source=_source(data_dir),
+                                        trigger={"processingTime": JOB_REFRESH})
     try:
         query.processAllAvailable()
     finally:
