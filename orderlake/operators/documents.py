@@ -103,9 +103,17 @@ def explode_items(orders: DataFrame, keep: tuple[str, ...] = ("_id",),
                   outer: bool = True, fields: tuple[str, ...] = ITEM_FIELDS) -> DataFrame:
     """One row per order line beside its order, with ``pos`` its 0-based
     position.  With ``outer``, an empty or null list gives one row with null
-    ``pos`` and line fields; otherwise such orders give no row."""
+    ``pos`` and line fields; otherwise such orders give no row.
+
+    When only some line fields are wanted, the arrays of just those fields
+    are zipped before exploding, so the Parquet scan reads only them.
+    """
     gen = F.posexplode_outer if outer else F.posexplode
-    lines = orders.select(*keep, gen("order_items").alias("pos", "_item"))
+    if tuple(fields) == ITEM_FIELDS:
+        source = F.col("order_items")
+    else:
+        source = F.arrays_zip(*[F.col(f"order_items.{f}") for f in fields])
+    lines = orders.select(*keep, gen(source).alias("pos", "_item"))
     return lines.select(*keep, "pos", *[F.col("_item")[f].alias(f) for f in fields])
 
 

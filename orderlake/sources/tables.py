@@ -43,6 +43,20 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*schema.fieldNames())
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session has
+    cores (a small file with a single row group) round-robin over all of
+    them, so heavy per-row work such as JSON parsing uses every core.
+
+    Large inputs arrive in many splits and pass through unchanged, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a table folder by its name, with its declared schema."""
     return read_table(spark, table_path(data_dir, name), schemas.TABLES[name])
