@@ -12,6 +12,11 @@ The live table is scanned twice, once per grain:
 - lines: one aggregate per product id yields units and line counts, which
   feed both the product figures and the warehouse figures.
 
+Both aggregates are checkpointed to the shared checkpoint folder as soon as
+the report is built.  They hold one row per id, not per order, and every
+figure then reads them instead of scanning the live table again; this also
+fixes the snapshot the figures describe.
+
 ``order_report`` returns the figures as separate DataFrames;
 ``order_dashboard_report`` stacks them into one long table.
 """
@@ -25,12 +30,9 @@ from orderlake import schemas
 from orderlake.functions import columns as C
 from orderlake.operators import metrics as M
 from orderlake.operators.documents import order_lines
-from orderlake.session import pin_utc
+from orderlake.session import pin_utc, shared_root
 from orderlake.sources.tables import load_tables, table_paths
 
-_SETS = {"total": 0, "payment": 1, "courier": 2, "timeline": 3}
-
-
 def order_facts(live: DataFrame) -> DataFrame:
     """Per-order columns the order-grain figures need."""
     status = F.col("delivery.status")
@@ -72,11 +74,13 @@ def order_report(tables: dict[str, DataFrame], k: int = 10,
                  include_flagged: bool = False) -> dict[str, DataFrame]:
     """The headline figures and five breakdowns as DataFrames."""
     live = M.live_rows(tables["live_orders"], include_flagged)
-    rollup = order_rollup(live)
+    shared_root(live.sparkSession)
+    rollup = order_rollup(live).checkpoint()
     total = _grain(rollup, ()).select("orders", "revenue", "delivered", "pending")
     per_product = (order_lines(live, fields=("product_id", "quantity"))
                    .groupBy("product_id")
-                   .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")))
+                   .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
+                   .checkpoint())
     products = tables["products"]
     return {
         "kpis": M.combine_kpis(total, M.archived_totals(tables["archive_summary"])),
@@ -110,13 +114,17 @@ def _long(section: str, key: Column | None = None, hour: Column | None = None,
 def stack_report(report: dict[str, DataFrame]) -> DataFrame:
     """The report as one long table: ``section``, ``key`` (the label),
     ``hour``, ``rank``, ``count``, ``amount`` and ``ratio``."""
-    kp = report["kpis"]
+    def figure(key: str, count=None, amount=None, ratio=None) -> Column:
+        return F.struct(*_long("kpis", F.lit(key), count=count, amount=amount, ratio=ratio))
+
+    kpis = report["kpis"].select(F.inline(F.array(
+        figure("total_orders", count=F.col("total_orders")),
+        figure("total_revenue", amount=F.col("total_revenue")),
+        figure("avg_order_value", ratio=F.col("avg_order_value")),
+        figure("delivered", count=F.col("delivered")),
+        figure("pending", count=F.col("pending")))))
     parts = [
-        kp.select(*_long("kpis", F.lit("total_orders"), count=F.col("total_orders"))),
-        kp.select(*_long("kpis", F.lit("total_revenue"), amount=F.col("total_revenue"))),
-        kp.select(*_long("kpis", F.lit("avg_order_value"), ratio=F.col("avg_order_value"))),
-        kp.select(*_long("kpis", F.lit("delivered"), count=F.col("delivered"))),
-        kp.select(*_long("kpis", F.lit("pending"), count=F.col("pending"))),
+        kpis,
         report["payment"].select(*_long("payment", F.col("payment_type"), count=F.col("orders"),
                                         ratio=F.col("share"))),
         report["top_products"].select(*_long("top_products", F.col("name"), rank=F.col("rank"),
