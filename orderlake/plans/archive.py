@@ -7,7 +7,9 @@ never overwritten.  Writes happen in this order:
 
 1. archive append (skips ``_id`` values the archive already holds),
 2. summary append (skipped when the ``run_id`` is already present),
-3. the new live table (written last, to a location of its own).
+3. the new live table (written last, to a location of its own: the layout's
+   ``new_live_path``, or the first free ``new_live_path-N`` next to it when an
+   earlier attempt left a folder there; the report names it).
 
 A retry with the same ``run_id`` and ``as_of`` after a failure at any step
 therefore equals a clean run.  When the summary already holds the run, the
@@ -50,9 +52,12 @@ class ArchiveReport:
     unflagged_orders: int
     size_bytes: int
     wrote: bool
+    #: Where the re-flagged live table was published (None when nothing was
+    #: written); adopt this location.
+    live_path: str | None = None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        row = {k: v for k, v in asdict(self).items() if k != "wrote"}
+        row = {k: v for k, v in asdict(self).items() if k not in ("wrote", "live_path")}
         return spark.createDataFrame(
             [row], "run_id string, as_of date, selected_orders bigint, aged_orders bigint, "
                    "unflagged_orders bigint, size_bytes bigint")
@@ -67,12 +72,14 @@ def archive_orders(spark: SparkSession, layout: ArchiveLayout, as_of: str | dt.d
     summary = read_table(spark, layout.summary_path, schemas.ARCHIVE_SUMMARY)
     decision = R.decide_archive(orders, as_of, days, max_bytes)
 
-    def report(selected: int, wrote: bool) -> ArchiveReport:
+    def report(selected: int, published: str | None) -> ArchiveReport:
         return ArchiveReport(run_id, decision.as_of, selected, decision.aged_orders,
-                             decision.unflagged_orders, decision.size_bytes, wrote)
+                             decision.unflagged_orders, decision.size_bytes,
+                             published is not None, published)
 
     if decision.selected_orders == 0:
-        return report(0, False)
+        return report(0, None)
+    target = sinks.free_location(spark, layout.new_live_path)
 
     if sinks.summary_has_run(summary, run_id):
         # The run finished its summary earlier: flag only rows it archived.
@@ -80,15 +87,15 @@ def archive_orders(spark: SparkSession, layout: ArchiveLayout, as_of: str | dt.d
         chosen = R.select_for_archive(orders, decision).join(
             archived, ["_id", "order_date"], "left_semi").select("_id")
         flagged = R.reflag_by_ids(orders, chosen)
-        sinks.write_live_table(flagged, layout.new_live_path, source_path=layout.live_path)
-        return report(chosen.count(), True)
+        sinks.write_live_table(flagged, target, source_path=layout.live_path)
+        return report(chosen.count(), target)
 
     selected = R.select_for_archive(orders, decision)
     sinks.write_archive(selected, layout.archive_path, decision.date_range)
     sinks.append_summary(spark, R.summary_row(spark, decision, run_id), layout.summary_path)
-    sinks.write_live_table(R.reflag_orders(orders, decision), layout.new_live_path,
+    sinks.write_live_table(R.reflag_orders(orders, decision), target,
                            source_path=layout.live_path)
-    return report(decision.selected_orders, True)
+    return report(decision.selected_orders, target)
 
 
 def purge_orders(spark: SparkSession, live_path: str, new_live_path: str) -> tuple[DataFrame, int]:

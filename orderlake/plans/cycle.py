@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from orderlake.operators.retention import DEFAULT_MAX_BYTES
 from orderlake.plans.archive import ArchiveLayout, ArchiveReport, archive_orders
-from orderlake.sources.tables import path_exists
 from orderlake.streaming.ingest import drain_ingest
 
 
@@ -49,8 +48,7 @@ def archive_cycle(spark, layout: CycleLayout, next_live_path: str, as_of: str |
     report = archive_orders(spark, ArchiveLayout(layout.live_path, layout.archive_path,
                                                  layout.summary_path, next_live_path),
                             as_of, run_id, days, max_bytes)
-    adopted = next_live_path if path_exists(spark, next_live_path) else layout.live_path
-    return CycleResult(adopted, report)
+    return CycleResult(report.live_path or layout.live_path, report)
 
 
 def resume_ingest(spark, layout: CycleLayout, live_path: str,

@@ -247,8 +247,8 @@ def kpis_after_retention(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     """Headline figures after an archive run and a purge; total orders and
     revenue equal those before the run."""
     layout = run_layout(spark, data_dir)
-    archive_orders(spark, layout, as_of, run_id, days, max_bytes)
-    live = layout.new_live_path if sinks.path_exists(spark, layout.new_live_path) else layout.live_path
+    report = archive_orders(spark, layout, as_of, run_id, days, max_bytes)
+    live = report.live_path or layout.live_path
     purged = f"{work_dir(spark, 'purge')}/live_orders"
     table, _removed = purge_orders(spark, live, purged)
     summary = read_table(spark, layout.summary_path, schemas.ARCHIVE_SUMMARY)

@@ -37,9 +37,9 @@ CSV_READ_OPTIONS = {**_CSV_COMMON, "multiLine": "true", "mode": "PERMISSIVE",
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
-    """Write a table as CSV files with a header."""
+    """Write a table as CSV files with a header to a new location."""
     options = {**CSV_WRITE_OPTIONS, "quoteAll": "true" if quote_all else "false"}
-    df.write.mode("overwrite").options(**options).csv(path)
+    df.write.mode("errorifexists").options(**options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -120,7 +120,7 @@ JSON_READ_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unread
 
 def export_orders_json(df: DataFrame, path: str) -> None:
     """Write rows as JSON lines (null fields left out)."""
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
        .option("timestampFormat", TIMESTAMP_FORMAT)
        .option("ignoreNullFields", "true")
        .json(path))

@@ -27,14 +27,14 @@ def _normalize(path: str) -> str:
 
 def write_new_table(df: DataFrame, path: str, source_path: str | None = None,
                     partition_by: str | None = None) -> None:
-    """Write a table to a new location, replacing only that location.
+    """Write a table to a new location; an existing path is an error.
 
-    Refuses to write over ``source_path``, the table the rows were read from:
-    a lazy plan that overwrites its own input loses the data.
+    Refuses in particular to write over ``source_path``, the table the rows
+    were read from: a lazy plan that overwrites its own input loses the data.
     """
     if source_path is not None and _normalize(path) == _normalize(source_path):
         raise ValueError(f"refusing to overwrite the table being read: {path}")
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
@@ -47,6 +47,17 @@ def write_new_table(df: DataFrame, path: str, source_path: str | None = None,
 LIVE_READ_OPTIONS = {"recursiveFileLookup": "true"}
 
 
+def free_location(spark: SparkSession, path: str) -> str:
+    """``path`` if nothing is there yet, else the first of ``path-2``,
+    ``path-3``, ... that is free.  An attempt that failed part-way leaves its
+    folder alone; the retry publishes next to it."""
+    candidate, n = path, 1
+    while path_exists(spark, candidate):
+        n += 1
+        candidate = f"{path.rstrip('/')}-{n}"
+    return candidate
+
+
 def write_live_table(df: DataFrame, path: str, source_path: str | None = None) -> None:
     """Write a whole live order table to a new location as flat files.
 
