@@ -131,6 +131,18 @@ def order_lines(orders: DataFrame, keep: tuple[str, ...] = ("_id",),
     return clean_item_keys(explode_items(orders, keep, outer=False, fields=fields))
 
 
+def normalize_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Cast dimension keys to 64-bit integers; a value that is not one
+    raises (ANSI casts), since a dimension with a broken key is unusable."""
+    return df.select(*[F.col(c).cast("long").alias(c) if c in keys else F.col(c)
+                       for c in df.columns])
+
+
+def drop_missing(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Rows where every listed column is present."""
+    return df.dropna(how="any", subset=list(columns))
+
+
 def filter_status(orders: DataFrame, status: str) -> DataFrame:
     """Orders whose delivery status equals ``status`` exactly."""
     return orders.filter(F.col("delivery.status") == F.lit(status))

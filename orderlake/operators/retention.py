@@ -182,6 +182,11 @@ def summary_row(spark: SparkSession, decision: ArchiveDecision, run_id: str) ->
           decision.as_of)], schemas.ARCHIVE_SUMMARY)
 
 
+def flag_archived(df: DataFrame, value: bool) -> DataFrame:
+    """Set the archived flag of every row to ``value``."""
+    return df.withColumn("archived", F.lit(value))
+
+
 def reflag_orders(orders: DataFrame, decision: ArchiveDecision) -> DataFrame:
     """Every row once, with its derived date; archived is true for selected
     and already-true rows, false for the rest."""
