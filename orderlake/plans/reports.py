@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake import schemas
 from orderlake.functions import columns as C
 from orderlake.operators import documents as D
 from orderlake.operators import metrics as M
@@ -218,6 +219,20 @@ def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.flatten_structs(read_named(spark, data_dir, "live_orders"))
 
 
+def _flat_columns_sql() -> str:
+    cols = []
+    for field in schemas.LIVE_ORDERS.fields:
+        if field.name in ("order", "delivery"):
+            cols += [f'"{field.name}".{child} AS {field.name}_{child}'
+                     for child in field.dataType.fieldNames()]
+        else:
+            cols.append(field.name)
+    return ", ".join(cols)
+
+
+FLATTEN_ORDERS_SQL = f"SELECT {_flat_columns_sql()} FROM live_orders"
+
+
 def explode_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order line beside its order, keeping orders with no lines."""
     return D.explode_items(read_named(spark, data_dir, "live_orders"))
