@@ -209,6 +209,17 @@ def retained_orders(orders: DataFrame, decision: ArchiveDecision) -> DataFrame:
     return with_order_date(orders).filter(~decision.condition())
 
 
+def partition_totals(archive: DataFrame) -> DataFrame:
+    """Orders and value per archive partition (``order_date``, null for the
+    folder of undated rows), ordered by date.  Grouping on the partition
+    column lets Spark read only the two columns it needs."""
+    return (archive.groupBy("order_date")
+                   .agg(F.count(F.lit(1)).alias("orders"),
+                        F.coalesce(F.sum("order.total_amount"), F.lit(0))
+                         .cast(schemas.TOTAL_MONEY).alias("value"))
+                   .orderBy(F.col("order_date").asc_nulls_first()))
+
+
 def purge_archived(orders: DataFrame) -> DataFrame:
     """The live table without flagged rows; false and null flags stay."""
     return orders.filter(C.unflagged())

@@ -241,6 +241,24 @@ def archive_aged_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     return report.to_frame(spark)
 
 
+def archive_partition_totals(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                             days: int = 1, max_bytes: int = MAX_BYTES,
+                             run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Run one archive cycle, then read the archive back and total it per
+    date partition; the totals reconcile with the run's summary row."""
+    layout = run_layout(spark, data_dir)
+    archive_orders(spark, layout, as_of, run_id, days, max_bytes)
+    return R.partition_totals(sinks.read_archive(spark, layout.archive_path))
+
+
+ARCHIVE_PARTITION_TOTALS_SQL = f"""
+SELECT d AS order_date, count(*)::BIGINT AS orders,
+       coalesce(sum("order".total_amount), 0)::DECIMAL(38,2) AS value
+FROM ({_UNFLAGGED_SQL}) u WHERE d < DATE '{DEFAULT_AS_OF}' - 1
+GROUP BY d ORDER BY d
+"""
+
+
 def kpis_after_retention(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                          days: int = 1, max_bytes: int = MAX_BYTES,
                          run_id: str = DEFAULT_RUN_ID) -> DataFrame:

@@ -133,3 +133,12 @@ def test_upsert_replaces_and_adds(spark, live):
     merged = sinks.upsert_orders(live, changes.unionByName(added))
     assert merged.count() == 7
     assert merged.filter(F.col("_id") == "orders:0:1").first()["archived"] is True
+
+
+def test_partition_totals_reconcile_with_summary(spark, layout):
+    archive_orders(spark, layout, "2024-03-01", "r1", max_bytes=0)
+    totals = R.partition_totals(sinks.read_archive(spark, layout.archive_path)).collect()
+    summary = _summary(spark, layout).first()
+    assert sum(r["orders"] for r in totals) == summary["total_orders"]
+    assert sum(r["value"] for r in totals) == summary["total_value"]
+    assert totals[0]["order_date"] is None
