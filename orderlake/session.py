@@ -20,12 +20,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings the jobs are designed for: adaptive execution (coalescing small
-#: shuffle partitions, splitting skewed join partitions) and UTC time.
+#: shuffle partitions, splitting skewed join and rebalance partitions), UTC
+#: time, and removal of checkpoint files once their DataFrames are gone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
