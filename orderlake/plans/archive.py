@@ -30,7 +30,7 @@ from orderlake import schemas
 from orderlake.operators import retention as R
 from orderlake.session import pin_utc
 from orderlake.sources import sinks
-from orderlake.sources.tables import read_table
+from orderlake.sources.tables import read_table, spread_if_narrow
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,9 @@ def archive_orders(spark: SparkSession, layout: ArchiveLayout, as_of: str | dt.d
     pin_utc(spark)
     orders = sinks.read_live_table(spark, layout.live_path)
     summary = read_table(spark, layout.summary_path, schemas.ARCHIVE_SUMMARY)
-    decision = R.decide_archive(orders, as_of, days, max_bytes)
+    # The decision serializes every unflagged row to measure it; spread a
+    # small single-split table over all cores first.
+    decision = R.decide_archive(spread_if_narrow(orders), as_of, days, max_bytes)
 
     def report(selected: int, published: str | None) -> ArchiveReport:
         return ArchiveReport(run_id, decision.as_of, selected, decision.aged_orders,

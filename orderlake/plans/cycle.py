@@ -17,6 +17,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 from orderlake.operators.retention import DEFAULT_MAX_BYTES
 from orderlake.plans.archive import ArchiveLayout, ArchiveReport, archive_orders
 from orderlake.streaming.ingest import drain_ingest
@@ -39,7 +41,7 @@ class CycleResult:
     report: ArchiveReport
 
 
-def archive_cycle(spark, layout: CycleLayout, next_live_path: str, as_of: str | dt.date,
+def archive_cycle(spark: SparkSession, layout: CycleLayout, next_live_path: str, as_of: str | dt.date,
                   run_id: str, days: int = 1, max_bytes: int = DEFAULT_MAX_BYTES,
                   options: dict[str, str] | None = None) -> CycleResult:
     """Drain, archive and adopt; returns the live table to resume into."""
@@ -51,7 +53,7 @@ def archive_cycle(spark, layout: CycleLayout, next_live_path: str, as_of: str |
     return CycleResult(report.live_path or layout.live_path, report)
 
 
-def resume_ingest(spark, layout: CycleLayout, live_path: str,
+def resume_ingest(spark: SparkSession, layout: CycleLayout, live_path: str,
                   options: dict[str, str] | None = None) -> None:
     """Resume ingest into the adopted live table from the saved offsets."""
     drain_ingest(spark, live_path, layout.checkpoint, source=layout.source,

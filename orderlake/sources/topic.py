@@ -51,7 +51,7 @@ def publish_orders(docs: DataFrame, fmt: str = "parquet", path: str | None = Non
         F.spark_partition_id().alias("partition"),
         F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
-        "key", "value")
+        "key", "value").select(*FILE_RECORD_COLUMNS)
     records.write.mode("append").format(fmt).options(**(options or {})).save(path)
 
 
