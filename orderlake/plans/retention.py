@@ -9,7 +9,6 @@ are run for; pass it explicitly in production.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
