@@ -9,7 +9,6 @@ are run for; pass it explicitly in production.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
