@@ -75,3 +75,45 @@ def test_metric_state_survives_restart(spark, folder, scratch, metric):
                 "totals": M.live_totals(docs)}[metric]
     got = spark.read.parquet(sink)
     assert same_rows(got.select(*expected.columns), expected)
+
+
+def _record_rows(times: list[str], start: int) -> list[tuple]:
+    # Made-up documents: only an order time and a delivery status.
+    import datetime as dt
+    import json
+    return [("orders", 0, start + i, dt.datetime(2024, 3, 1, 23, 0),
+             json.dumps({"order": {"order_id": start + i, "order_time": t},
+                         "delivery": {"status": "Delivered"}}).encode())
+            for i, t in enumerate(times)]
+
+
+def test_bounded_timeline_drops_late_records_and_emits_closed_hours(spark, scratch):
+    import datetime as dt
+    landing, sink, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    arrivals = [["2024-03-01T10:05:00", "2024-03-01T11:10:00", "2024-03-01T12:20:00"],
+                ["2024-03-01T08:00:00", "2024-03-01T14:30:00"]]
+    for n, times in enumerate(arrivals):
+        rows = _record_rows(times, start=10 * n)
+        spark.createDataFrame(rows, schemas.STREAM_RECORD).write.parquet(f"{landing}/part-{n}")
+        query = live.start_bounded_timeline(spark, sink, checkpoint, lateness="1 hour",
+                                            source=landing, trigger={"availableNow": True})
+        query.awaitTermination()
+    got = spark.read.option("recursiveFileLookup", "true").parquet(sink).collect()
+    hours = sorted((r["hour"], r["orders"]) for r in got)
+    assert hours == [(dt.datetime(2024, 3, 1, h), 1) for h in (10, 11, 12)]
+
+
+def test_metric_over_many_micro_batches_equals_batch(spark, folder, scratch):
+    records = _records(spark, folder)
+    landing, sink, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck"
+    records.repartition(6).write.parquet(landing)
+    products = read_named(spark, folder, "products")
+    query = live.start_live_metric(spark, live.top_products_metric(10), sink, checkpoint,
+                                   dims={"products": products}, source=landing,
+                                   options={"maxFilesPerTrigger": "1"}, every="1 second")
+    query.processAllAvailable()
+    batches = len(query.recentProgress)
+    query.stop()
+    assert batches >= 6
+    expected = M.top_products(decode_orders(records), products)
+    assert spark.read.parquet(sink).orderBy("rank").collect() == expected.collect()
