@@ -76,8 +76,7 @@ class SelectionStats:
     valued: int
     min_value: Decimal | None
     max_value: Decimal | None
-    first_date: dt.date | None
-    last_date: dt.date | None
+    dates: tuple[dt.date, ...]
     has_null_date: bool
 
     @property
@@ -102,10 +101,12 @@ class ArchiveDecision:
         return self.stats.orders if self.stats else 0
 
     @property
-    def date_range(self) -> tuple | None:
+    def partitions(self) -> tuple[tuple[dt.date, ...], bool] | None:
+        """The archive partitions the selection writes: its distinct dates,
+        and whether undated rows are among them."""
         if not self.stats:
             return None
-        return (self.stats.first_date, self.stats.last_date, self.stats.has_null_date)
+        return (self.stats.dates, self.stats.has_null_date)
 
     def condition(self) -> Column:
         """Predicate of the selected rows, over rows with a derived date."""
@@ -125,8 +126,8 @@ def _stats_columns(prefix: str, chosen: Column) -> list[Column]:
         F.count(amount).alias(f"{prefix}_valued"),
         F.min(amount).alias(f"{prefix}_min"),
         F.max(amount).alias(f"{prefix}_max"),
-        F.min(date).alias(f"{prefix}_first"),
-        F.max(date).alias(f"{prefix}_last"),
+        # One entry per calendar date, so the set is small whatever the rows.
+        F.array_sort(F.collect_set(date)).alias(f"{prefix}_dates"),
         F.count_if(chosen & F.col("order_date").isNull()).alias(f"{prefix}_nulldates"),
     ]
 
@@ -135,8 +136,8 @@ def _stats(row, prefix: str) -> SelectionStats:
     return SelectionStats(
         orders=row[f"{prefix}_orders"], total_value=row[f"{prefix}_total"],
         valued=row[f"{prefix}_valued"], min_value=row[f"{prefix}_min"],
-        max_value=row[f"{prefix}_max"], first_date=row[f"{prefix}_first"],
-        last_date=row[f"{prefix}_last"], has_null_date=row[f"{prefix}_nulldates"] > 0)
+        max_value=row[f"{prefix}_max"], dates=tuple(row[f"{prefix}_dates"]),
+        has_null_date=row[f"{prefix}_nulldates"] > 0)
 
 
 def decide_archive(orders: DataFrame, as_of: str | dt.date, days: int = 1,

@@ -93,7 +93,7 @@ def archive_orders(spark: SparkSession, layout: ArchiveLayout, as_of: str | dt.d
         return report(chosen.count(), target)
 
     selected = R.select_for_archive(orders, decision)
-    sinks.write_archive(selected, layout.archive_path, decision.date_range)
+    sinks.write_archive(selected, layout.archive_path, decision.partitions)
     sinks.append_summary(spark, R.summary_row(spark, decision, run_id), layout.summary_path)
     sinks.write_live_table(R.reflag_orders(orders, decision), target,
                            source_path=layout.live_path)

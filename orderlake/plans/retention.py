@@ -181,7 +181,7 @@ def write_order_archive(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     decision = R.decide_archive(orders, as_of, days, max_bytes)
     archive = f"{work_dir(spark, 'archive')}/orders_archive"
     if decision.selected_orders:
-        sinks.write_archive(R.select_for_archive(orders, decision), archive, decision.date_range)
+        sinks.write_archive(R.select_for_archive(orders, decision), archive, decision.partitions)
     return sinks.read_archive(spark, archive)
 
 

@@ -72,34 +72,43 @@ def read_live_table(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.LIVE_ORDERS, options=LIVE_READ_OPTIONS)
 
 
-def write_archive(selected: DataFrame, archive_path: str,
-                  date_range: tuple | None = None) -> DataFrame:
-    """Append selected rows to the date-partitioned archive; returns the rows
-    that were appended.
+def new_archive_rows(selected: DataFrame, archive_path: str,
+                     partitions: tuple | None = None) -> DataFrame:
+    """The selected rows the archive does not hold yet.
 
     Rows whose ``_id`` the archive already holds for the same ``order_date``
-    are skipped, so a retried run adds no second copy.  ``date_range`` is
-    ``(first_date, last_date, has_null_date)`` of the selection; when given,
-    only those partitions of the archive are read for the check (the filter
-    is on the partition column, so it prunes folders).  The rebalance spreads
-    each date over tasks of similar size, so a date holding a large share of
-    the rows does not end up in one task.
+    are left out, so a retried run adds no second copy.  ``partitions`` is
+    ``(dates, has_null_date)`` of the selection; when given, only those
+    partitions of the archive are read for the check (the filter is on the
+    partition column, so it prunes folders).
     """
     spark = selected.sparkSession
     rows = selected.select(*schemas.LIVE_ORDERS.fieldNames())
-    if path_exists(spark, archive_path):
-        existing = read_table(spark, archive_path, schemas.LIVE_ORDERS).select("_id", "order_date")
-        if date_range is not None:
-            first, last, has_null = date_range
-            in_range = (F.col("order_date").between(F.lit(first), F.lit(last))
-                        if first is not None else F.lit(False))
-            if has_null:
-                in_range = in_range | F.col("order_date").isNull()
-            existing = existing.filter(in_range)
-        rows = rows.join(existing,
-                         (rows["_id"] == existing["_id"])
-                         & rows["order_date"].eqNullSafe(existing["order_date"]),
-                         "left_anti")
+    if not path_exists(spark, archive_path):
+        return rows
+    existing = read_table(spark, archive_path, schemas.LIVE_ORDERS).select("_id", "order_date")
+    if partitions is not None:
+        dates, has_null = partitions
+        wanted = F.col("order_date").isin(list(dates)) if dates else F.lit(False)
+        if has_null:
+            wanted = wanted | F.col("order_date").isNull()
+        existing = existing.filter(wanted)
+    return rows.join(existing,
+                     (rows["_id"] == existing["_id"])
+                     & rows["order_date"].eqNullSafe(existing["order_date"]),
+                     "left_anti")
+
+
+def write_archive(selected: DataFrame, archive_path: str,
+                  partitions: tuple | None = None) -> DataFrame:
+    """Append selected rows to the date-partitioned archive, skipping rows it
+    already holds (see :func:`new_archive_rows`); returns the appended rows.
+
+    The rebalance spreads each date over tasks of similar size, so a date
+    holding a large share of the rows does not end up in one task, and the
+    row cap per file splits it into several files.
+    """
+    rows = new_archive_rows(selected, archive_path, partitions)
     (rows.hint("rebalance", "order_date")
          .write.mode("append")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)

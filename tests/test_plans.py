@@ -46,11 +46,13 @@ def test_units_aggregate_before_the_catalog_join(spark, folder):
     assert "Aggregate [product_id" in text[join_at:]
 
 
-def test_archive_reads_only_affected_dates(spark, live, scratch):
+def test_archive_check_reads_only_the_selected_dates(spark, live, scratch):
     archive = f"{scratch}/archive"
     decision = R.decide_archive(live, "2024-03-10")
-    sinks.write_archive(R.select_for_archive(live, decision), archive, decision.date_range)
-    existing = sinks.read_archive(spark, archive).filter(
-        F.col("order_date").between(F.lit(dt.date(2024, 3, 7)), F.lit(dt.date(2024, 3, 7))))
-    plan = _plan(existing)
-    assert "PartitionFilters: [isnotnull(order_date" in plan
+    sinks.write_archive(R.select_for_archive(live, decision), archive, decision.partitions)
+    assert decision.partitions == ((dt.date(2024, 3, 7), dt.date(2024, 3, 8)), False)
+    retry = sinks.new_archive_rows(R.select_for_archive(live, decision), archive, decision.partitions)
+    plan = _plan(retry)
+    assert "PartitionFilters: [order_date#" in plan or "PartitionFilters: [isnotnull(order_date" in plan
+    assert "2024-03-07" in plan or "19789" in plan
+    assert retry.isEmpty()

@@ -91,7 +91,7 @@ def test_retry_after_partial_failure_equals_clean_run(spark, layout, live, scrat
     orders = sinks.read_live_table(spark, layout.live_path)
     decision = R.decide_archive(orders, "2024-03-10")
     # The first attempt wrote the archive and stopped.
-    sinks.write_archive(R.select_for_archive(orders, decision), layout.archive_path, decision.date_range)
+    sinks.write_archive(R.select_for_archive(orders, decision), layout.archive_path, decision.partitions)
     archive_orders(spark, layout, "2024-03-10", "r1")
     archived = sinks.read_archive(spark, layout.archive_path)
     assert archived.count() == 2 and archived.select("_id").distinct().count() == 2
