@@ -90,8 +90,10 @@ REPORT_KPIS_SQL = _kpis_sql("WHERE archived IS NOT TRUE")
 
 
 def report_kpis_with_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures counting flagged-but-unpurged rows as live too, as
-    the original dashboard did (archived orders then count twice)."""
+    """Headline figures counting flagged-but-unpurged rows as live too.
+
+    Archived orders then count twice, live and in the summary; this is the
+    figure a dashboard that ignores the flag shows until the purge runs."""
     return M.kpis(_live(spark, data_dir, include_flagged=True),
                   read_named(spark, data_dir, "archive_summary"))
 
