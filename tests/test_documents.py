@@ -45,6 +45,7 @@ def test_decode_nulls_only_mistyped_fields(spark):
 
 
 def test_decode_replaces_invalid_utf8(spark):
+    # Deliberately broken UTF-8, made up for the test.
     rows = [("orders", 0, 1, None, b'{"order": {"payment_type": "\xff"}}'), ("orders", 0, 2, None, b"\xfe\xff")]
     docs = D.decode_orders(spark.createDataFrame(rows, schemas.STREAM_RECORD)).orderBy("_id").collect()
     assert docs[0]["order"]["payment_type"] == "�"

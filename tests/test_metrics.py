@@ -18,6 +18,7 @@ def test_kpis_count_corrupt_rows_and_skip_null_amounts(live, dims):
 
 
 def test_kpis_with_summary_and_empty_tables(spark, live, dims):
+    # Made-up summary rows: one run written twice, one with no amounts.
     summary = spark.createDataFrame(
         [("r1", 2, Decimal("120.00"), 60.0, Decimal("30.00"), Decimal("90.00"), dt.date(2024, 3, 10)),
          ("r1", 2, Decimal("120.00"), 60.0, Decimal("30.00"), Decimal("90.00"), dt.date(2024, 3, 10)),
