@@ -52,8 +52,9 @@ def pin_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for job output and checkpoints.
 
-    Read from ``spark.checkpoint.dir``.  Only a local master may fall back to
-    a new temporary folder, which is then registered as the session's
+    Read from ``spark.checkpoint.dir`` (or the folder set with
+    ``SparkContext.setCheckpointDir``).  Only a local master may fall back
+    to a new temporary folder, which is then registered as the context's
     checkpoint folder so that later ``checkpoint()`` calls use it too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -66,9 +67,8 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, label: str) -> str:

@@ -88,3 +88,36 @@ def test_json_value_checks(spark):
     assert [tuple(r) for r in got] == [
         (True, False), (False, True), (False, False), (False, False),
         (False, False), (False, True), (False, False), (False, False)]
+
+
+class _Context:
+    def __init__(self, master):
+        self.master, self._dir = master, None
+
+    def getCheckpointDir(self):
+        return self._dir
+
+    def setCheckpointDir(self, path):
+        self._dir = f"file:{path}/ctx"
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Session:
+    def __init__(self, master):
+        self.sparkContext, self.conf = _Context(master), _Conf()
+
+
+def test_shared_root_falls_back_only_on_a_local_master():
+    import pytest
+
+    from orderlake.session import shared_root, work_dir
+    local = _Session("local[2]")
+    root = shared_root(local)
+    assert root.startswith("file:/") and shared_root(local) == root
+    assert work_dir(local, "x").startswith(root + "/orderlake/x-")
+    with pytest.raises(RuntimeError):
+        shared_root(_Session("spark://cluster:7077"))
