@@ -95,15 +95,16 @@ def order_report(tables: dict[str, DataFrame], k: int = 10,
     }
 
 
-_LONG = ("section", "key", "hour", "rank", "count", "amount", "ratio")
+_LONG = ("section", "key", "hour", "rank", "item_id", "count", "amount", "ratio")
 
 
 def _long(section: str, key: Column | None = None, hour: Column | None = None,
-          rank: Column | None = None, count: Column | None = None,
-          amount: Column | None = None, ratio: Column | None = None) -> list[Column]:
-    typed = {"key": (key, "string"), "hour": (hour, "timestamp"), "rank": (rank, "bigint"),
-             "count": (count, "bigint"), "amount": (amount, "decimal(38,2)"),
-             "ratio": (ratio, "double")}
+          rank: Column | None = None, item_id: Column | None = None,
+          count: Column | None = None, amount: Column | None = None,
+          ratio: Column | None = None) -> list[Column]:
+    typed = {"key": (key, "string"), "hour": (hour, "timestamp"), "rank": (rank, "int"),
+             "item_id": (item_id, "bigint"), "count": (count, "bigint"),
+             "amount": (amount, "decimal(38,2)"), "ratio": (ratio, "double")}
     cols = [F.lit(section).alias("section")]
     for name in _LONG[1:]:
         value, dtype = typed[name]
@@ -112,8 +113,10 @@ def _long(section: str, key: Column | None = None, hour: Column | None = None,
 
 
 def stack_report(report: dict[str, DataFrame]) -> DataFrame:
-    """The report as one long table: ``section``, ``key`` (the label),
-    ``hour``, ``rank``, ``count``, ``amount`` and ``ratio``."""
+    """The report as one long table: ``section``, ``key`` (the label: a
+    figure's name, payment type, product name, status, courier name or
+    location), ``hour``, ``rank`` (top products), ``item_id`` (courier id),
+    ``count``, ``amount`` and ``ratio`` (average order value, share)."""
     def figure(key: str, count=None, amount=None, ratio=None) -> Column:
         return F.struct(*_long("kpis", F.lit(key), count=count, amount=amount, ratio=ratio))
 
@@ -132,7 +135,7 @@ def stack_report(report: dict[str, DataFrame]) -> DataFrame:
         report["timeline"].select(*_long("timeline", F.col("status"), hour=F.col("hour"),
                                          count=F.col("orders"))),
         report["couriers"].select(*_long("couriers", F.col("name"),
-                                         rank=F.col("courier_id"), count=F.col("orders"))),
+                                         item_id=F.col("courier_id"), count=F.col("orders"))),
         report["warehouse_lines"].select(*_long("warehouse_lines", F.col("location"),
                                                 count=F.col("lines"))),
     ]

@@ -23,13 +23,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
 from orderlake.operators.documents import decode_orders
+from orderlake.sources.tables import spread_if_narrow
 from orderlake.sources.topic import read_order_stream
 
 
 def batch_writer(live_path: str):
-    """A ``foreachBatch`` function writing one micro-batch of decoded
-    documents as the live table's folder for that batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
+    """A ``foreachBatch`` function that decodes one micro-batch of topic
+    records and writes it as the live table's folder for that batch.
+
+    Decoding happens here rather than in the streaming plan so that a batch
+    arriving in fewer partitions than there are cores (one small file) can
+    be spread first; batches from many topic partitions pass unchanged.
+    """
+    def write(records: DataFrame, batch_id: int) -> None:
+        batch = decode_orders(spread_if_narrow(records))
         rows = batch.select(
             "_id", *schemas.DOCUMENT_COLUMNS,
             F.lit(None).cast("date").alias("order_date"),
@@ -51,7 +58,7 @@ def start_ingest(spark: SparkSession, live_path: str, checkpoint: str,
     micro-batch as soon as the previous one is done).
     """
     records = read_order_stream(spark, source, fmt, options, max_files_per_trigger)
-    writer = (decode_orders(records).writeStream
+    writer = (records.writeStream
               .foreachBatch(batch_writer(live_path))
               .option("checkpointLocation", checkpoint))
     if trigger:

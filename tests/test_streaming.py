@@ -50,9 +50,8 @@ def test_ingest_resumes_without_loss_or_repeats(spark, folder, scratch):
 
 def test_replayed_batch_overwrites_its_folder(spark, records, scratch):
     write = ingest.batch_writer(f"{scratch}/live")
-    docs = decode_orders(records)
-    write(docs, 3)
-    write(docs, 3)
+    write(records, 3)
+    write(records, 3)
     assert read_live_table(spark, f"{scratch}/live").count() == records.count()
 
 
