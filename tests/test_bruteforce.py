@@ -111,3 +111,61 @@ def test_price_orders_match_python(spark, folder):
     got = {r["_id"]: (r["order_id"], r["total_amount"], r["quantity"])
            for r in reports.price_orders(spark, folder).collect()}
     assert got == expected
+
+
+def _fit(value, dtype):
+    """A JSON value as the declared type, or None when it does not fit."""
+    from pyspark.sql import types as T
+    if value is None:
+        return None
+    if isinstance(dtype, T.StructType):
+        if not isinstance(value, dict):
+            return None
+        return tuple(_fit(value.get(f.name), f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        if not isinstance(value, list):
+            return None
+        return tuple(_fit(v, dtype.elementType) for v in value)
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        bound = 2 ** 63 if isinstance(dtype, T.LongType) else 2 ** 31
+        ok = isinstance(value, int) and not isinstance(value, bool) and -bound <= value < bound
+        return value if ok else None
+    if isinstance(dtype, T.DecimalType):
+        if isinstance(value, bool) or not isinstance(value, (int, Decimal)):
+            return None
+        q = Decimal(value).quantize(Decimal(1).scaleb(-dtype.scale), rounding=ROUND_HALF_UP)
+        return q if len(q.as_tuple().digits) <= dtype.precision else None
+    if isinstance(dtype, T.StringType):
+        return value if isinstance(value, str) else None
+    raise TypeError(dtype)
+
+
+def test_decoded_documents_match_python(spark, folder):
+    from orderlake import schemas
+    records = spark.read.parquet(table_path(folder, "order_messages")).collect()
+    expected = {}
+    for r in records:
+        key = f"{r['topic']}:{r['partition']}:{r['offset']}"
+        doc = None
+        if r["value"] is not None:
+            try:
+                doc = json.loads(r["value"].decode("utf-8", errors="replace"), parse_float=Decimal)
+            except ValueError:
+                doc = None
+        expected[key] = _fit(doc, schemas.DOCUMENT) if isinstance(doc, dict) else (None, None, None)
+    got = {}
+    for r in exchange.decode_order_messages(spark, folder).collect():
+        got[r["_id"]] = tuple(_rows(r[c]) for c in schemas.DOCUMENT_COLUMNS)
+    assert got.keys() == expected.keys()
+    bad = [k for k in got if got[k] != expected[k]]
+    assert not bad, (bad[:3], [(got[k], expected[k]) for k in bad[:1]])
+
+
+def _rows(value):
+    if value is None:
+        return None
+    if isinstance(value, list):
+        return tuple(_rows(v) for v in value)
+    if hasattr(value, "asDict"):
+        return tuple(_rows(v) for v in value)
+    return value
