@@ -27,21 +27,30 @@ def record_id(topic: Column | str = "topic", partition: Column | str = "partitio
                        F.col(offset).cast("string") if isinstance(offset, str) else offset)
 
 
-def decode_documents(text: Column) -> tuple[Column, Column]:
-    """Typed document and decodability of one JSON text.
-
-    Returns ``(document, decodable)``.  A field whose JSON value does not fit
-    its type is null on its own; the document is undecodable only when the
-    text is absent, empty, malformed or not one JSON object.  The strict
-    well-formedness check runs only for texts whose typed parse reported a
-    problem (a mistyped field or malformed input), which is rare, so most
-    records are parsed once.
+def parse_document(text: Column) -> Column:
+    """Typed document of one JSON text, with a flag field set when parsing
+    hit a problem.  A field whose JSON value does not fit its type is null on
+    its own."""
+    return C.parse_json(text, C.with_unparsed_flag(schemas.DOCUMENT))
+
+
+def is_decodable(text: Column, parsed: Column) -> Column:
+    """Whether the text is one JSON object, given its typed parse.
+
+    The document is undecodable only when the text is absent, empty,
+    malformed or not one JSON object.  The strict well-formedness check runs
+    only for texts whose typed parse reported a problem (a mistyped field or
+    malformed input), which is rare, so most records are parsed once.
     """
-    parsed = C.parse_json(text, C.with_unparsed_flag(schemas.DOCUMENT))
-    decodable = (text.isNotNull() & parsed.isNotNull()
-                 & (parsed[C.UNPARSED].isNull()
-                    | C.is_json_object(C.strip_space(text))))
-    return parsed, decodable
+    return (text.isNotNull() & parsed.isNotNull()
+            & (parsed[C.UNPARSED].isNull() | C.is_json_object(C.strip_space(text))))
+
+
+def _with_parse(staged: DataFrame, text: str) -> DataFrame:
+    # Two projections: the parse is a column of the first, so the second
+    # reads it instead of parsing again.
+    parsed = staged.select("*", parse_document(F.col(text)).alias("_doc"))
+    return parsed.select("*", is_decodable(F.col(text), F.col("_doc")).alias("_ok"))
 
 
 def decode_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -53,13 +62,11 @@ def decode_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``_corrupt_record`` (null for a null payload).  ``keep`` names record
     columns to carry along (such as ``timestamp``).
     """
-    staged = raw.select(
+    staged = _with_parse(raw.select(
         record_id().alias("_id"),
         C.payload_text("value").alias("_text"),
         *keep,
-    )
-    parsed, decodable = decode_documents(F.col("_text"))
-    staged = staged.select("*", parsed.alias("_doc"), decodable.alias("_ok"))
+    ), "_text")
     doc = F.col("_doc")
     return staged.select(
         "_id",
@@ -73,9 +80,9 @@ def corrupt_records(raw: DataFrame) -> DataFrame:
     """Records whose payload cannot be decoded as an order document, with
     their position, arrival time and raw text, for quarantine."""
     text = C.payload_text("value")
-    staged = raw.select("partition", "offset", "timestamp", text.alias("raw_text"))
-    _, decodable = decode_documents(F.col("raw_text"))
-    return staged.filter(~decodable)
+    staged = _with_parse(raw.select("partition", "offset", "timestamp", text.alias("raw_text")),
+                         "raw_text")
+    return staged.filter(~F.col("_ok")).select("partition", "offset", "timestamp", "raw_text")
 
 
 def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
