@@ -101,11 +101,12 @@ def formatted_kpis(figures: DataFrame) -> DataFrame:
 def has_data(orders: DataFrame, summary: DataFrame) -> DataFrame:
     """One row: whether there is any live row or any summary row.
 
-    Each side stops at its first row.
+    Decided on the driver with ``isEmpty``, which reads one partition, then
+    more only while nothing is found, so a large table costs one row read;
+    the summary is read only when there is no live row.
     """
-    probe = (orders.select(F.lit(1).alias("_one")).limit(1)
-             .unionByName(summary.select(F.lit(1).alias("_one")).limit(1)))
-    return probe.agg((F.count(F.lit(1)) > 0).alias("has_data"))
+    found = not orders.isEmpty() or not summary.isEmpty()
+    return orders.sparkSession.createDataFrame([(found,)], "has_data boolean")
 
 
 # -- payment types ----------------------------------------------------------------
