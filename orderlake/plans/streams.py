@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.plans.reports import iso_ts_sql
 from orderlake.session import pin_utc, table_path, work_dir
 from orderlake.sources.sinks import read_live_table
 from orderlake.sources.tables import read_named
@@ -105,3 +106,101 @@ def live_delivery_timeline_bounded_lateness(spark: SparkSession, data_dir: str,
     finally:
         query.stop()
     return spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/result")
+
+
+# -- DuckDB statements of the streams' results after the topic is drained ---------
+#
+# A record is a document when its payload is UTF-8 text holding one JSON
+# object; a field counts only when its JSON type fits the declared type.
+
+_INT = "('UBIGINT','BIGINT')"
+_NUM = "('UBIGINT','BIGINT','DOUBLE','HUGEINT')"
+
+_STREAM_DOCS_SQL = f"""
+WITH t AS (SELECT try(decode(value)) AS txt FROM order_messages),
+j AS (SELECT CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+                  THEN txt::JSON END AS doc FROM t)
+SELECT doc,
+  CASE WHEN json_type(doc, '$.order.total_amount') IN {_NUM}
+       THEN round(CAST(json_extract_string(doc, '$.order.total_amount') AS DECIMAL(38,6)), 2) END AS amount,
+  CASE WHEN json_type(doc, '$.delivery.status') = 'VARCHAR'
+       THEN json_extract_string(doc, '$.delivery.status') END AS status,
+  CASE WHEN json_type(doc, '$.order.payment_type') = 'VARCHAR'
+       THEN json_extract_string(doc, '$.order.payment_type') END AS payment_type,
+  CASE WHEN json_type(doc, '$.delivery.courier_id') IN {_INT}
+       THEN CAST(json_extract_string(doc, '$.delivery.courier_id') AS BIGINT) END AS courier_id,
+  CASE WHEN json_type(doc, '$.order.order_time') = 'VARCHAR'
+       THEN json_extract_string(doc, '$.order.order_time') END AS order_time,
+  CASE WHEN json_type(doc, '$.order_items') = 'ARRAY'
+       THEN json_extract(doc, '$.order_items[*]') END AS items
+FROM j
+"""
+
+_STREAM_LINES_SQL = f"""
+SELECT CAST(json_extract_string(item, '$.product_id') AS BIGINT) AS product_id,
+       CASE WHEN json_type(item, '$.quantity') IN {_INT}
+            AND CAST(json_extract_string(item, '$.quantity') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(json_extract_string(item, '$.quantity') AS INTEGER) END AS quantity
+FROM (SELECT unnest(items) AS item FROM ({_STREAM_DOCS_SQL}) d WHERE items IS NOT NULL) l
+WHERE json_type(item) = 'OBJECT' AND json_type(item, '$.product_id') IN {_INT}
+"""
+
+_STREAM_TOTALS_SQL = f"""
+SELECT count(*) AS n, coalesce(sum(amount), 0) AS v,
+       count(*) FILTER (WHERE status = 'Delivered') AS d,
+       count(*) FILTER (WHERE status = 'Pending') AS p
+FROM ({_STREAM_DOCS_SQL}) s
+"""
+
+LIVE_TOTALS_STREAM_SQL = f"""
+SELECT n::BIGINT AS orders, v::DECIMAL(38,2) AS revenue, d::BIGINT AS delivered, p::BIGINT AS pending
+FROM ({_STREAM_TOTALS_SQL}) t
+"""
+
+LIVE_KPIS_STREAM_SQL = f"""
+WITH l AS ({_STREAM_TOTALS_SQL}),
+a AS (SELECT coalesce(sum(total_orders), 0) AS n, coalesce(sum(total_value), 0) AS v FROM archive_summary)
+SELECT (l.n + a.n)::BIGINT AS total_orders, (l.v + a.v)::DECIMAL(38,2) AS total_revenue,
+       CASE WHEN l.n + a.n = 0 THEN 0.0 ELSE (l.v + a.v)::DOUBLE / (l.n + a.n) END AS avg_order_value,
+       l.d::BIGINT AS delivered, l.p::BIGINT AS pending
+FROM l, a
+"""
+
+PAYMENT_BREAKDOWN_STREAM_SQL = f"""
+WITH c AS (SELECT payment_type, count(*) AS orders FROM ({_STREAM_DOCS_SQL}) s
+           WHERE payment_type IS NOT NULL GROUP BY 1)
+SELECT payment_type, orders::BIGINT AS orders, orders::DOUBLE / sum(orders) OVER () AS share FROM c
+"""
+
+ORDERS_BY_COURIER_STREAM_SQL = f"""
+WITH c AS (SELECT courier_id, count(*) AS orders FROM ({_STREAM_DOCS_SQL}) s
+           WHERE courier_id IS NOT NULL GROUP BY 1)
+SELECT c.courier_id, k.name, c.orders::BIGINT AS orders
+FROM c JOIN couriers k ON c.courier_id = k.courier_id
+"""
+
+UNITS_BY_PRODUCT_STREAM_SQL = f"""
+SELECT p.name, coalesce(sum(l.quantity), 0)::BIGINT AS units
+FROM ({_STREAM_LINES_SQL}) l JOIN products p ON l.product_id = p.product_id
+WHERE p.name IS NOT NULL GROUP BY p.name
+"""
+
+TOP_PRODUCTS_STREAM_SQL = f"""
+WITH u AS ({UNITS_BY_PRODUCT_STREAM_SQL})
+SELECT row_number() OVER (ORDER BY units DESC, name)::INTEGER AS rank, name, units
+FROM u ORDER BY units DESC, name LIMIT 10
+"""
+
+LINES_BY_WAREHOUSE_STREAM_SQL = f"""
+SELECT w.location, count(*)::BIGINT AS lines
+FROM ({_STREAM_LINES_SQL}) l JOIN products p ON l.product_id = p.product_id
+     JOIN warehouses w ON p.warehouse_id = w.warehouse_id
+WHERE w.location IS NOT NULL GROUP BY w.location
+"""
+
+LIVE_DELIVERY_TIMELINE_SQL = f"""
+WITH t AS (SELECT date_trunc('hour', {iso_ts_sql('order_time')}) AS hour, status
+           FROM ({_STREAM_DOCS_SQL}) s)
+SELECT hour, status, count(*)::BIGINT AS orders FROM t
+WHERE hour IS NOT NULL AND status IS NOT NULL GROUP BY hour, status
+"""
