@@ -271,6 +271,20 @@ def kpis_after_retention(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     return M.kpis(M.live_rows(table), summary)
 
 
+KPIS_AFTER_RETENTION_SQL = f"""
+WITH u AS ({_UNFLAGGED_SQL}),
+l AS (SELECT count(*) AS n, coalesce(sum("order".total_amount), 0) AS v FROM u),
+kept AS (SELECT count(*) FILTER (WHERE delivery.status = 'Delivered') AS d,
+                count(*) FILTER (WHERE delivery.status = 'Pending') AS p
+         FROM u WHERE NOT coalesce(d < DATE '{DEFAULT_AS_OF}' - 1, false)),
+a AS (SELECT coalesce(sum(total_orders), 0) AS n, coalesce(sum(total_value), 0) AS v FROM archive_summary)
+SELECT (l.n + a.n)::BIGINT AS total_orders, (l.v + a.v)::DECIMAL(38,2) AS total_revenue,
+       CASE WHEN l.n + a.n = 0 THEN 0.0 ELSE (l.v + a.v)::DOUBLE / (l.n + a.n) END AS avg_order_value,
+       kept.d::BIGINT AS delivered, kept.p::BIGINT AS pending
+FROM l, kept, a
+"""
+
+
 def upsert_orders(spark: SparkSession, live: DataFrame, changes: DataFrame,
                   source_path: str | None = None) -> DataFrame:
     """Replace live rows by ``_id`` with ``changes`` and add new ids; the
