@@ -37,8 +37,8 @@ def totals_columns():
     return [
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("order.total_amount"), F.lit(0)).cast(schemas.TOTAL_MONEY).alias("revenue"),
-        F.count_if(status == F.lit("Delivered")).alias("delivered"),
-        F.count_if(status == F.lit("Pending")).alias("pending"),
+        F.count_if(status == F.lit(schemas.DELIVERED)).alias("delivered"),
+        F.count_if(status == F.lit(schemas.PENDING)).alias("pending"),
     ]
 
 

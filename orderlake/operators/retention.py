@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.functions import columns as C
 
+#: Archive thresholds: orders move once their date is more than one whole
+#: day before the run date, or, when none is that old, all of them move once
+#: the unflagged rows exceed 5 MiB as compact JSON.
+DEFAULT_DAYS = 1
 DEFAULT_MAX_BYTES = 5 * 1024 * 1024
 
 

@@ -55,8 +55,8 @@ def order_rollup(live: DataFrame) -> DataFrame:
     return grouped.agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast(schemas.TOTAL_MONEY).alias("revenue"),
-        F.count_if(F.col("status") == F.lit("Delivered")).alias("delivered"),
-        F.count_if(F.col("status") == F.lit("Pending")).alias("pending"),
+        F.count_if(F.col("status") == F.lit(schemas.DELIVERED)).alias("delivered"),
+        F.count_if(F.col("status") == F.lit(schemas.PENDING)).alias("pending"),
         F.grouping_id().alias("_gid"))
 
 

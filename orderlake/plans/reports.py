@@ -348,7 +348,8 @@ FROM g
 """
 
 
-def orders_with_status(spark: SparkSession, data_dir: str, status: str = "Delivered") -> DataFrame:
+def orders_with_status(spark: SparkSession, data_dir: str,
+                       status: str = schemas.DELIVERED) -> DataFrame:
     """Live orders whose delivery status equals ``status`` exactly."""
     live = _live(spark, data_dir)
     return D.filter_status(live, status).select(

@@ -11,6 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+#: Delivery status texts the headline figures count, matched exactly.
+DELIVERED = "Delivered"
+PENDING = "Pending"
+
 MONEY = T.DecimalType(18, 2)
 DISCOUNT = T.DecimalType(4, 2)
 #: Sums of money over many rows.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlake import schemas
 from orderlake.functions import columns as C
 
+#: The topic order documents are published to and ingested from.
 TOPIC = "orders"
 
 #: Offline record files carry Kafka's ``key`` too.
