@@ -37,7 +37,7 @@ def with_order_date(orders: DataFrame) -> DataFrame:
     return orders.withColumn("order_date", C.date_of("order.order_time"))
 
 
-def is_aged(as_of: str | dt.date, days: int = 1) -> Column:
+def is_aged(as_of: str | dt.date, days: int = DEFAULT_DAYS) -> Column:
     """Order date strictly before the cutoff; null dates never match."""
     return F.col("order_date") < C.cutoff_date(str(as_of), days)
 
@@ -47,12 +47,12 @@ def unflagged_rows(orders: DataFrame) -> DataFrame:
     return with_order_date(orders.filter(C.unflagged()))
 
 
-def aged_orders(orders: DataFrame, as_of: str | dt.date, days: int = 1) -> DataFrame:
+def aged_orders(orders: DataFrame, as_of: str | dt.date, days: int = DEFAULT_DAYS) -> DataFrame:
     """Unflagged rows older than the cutoff."""
     return unflagged_rows(orders).filter(is_aged(as_of, days))
 
 
-def candidate_counts(orders: DataFrame, as_of: str | dt.date, days: int = 1) -> DataFrame:
+def candidate_counts(orders: DataFrame, as_of: str | dt.date, days: int = DEFAULT_DAYS) -> DataFrame:
     """One row: aged unflagged rows and all unflagged rows (corrupt included)."""
     return unflagged_rows(orders).agg(
         F.count_if(is_aged(as_of, days)).alias("aged_orders"),
@@ -144,7 +144,7 @@ def _stats(row, prefix: str) -> SelectionStats:
         has_null_date=row[f"{prefix}_nulldates"] > 0)
 
 
-def decide_archive(orders: DataFrame, as_of: str | dt.date, days: int = 1,
+def decide_archive(orders: DataFrame, as_of: str | dt.date, days: int = DEFAULT_DAYS,
                    max_bytes: int = DEFAULT_MAX_BYTES) -> ArchiveDecision:
     """Run the one aggregate pass that decides an archive run.
 

@@ -64,7 +64,7 @@ class ArchiveReport:
 
 
 def archive_orders(spark: SparkSession, layout: ArchiveLayout, as_of: str | dt.date,
-                   run_id: str, days: int = 1,
+                   run_id: str, days: int = R.DEFAULT_DAYS,
                    max_bytes: int = R.DEFAULT_MAX_BYTES) -> ArchiveReport:
     """Run one archive cycle over the live table at ``layout.live_path``."""
     pin_utc(spark)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from orderlake.operators.retention import DEFAULT_MAX_BYTES
+from orderlake.operators.retention import DEFAULT_DAYS, DEFAULT_MAX_BYTES
 from orderlake.plans.archive import ArchiveLayout, ArchiveReport, archive_orders
 from orderlake.streaming.ingest import drain_ingest
 
@@ -42,7 +42,7 @@ class CycleResult:
 
 
 def archive_cycle(spark: SparkSession, layout: CycleLayout, next_live_path: str, as_of: str | dt.date,
-                  run_id: str, days: int = 1, max_bytes: int = DEFAULT_MAX_BYTES,
+                  run_id: str, days: int = DEFAULT_DAYS, max_bytes: int = DEFAULT_MAX_BYTES,
                   options: dict[str, str] | None = None) -> CycleResult:
     """Drain, archive and adopt; returns the live table to resume into."""
     drain_ingest(spark, layout.live_path, layout.checkpoint, source=layout.source,

@@ -22,6 +22,7 @@ from orderlake.sources.tables import read_named, read_table
 
 DEFAULT_AS_OF = "2026-06-28"
 DEFAULT_RUN_ID = "archive-2026-06-28"
+DAYS = R.DEFAULT_DAYS
 MAX_BYTES = R.DEFAULT_MAX_BYTES
 
 
@@ -47,25 +48,25 @@ SELECT _id, CAST({iso_ts_sql('"order".order_time')} AS DATE) AS order_date FROM
 
 
 def aged_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                days: int = 1) -> DataFrame:
+                days: int = DAYS) -> DataFrame:
     """Unflagged live orders older than the archive cutoff."""
     return R.aged_orders(_orders(spark, data_dir), as_of, days).select("_id", "order_date")
 
 
 AGED_ORDERS_SQL = f"""
 SELECT _id, d AS order_date FROM ({_UNFLAGGED_SQL}) u
-WHERE d < DATE '{DEFAULT_AS_OF}' - 1
+WHERE d < DATE '{DEFAULT_AS_OF}' - {DAYS}
 """
 
 
 def archive_candidate_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                             days: int = 1) -> DataFrame:
+                             days: int = DAYS) -> DataFrame:
     """Aged unflagged rows and all unflagged rows."""
     return R.candidate_counts(_orders(spark, data_dir), as_of, days)
 
 
 ARCHIVE_CANDIDATE_COUNTS_SQL = f"""
-SELECT count(*) FILTER (WHERE d < DATE '{DEFAULT_AS_OF}' - 1)::BIGINT AS aged_orders,
+SELECT count(*) FILTER (WHERE d < DATE '{DEFAULT_AS_OF}' - {DAYS})::BIGINT AS aged_orders,
        count(*)::BIGINT AS unflagged_orders
 FROM ({_UNFLAGGED_SQL}) u
 """
@@ -77,7 +78,7 @@ def live_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_candidates(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                       days: int = 1, max_bytes: int = MAX_BYTES) -> DataFrame:
+                       days: int = DAYS, max_bytes: int = MAX_BYTES) -> DataFrame:
     """The rows an archive run would move, with their dates."""
     orders = _orders(spark, data_dir)
     decision = R.decide_archive(orders, as_of, days, max_bytes)
@@ -89,7 +90,7 @@ ARCHIVE_CANDIDATES_SQL = AGED_ORDERS_SQL
 
 
 def archive_run_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                        days: int = 1, max_bytes: int = MAX_BYTES,
+                        days: int = DAYS, max_bytes: int = MAX_BYTES,
                         run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """The summary row an archive run appends (none if nothing is selected)."""
     decision = R.decide_archive(_orders(spark, data_dir), as_of, days, max_bytes)
@@ -103,13 +104,13 @@ SELECT count(*)::BIGINT AS total_orders, sum("order".total_amount)::DECIMAL(28,2
        avg("order".total_amount)::DOUBLE AS avg_value,
        min("order".total_amount) AS min_value, max("order".total_amount) AS max_value,
        DATE '{DEFAULT_AS_OF}' AS archive_date, '{DEFAULT_RUN_ID}' AS run_id
-FROM ({_UNFLAGGED_SQL}) u WHERE d < DATE '{DEFAULT_AS_OF}' - 1
+FROM ({_UNFLAGGED_SQL}) u WHERE d < DATE '{DEFAULT_AS_OF}' - {DAYS}
 HAVING count(*) > 0
 """
 
 
 def retained_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                    days: int = 1, max_bytes: int = MAX_BYTES) -> DataFrame:
+                    days: int = DAYS, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Ids of the live rows an archive run leaves in place."""
     orders = _orders(spark, data_dir)
     decision = R.decide_archive(orders, as_of, days, max_bytes)
@@ -119,12 +120,12 @@ def retained_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 RETAINED_ORDERS_SQL = f"""
 SELECT _id FROM live_orders
 WHERE NOT (archived IS NOT TRUE
-           AND coalesce(CAST({iso_ts_sql('"order".order_time')} AS DATE) < DATE '{DEFAULT_AS_OF}' - 1, false))
+           AND coalesce(CAST({iso_ts_sql('"order".order_time')} AS DATE) < DATE '{DEFAULT_AS_OF}' - {DAYS}, false))
 """
 
 
 def reflag_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                  days: int = 1, max_bytes: int = MAX_BYTES) -> DataFrame:
+                  days: int = DAYS, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Every live row with its derived date and new archived flag."""
     orders = _orders(spark, data_dir)
     decision = R.decide_archive(orders, as_of, days, max_bytes)
@@ -134,14 +135,14 @@ def reflag_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 REFLAG_ORDERS_SQL = f"""
 SELECT _id, CAST({iso_ts_sql('"order".order_time')} AS DATE) AS order_date,
        coalesce(archived, false)
-       OR coalesce(CAST({iso_ts_sql('"order".order_time')} AS DATE) < DATE '{DEFAULT_AS_OF}' - 1, false)
+       OR coalesce(CAST({iso_ts_sql('"order".order_time')} AS DATE) < DATE '{DEFAULT_AS_OF}' - {DAYS}, false)
        AS archived
 FROM live_orders
 """
 
 
 def replace_live_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                        days: int = 1, max_bytes: int = MAX_BYTES) -> DataFrame:
+                        days: int = DAYS, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Publish the re-flagged live table at a new location and read it back;
     the input table is left as it is."""
     source = table_path(data_dir, "live_orders")
@@ -156,7 +157,7 @@ REPLACE_LIVE_ORDERS_SQL = f"""
 SELECT _id, "order", order_items, delivery,
        CAST({iso_ts_sql('"order".order_time')} AS DATE) AS order_date,
        coalesce(archived, false)
-       OR coalesce(CAST({iso_ts_sql('"order".order_time')} AS DATE) < DATE '{DEFAULT_AS_OF}' - 1, false)
+       OR coalesce(CAST({iso_ts_sql('"order".order_time')} AS DATE) < DATE '{DEFAULT_AS_OF}' - {DAYS}, false)
        AS archived,
        _corrupt_record, batch_id
 FROM live_orders
@@ -174,7 +175,7 @@ PURGE_ARCHIVED_ORDERS_SQL = "SELECT * FROM live_orders WHERE archived IS NOT TRU
 
 
 def write_order_archive(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                        days: int = 1, max_bytes: int = MAX_BYTES) -> DataFrame:
+                        days: int = DAYS, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Append the selected rows to a date-partitioned archive; the archive
     read back."""
     orders = _orders(spark, data_dir)
@@ -187,7 +188,7 @@ def write_order_archive(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 
 WRITE_ORDER_ARCHIVE_SQL = f"""
 SELECT _id, "order", order_items, delivery, d AS order_date, archived, _corrupt_record, batch_id
-FROM ({_UNFLAGGED_SQL}) u WHERE d < DATE '{DEFAULT_AS_OF}' - 1
+FROM ({_UNFLAGGED_SQL}) u WHERE d < DATE '{DEFAULT_AS_OF}' - {DAYS}
 """
 
 
@@ -199,7 +200,7 @@ def _seed_summary(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 
 def append_archive_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                           days: int = 1, max_bytes: int = MAX_BYTES,
+                           days: int = DAYS, max_bytes: int = MAX_BYTES,
                            run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """The summary table after appending this run's row once."""
     decision = R.decide_archive(_orders(spark, data_dir), as_of, days, max_bytes)
@@ -232,7 +233,7 @@ def run_layout(spark: SparkSession, data_dir: str) -> ArchiveLayout:
 
 
 def archive_aged_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                        days: int = 1, max_bytes: int = MAX_BYTES,
+                        days: int = DAYS, max_bytes: int = MAX_BYTES,
                         run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """Run one archive cycle; one row of counts."""
     report = archive_orders(spark, run_layout(spark, data_dir), as_of, run_id, days, max_bytes)
@@ -240,7 +241,7 @@ def archive_aged_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 
 
 def archive_partition_totals(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                             days: int = 1, max_bytes: int = MAX_BYTES,
+                             days: int = DAYS, max_bytes: int = MAX_BYTES,
                              run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """Run one archive cycle, then read the archive back and total it per
     date partition; the totals reconcile with the run's summary row."""
@@ -252,13 +253,13 @@ def archive_partition_totals(spark: SparkSession, data_dir: str, as_of: str = DE
 ARCHIVE_PARTITION_TOTALS_SQL = f"""
 SELECT d AS order_date, count(*)::BIGINT AS orders,
        coalesce(sum("order".total_amount), 0)::DECIMAL(38,2) AS value
-FROM ({_UNFLAGGED_SQL}) u WHERE d < DATE '{DEFAULT_AS_OF}' - 1
+FROM ({_UNFLAGGED_SQL}) u WHERE d < DATE '{DEFAULT_AS_OF}' - {DAYS}
 GROUP BY d ORDER BY d
 """
 
 
 def kpis_after_retention(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                         days: int = 1, max_bytes: int = MAX_BYTES,
+                         days: int = DAYS, max_bytes: int = MAX_BYTES,
                          run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """Headline figures after an archive run and a purge; total orders and
     revenue equal those before the run."""
@@ -276,7 +277,7 @@ WITH u AS ({_UNFLAGGED_SQL}),
 l AS (SELECT count(*) AS n, coalesce(sum("order".total_amount), 0) AS v FROM u),
 kept AS (SELECT count(*) FILTER (WHERE delivery.status = 'Delivered') AS d,
                 count(*) FILTER (WHERE delivery.status = 'Pending') AS p
-         FROM u WHERE NOT coalesce(d < DATE '{DEFAULT_AS_OF}' - 1, false)),
+         FROM u WHERE NOT coalesce(d < DATE '{DEFAULT_AS_OF}' - {DAYS}, false)),
 a AS (SELECT coalesce(sum(total_orders), 0) AS n, coalesce(sum(total_value), 0) AS v FROM archive_summary)
 SELECT (l.n + a.n)::BIGINT AS total_orders, (l.v + a.v)::DECIMAL(38,2) AS total_revenue,
        CASE WHEN l.n + a.n = 0 THEN 0.0 ELSE (l.v + a.v)::DOUBLE / (l.n + a.n) END AS avg_order_value,
