@@ -67,12 +67,15 @@ def read_order_stream(spark: SparkSession, source: str | None = None, fmt: str =
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the order topic as a stream, from the earliest record.
 
-    Kafka: ``source`` is ignored and ``options`` name the brokers; the topic
-    defaults to ``orders``.  Files: ``source`` is the landing folder (or one
+    Kafka: ``source`` is ignored and ``options`` name the brokers; without a
+    subscription option the topic is ``orders``.  ``maxOffsetsPerTrigger``
+    bounds a micro-batch.  Files: ``source`` is the landing folder (or one
     file), read recursively with the fixed record schema.
     """
     if fmt == "kafka":
-        opts = {"subscribe": TOPIC, "startingOffsets": "earliest", **(options or {})}
+        opts = {"startingOffsets": "earliest", **(options or {})}
+        if not {"subscribe", "subscribePattern", "assign"} & set(opts):
+            opts["subscribe"] = TOPIC
         return spark.readStream.format("kafka").options(**opts).load()
     reader = (spark.readStream.format(fmt).schema(schemas.STREAM_RECORD)
                    .option("recursiveFileLookup", "true").options(**(options or {})))
