@@ -231,3 +231,74 @@ def lines_by_warehouse(orders: DataFrame, products: DataFrame,
     """Order lines (not units, not orders) per warehouse location."""
     per_product = lines_per_product(order_lines(orders, fields=("product_id",)))
     return lines_by_location(per_product, products, warehouses)
+
+
+# -- shared aggregates of the whole dashboard ---------------------------------------
+
+_ROLLUP_KEYS = ("payment_type", "courier_id", "hour", "status")
+
+
+def order_facts(orders: DataFrame) -> DataFrame:
+    """Per-order columns the order-grain figures need."""
+    return orders.select(
+        F.col("order.payment_type").alias("payment_type"),
+        F.col("delivery.courier_id").alias("courier_id"),
+        C.hour_of(C.parse_time("order.order_time")).alias("hour"),
+        F.col("delivery.status").alias("status"),
+        F.col("order.total_amount").alias("amount"))
+
+
+def order_rollup(orders: DataFrame) -> DataFrame:
+    """One aggregate over orders for several groupings at once (tagged by
+    ``_gid``): the totals, per payment type, per courier, per hour and
+    status.  One shuffle serves four figures."""
+    grouped = order_facts(orders).groupingSets(
+        [[], ["payment_type"], ["courier_id"], ["hour", "status"]], *_ROLLUP_KEYS)
+    return grouped.agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(schemas.TOTAL_MONEY).alias("revenue"),
+        F.count_if(F.col("status") == F.lit(schemas.DELIVERED)).alias("delivered"),
+        F.count_if(F.col("status") == F.lit(schemas.PENDING)).alias("pending"),
+        F.grouping_id().alias("_gid"))
+
+
+def rollup_grain(rollup: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The rows of one grouping of :func:`order_rollup`, null keys left out."""
+    # grouping_id sets a bit, from the left, for each column not grouped.
+    gid = sum(1 << (len(_ROLLUP_KEYS) - 1 - i)
+              for i, name in enumerate(_ROLLUP_KEYS) if name not in keys)
+    rows = rollup.filter(F.col("_gid") == F.lit(gid))
+    for key in keys:
+        rows = rows.filter(F.col(key).isNotNull())
+    return rows
+
+
+def line_rollup(orders: DataFrame) -> DataFrame:
+    """Units and line counts per product id: one aggregate that serves the
+    product and the warehouse figures."""
+    return (order_lines(orders, fields=("product_id", "quantity"))
+            .groupBy("product_id")
+            .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines")))
+
+
+def order_figures(rollup: DataFrame, summary: DataFrame) -> dict[str, DataFrame]:
+    """Headline figures, payment types, couriers (unnamed) and the hourly
+    timeline from the order rollup."""
+    total = rollup_grain(rollup, ()).select("orders", "revenue", "delivered", "pending")
+    return {
+        "kpis": combine_kpis(total, archived_totals(summary)),
+        "payment": with_share(rollup_grain(rollup, ("payment_type",)).select("payment_type", "orders")),
+        "timeline": rollup_grain(rollup, ("hour", "status")).select("hour", "status", "orders")
+                                                            .orderBy("hour", "status"),
+        "courier_counts": rollup_grain(rollup, ("courier_id",)).select("courier_id", "orders"),
+    }
+
+
+def line_figures(per_product: DataFrame, products: DataFrame, warehouses: DataFrame,
+                 k: int = 10) -> dict[str, DataFrame]:
+    """Top products and lines per warehouse location from the line rollup."""
+    return {
+        "top_products": top_k(units_by_name(per_product.select("product_id", "units"), products), k),
+        "warehouse_lines": lines_by_location(per_product.select("product_id", "lines"),
+                                             products, warehouses),
+    }

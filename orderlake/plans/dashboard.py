@@ -26,73 +26,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake import schemas
-from orderlake.functions import columns as C
 from orderlake.operators import metrics as M
-from orderlake.operators.documents import order_lines
 from orderlake.session import pin_utc, shared_root
 from orderlake.sources.tables import load_tables, table_paths
 
-def order_facts(live: DataFrame) -> DataFrame:
-    """Per-order columns the order-grain figures need."""
-    status = F.col("delivery.status")
-    return live.select(
-        F.col("order.payment_type").alias("payment_type"),
-        F.col("delivery.courier_id").alias("courier_id"),
-        C.hour_of(C.parse_time("order.order_time")).alias("hour"),
-        status.alias("status"),
-        F.col("order.total_amount").alias("amount"))
-
-
-def order_rollup(live: DataFrame) -> DataFrame:
-    """One aggregate over orders for several groupings at once, tagged by
-    ``grain``: the totals, per payment type, per courier, per hour and
-    status."""
-    facts = order_facts(live)
-    grouped = facts.groupingSets(
-        [[], ["payment_type"], ["courier_id"], ["hour", "status"]],
-        "payment_type", "courier_id", "hour", "status")
-    return grouped.agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(schemas.TOTAL_MONEY).alias("revenue"),
-        F.count_if(F.col("status") == F.lit(schemas.DELIVERED)).alias("delivered"),
-        F.count_if(F.col("status") == F.lit(schemas.PENDING)).alias("pending"),
-        F.grouping_id().alias("_gid"))
-
-
-def _grain(rollup: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    # grouping_id sets a bit, from the left, for each column not grouped.
-    names = ("payment_type", "courier_id", "hour", "status")
-    gid = sum(1 << (len(names) - 1 - i) for i, n in enumerate(names) if n not in keys)
-    rows = rollup.filter(F.col("_gid") == F.lit(gid))
-    for key in keys:
-        rows = rows.filter(F.col(key).isNotNull())
-    return rows
-
-
 def order_report(tables: dict[str, DataFrame], k: int = 10,
                  include_flagged: bool = False) -> dict[str, DataFrame]:
     """The headline figures and five breakdowns as DataFrames."""
     live = M.live_rows(tables["live_orders"], include_flagged)
     shared_root(live.sparkSession)
-    rollup = order_rollup(live).checkpoint()
-    total = _grain(rollup, ()).select("orders", "revenue", "delivered", "pending")
-    per_product = (order_lines(live, fields=("product_id", "quantity"))
-                   .groupBy("product_id")
-                   .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
-                   .checkpoint())
-    products = tables["products"]
-    return {
-        "kpis": M.combine_kpis(total, M.archived_totals(tables["archive_summary"])),
-        "payment": M.with_share(_grain(rollup, ("payment_type",)).select("payment_type", "orders")),
-        "top_products": M.top_k(M.units_by_name(per_product.select("product_id", "units"), products), k),
-        "timeline": _grain(rollup, ("hour", "status")).select("hour", "status", "orders")
-                                                      .orderBy("hour", "status"),
-        "couriers": M.name_couriers(_grain(rollup, ("courier_id",)).select("courier_id", "orders"),
-                                    tables["couriers"]),
-        "warehouse_lines": M.lines_by_location(per_product.select("product_id", "lines"),
-                                               products, tables["warehouses"]),
-    }
+    rollup = M.order_rollup(live).checkpoint()
+    per_product = M.line_rollup(live).checkpoint()
+    figures = M.order_figures(rollup, tables["archive_summary"])
+    figures["couriers"] = M.name_couriers(figures.pop("courier_counts"), tables["couriers"])
+    figures.update(M.line_figures(per_product, tables["products"], tables["warehouses"], k))
+    return figures
 
 
 _LONG = ("section", "key", "hour", "rank", "item_id", "count", "amount", "ratio")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.plans.dashboard import stack_report
 from orderlake.plans.reports import iso_ts_sql
 from orderlake.session import pin_utc, table_path, work_dir
 from orderlake.sources.sinks import read_live_table
@@ -92,6 +93,27 @@ def live_delivery_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_metric(spark, data_dir, "timeline")
 
 
+def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard figure kept current on the topic by two streams (order
+    grain and line grain); after draining, the figures stacked as one long
+    table like the batch report."""
+    pin_utc(spark)
+    folder = work_dir(spark, "live-dashboard")
+    dims = {name: read_named(spark, data_dir, name)
+            for name in ("products", "warehouses", "couriers", "archive_summary")}
+    orders_q, lines_q = live.start_live_dashboard(spark, f"{folder}/figures", f"{folder}/checkpoint",
+                                                  dims, source=_source(data_dir), every=JOB_REFRESH)
+    try:
+        orders_q.processAllAvailable()
+        lines_q.processAllAvailable()
+    finally:
+        orders_q.stop()
+        lines_q.stop()
+    figures = {name: spark.read.parquet(f"{folder}/figures/{name}") for name in live.DASHBOARD_FIGURES}
+    figures["timeline"] = figures["timeline"].orderBy("hour", "status")
+    return stack_report(figures)
+
+
 def live_delivery_timeline_bounded_lateness(spark: SparkSession, data_dir: str,
                                             lateness: str = "2 hours") -> DataFrame:
     """Hourly orders by status that drops records later than ``lateness``

@@ -133,6 +133,73 @@ def start_live_metric(spark: SparkSession, metric: str | LiveMetric, sink: str,
     return writer.start()
 
 
+# -- the whole dashboard on two streams ----------------------------------------------
+
+#: Figures the live dashboard keeps, each in its own folder under the sink.
+DASHBOARD_FIGURES = ("kpis", "payment", "timeline", "couriers", "top_products", "warehouse_lines")
+
+
+def _write_figures(figures: dict[str, DataFrame], sink_root: str) -> None:
+    for name, figure in figures.items():
+        figure.write.mode("overwrite").parquet(f"{sink_root}/{name}")
+
+
+def dashboard_writers(dims: dict[str, DataFrame], sink_root: str, k: int = 10):
+    """``foreachBatch`` functions for the order-grain and line-grain streams.
+
+    Each refresh caches its state snapshot (one row per id), writes every
+    figure derived from it, then releases it, so the micro-batch is not
+    recomputed per figure.
+    """
+    def orders_refresh(rollup: DataFrame, _batch_id: int) -> None:
+        rollup.persist()
+        try:
+            figures = M.order_figures(rollup, dims["archive_summary"])
+            figures["couriers"] = M.name_couriers(figures.pop("courier_counts"), dims["couriers"])
+            _write_figures(figures, sink_root)
+        finally:
+            rollup.unpersist()
+
+    def lines_refresh(per_product: DataFrame, _batch_id: int) -> None:
+        per_product.persist()
+        try:
+            _write_figures(M.line_figures(per_product, dims["products"], dims["warehouses"], k),
+                           sink_root)
+        finally:
+            per_product.unpersist()
+
+    return orders_refresh, lines_refresh
+
+
+def start_live_dashboard(spark: SparkSession, sink_root: str, checkpoint_root: str,
+                         dims: dict[str, DataFrame], source: str | None = None,
+                         fmt: str = "parquet", options: dict[str, str] | None = None,
+                         every: str = DEFAULT_REFRESH, k: int = 10) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep every dashboard figure current with two streams instead of one
+    per figure: an order-grain grouping-sets aggregate (totals, payment
+    types, couriers, hourly timeline) and a per-product line aggregate (top
+    products, lines per warehouse).  Each decodes the topic once.
+
+    ``dims`` holds ``products``, ``warehouses``, ``couriers`` and
+    ``archive_summary``.  Returns the two running queries.
+    """
+    missing = [n for n in ("products", "warehouses", "couriers", "archive_summary") if n not in dims]
+    if missing:
+        raise ValueError(f"the dashboard needs tables: {', '.join(missing)}")
+    orders_refresh, lines_refresh = dashboard_writers(dims, sink_root, k)
+    queries = []
+    for name, state, refresh in (("orders", M.order_rollup, orders_refresh),
+                                 ("lines", M.line_rollup, lines_refresh)):
+        docs = decode_orders(read_order_stream(spark, source, fmt, options))
+        queries.append(state(docs).writeStream
+                       .outputMode("complete")
+                       .foreachBatch(refresh)
+                       .option("checkpointLocation", f"{checkpoint_root}/{name}")
+                       .trigger(processingTime=every)
+                       .start())
+    return queries[0], queries[1]
+
+
 def bounded_timeline_stream(docs: DataFrame, lateness: str) -> DataFrame:
     """Hourly orders by status with a watermark: records whose order time is
     more than ``lateness`` behind the latest seen are dropped, and an hour is

@@ -116,3 +116,14 @@ def test_metric_over_many_micro_batches_equals_batch(spark, folder, scratch):
     assert batches >= 6
     expected = M.top_products(decode_orders(records), products)
     assert spark.read.parquet(sink).orderBy("rank").collect() == expected.collect()
+
+
+def test_live_dashboard_equals_batch_report(spark, folder, scratch):
+    from orderlake.plans.dashboard import order_report, stack_report
+    from orderlake.plans.streams import live_dashboard_stream
+    got = live_dashboard_stream(spark, folder)
+    docs = decode_orders(_records(spark, folder))
+    tables = {name: read_named(spark, folder, name)
+              for name in ("products", "warehouses", "couriers", "archive_summary")}
+    expected = stack_report(order_report({"live_orders": docs, **tables}, include_flagged=True))
+    assert same_rows(got, expected)
