@@ -6,10 +6,12 @@ unflagged rows are larger than ``max_bytes`` (as compact JSON), every
 unflagged row goes; otherwise nothing does.  Rows already flagged are never
 selected again, and a true flag is never reset.
 
-The decision needs a few numbers on the driver.  They come from a single
+The decision needs a few numbers on the driver.  They come from one
 aggregate pass (:func:`decide_archive`) that also computes the summary
 figures of both possible selections, so the run scans the live table once to
-decide and once per write.  The selection itself is a predicate over the
+decide and once per write.  The JSON size, which reads every column, is
+measured in that pass when the caller reports it, and otherwise only when no
+row is aged.  The selection itself is a predicate over the
 same rows, so re-flagging is a projection, not a join.
 """
 
@@ -96,7 +98,8 @@ class ArchiveDecision:
     max_bytes: int
     aged_orders: int
     unflagged_orders: int
-    size_bytes: int
+    #: None when it was not needed (aged rows exist) and not asked for.
+    size_bytes: int | None
     branch: str
     stats: SelectionStats | None
 
@@ -145,19 +148,26 @@ def _stats(row, prefix: str) -> SelectionStats:
 
 
 def decide_archive(orders: DataFrame, as_of: str | dt.date, days: int = DEFAULT_DAYS,
-                   max_bytes: int = DEFAULT_MAX_BYTES) -> ArchiveDecision:
-    """Run the one aggregate pass that decides an archive run.
-
-    Only a handful of numbers reach the driver.
+                   max_bytes: int = DEFAULT_MAX_BYTES, measure: bool = True) -> ArchiveDecision:
+    """Run the aggregate pass that decides an archive run.
+
+    With ``measure`` the same pass also sums the rows' JSON size, which
+    reads every column.  Without it the pass reads only the flag, the order
+    time and the amount, and the size is measured in a second pass only
+    when no row is aged (the one case where it decides).  Only a handful of
+    numbers reach the driver.
     """
     as_of = dt.date.fromisoformat(str(as_of))
     aged = F.coalesce(is_aged(as_of, days), F.lit(False))
-    row = unflagged_rows(orders).agg(
-        F.coalesce(F.sum(size_of_rows()), F.lit(0)).cast("long").alias("size_bytes"),
-        *_stats_columns("aged", aged),
-        *_stats_columns("all", F.lit(True)),
-    ).first()
-    aged_n, all_n, size = row["aged_orders"], row["all_orders"], row["size_bytes"]
+    rows = unflagged_rows(orders)
+    sized = [F.coalesce(F.sum(size_of_rows()), F.lit(0)).cast("long").alias("size_bytes")]
+    row = rows.agg(*(sized if measure else []),
+                   *_stats_columns("aged", aged),
+                   *_stats_columns("all", F.lit(True))).first()
+    aged_n, all_n = row["aged_orders"], row["all_orders"]
+    size = row["size_bytes"] if measure else None
+    if size is None and aged_n == 0:
+        size = rows.agg(*sized).first()["size_bytes"]
     if aged_n > 0:
         branch, stats = "aged", _stats(row, "aged")
     elif size > max_bytes:

@@ -81,7 +81,7 @@ def archive_candidates(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
                        days: int = DAYS, max_bytes: int = MAX_BYTES) -> DataFrame:
     """The rows an archive run would move, with their dates."""
     orders = _orders(spark, data_dir)
-    decision = R.decide_archive(orders, as_of, days, max_bytes)
+    decision = R.decide_archive(orders, as_of, days, max_bytes, measure=False)
     return R.select_for_archive(orders, decision).select("_id", "order_date")
 
 
@@ -93,7 +93,7 @@ def archive_run_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
                         days: int = DAYS, max_bytes: int = MAX_BYTES,
                         run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """The summary row an archive run appends (none if nothing is selected)."""
-    decision = R.decide_archive(_orders(spark, data_dir), as_of, days, max_bytes)
+    decision = R.decide_archive(_orders(spark, data_dir), as_of, days, max_bytes, measure=False)
     return R.summary_row(spark, decision, run_id).select(
         "total_orders", "total_value", "avg_value", "min_value", "max_value",
         "archive_date", "run_id")
@@ -113,7 +113,7 @@ def retained_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
                     days: int = DAYS, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Ids of the live rows an archive run leaves in place."""
     orders = _orders(spark, data_dir)
-    decision = R.decide_archive(orders, as_of, days, max_bytes)
+    decision = R.decide_archive(orders, as_of, days, max_bytes, measure=False)
     return R.retained_orders(orders, decision).select("_id")
 
 
@@ -128,7 +128,7 @@ def reflag_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
                   days: int = DAYS, max_bytes: int = MAX_BYTES) -> DataFrame:
     """Every live row with its derived date and new archived flag."""
     orders = _orders(spark, data_dir)
-    decision = R.decide_archive(orders, as_of, days, max_bytes)
+    decision = R.decide_archive(orders, as_of, days, max_bytes, measure=False)
     return R.reflag_orders(orders, decision).select("_id", "order_date", "archived")
 
 
@@ -147,7 +147,7 @@ def replace_live_orders(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     the input table is left as it is."""
     source = table_path(data_dir, "live_orders")
     orders = _orders(spark, data_dir)
-    decision = R.decide_archive(orders, as_of, days, max_bytes)
+    decision = R.decide_archive(orders, as_of, days, max_bytes, measure=False)
     target = f"{work_dir(spark, 'live')}/live_orders"
     sinks.write_live_table(R.reflag_orders(orders, decision), target, source_path=source)
     return sinks.read_live_table(spark, target)
@@ -179,7 +179,7 @@ def write_order_archive(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     """Append the selected rows to a date-partitioned archive; the archive
     read back."""
     orders = _orders(spark, data_dir)
-    decision = R.decide_archive(orders, as_of, days, max_bytes)
+    decision = R.decide_archive(orders, as_of, days, max_bytes, measure=False)
     archive = f"{work_dir(spark, 'archive')}/orders_archive"
     if decision.selected_orders:
         sinks.write_archive(R.select_for_archive(orders, decision), archive, decision.partitions)
@@ -203,7 +203,7 @@ def append_archive_summary(spark: SparkSession, data_dir: str, as_of: str = DEFA
                            days: int = DAYS, max_bytes: int = MAX_BYTES,
                            run_id: str = DEFAULT_RUN_ID) -> DataFrame:
     """The summary table after appending this run's row once."""
-    decision = R.decide_archive(_orders(spark, data_dir), as_of, days, max_bytes)
+    decision = R.decide_archive(_orders(spark, data_dir), as_of, days, max_bytes, measure=False)
     path = _seed_summary(spark, data_dir, work_dir(spark, "summary"))
     if decision.selected_orders:
         sinks.append_summary(spark, R.summary_row(spark, decision, run_id), path)

@@ -142,3 +142,10 @@ def test_partition_totals_reconcile_with_summary(spark, layout):
     assert sum(r["orders"] for r in totals) == summary["total_orders"]
     assert sum(r["value"] for r in totals) == summary["total_value"]
     assert totals[0]["order_date"] is None
+
+
+def test_decision_measures_size_only_when_it_decides(spark, live):
+    aged = R.decide_archive(live, "2024-03-10", measure=False)
+    assert aged.branch == "aged" and aged.size_bytes is None
+    sized = R.decide_archive(live, "2024-03-01", max_bytes=0, measure=False)
+    assert sized.branch == "size" and sized.size_bytes == R.decide_archive(live, "2024-03-01").size_bytes
