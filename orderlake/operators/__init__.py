@@ -1,0 +1,2 @@
+"""DataFrame -> DataFrame steps: order documents, dashboard metrics, and
+archive selection and re-flagging."""

@@ -1,0 +1,3 @@
+"""Jobs over a table folder: one function per query taking
+``(spark, data_dir)``, plus the archive run, the hourly cycle and the
+dashboard report."""
