@@ -9,6 +9,9 @@ against Kafka (``fmt="kafka"``) and are left running.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans.dashboard import stack_report
@@ -23,6 +26,25 @@ def _source(data_dir: str) -> str:
     return table_path(data_dir, "order_messages")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start streams with state partitions sized to the session's cores.
+
+    A stateful stream fixes its state partitioning when it first starts, from
+    ``spark.sql.shuffle.partitions``.  Streams started inside this block use
+    at most twice the session's cores (never more than configured); the
+    stream keeps its own copy of the settings, so the session's value is
+    restored as soon as the block ends.
+    """
+    key = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(configured), 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, configured)
+
+
 def ingest_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic into a new live table; the table after draining."""
     pin_utc(spark)
@@ -44,8 +66,9 @@ def run_metric(spark: SparkSession, data_dir: str, metric: str | live.LiveMetric
     pin_utc(spark)
     folder = work_dir(spark, "live-metric")
     tables = {name: read_named(spark, data_dir, name) for name in dims}
-    query = live.start_live_metric(spark, metric, f"{folder}/result", f"{folder}/checkpoint",
-                                   dims=tables, source=_source(data_dir), every=every)
+    with state_partitions(spark):
+        query = live.start_live_metric(spark, metric, f"{folder}/result", f"{folder}/checkpoint",
+                                       dims=tables, source=_source(data_dir), every=every)
     try:
         query.processAllAvailable()
     finally:
@@ -101,8 +124,10 @@ def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_dir(spark, "live-dashboard")
     dims = {name: read_named(spark, data_dir, name)
             for name in ("products", "warehouses", "couriers", "archive_summary")}
-    orders_q, lines_q = live.start_live_dashboard(spark, f"{folder}/figures", f"{folder}/checkpoint",
-                                                  dims, source=_source(data_dir), every=JOB_REFRESH)
+    with state_partitions(spark):
+        orders_q, lines_q = live.start_live_dashboard(spark, f"{folder}/figures",
+                                                      f"{folder}/checkpoint", dims,
+                                                      source=_source(data_dir), every=JOB_REFRESH)
     try:
         orders_q.processAllAvailable()
         lines_q.processAllAvailable()
@@ -120,9 +145,10 @@ def live_delivery_timeline_bounded_lateness(spark: SparkSession, data_dir: str,
     and emits hours once closed; the closed hours written so far."""
     pin_utc(spark)
     folder = work_dir(spark, "bounded-timeline")
-    query = live.start_bounded_timeline(spark, f"{folder}/result", f"{folder}/checkpoint",
-                                        lateness, source=_source(data_dir),
-                                        trigger={"processingTime": JOB_REFRESH})
+    with state_partitions(spark):
+        query = live.start_bounded_timeline(spark, f"{folder}/result", f"{folder}/checkpoint",
+                                            lateness, source=_source(data_dir),
+                                            trigger={"processingTime": JOB_REFRESH})
     try:
         query.processAllAvailable()
     finally:

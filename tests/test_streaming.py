@@ -127,3 +127,10 @@ def test_live_dashboard_equals_batch_report(spark, folder, scratch):
               for name in ("products", "warehouses", "couriers", "archive_summary")}
     expected = stack_report(order_report({"live_orders": docs, **tables}, include_flagged=True))
     assert same_rows(got, expected)
+
+
+def test_stream_jobs_leave_the_session_settings_alone(spark, folder):
+    from orderlake.plans.streams import live_totals_stream
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    live_totals_stream(spark, folder).collect()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
