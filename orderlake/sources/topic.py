@@ -73,7 +73,12 @@ def read_order_stream(spark: SparkSession, source: str | None = None, fmt: str =
     file), read recursively with the fixed record schema.
     """
     if fmt == "kafka":
-        opts = {"startingOffsets": "earliest", **(options or {})}
+        # minPartitions splits topic partitions over more tasks without a
+        # shuffle, so decoding uses every core even on a topic with few
+        # partitions.
+        opts = {"startingOffsets": "earliest",
+                "minPartitions": str(spark.sparkContext.defaultParallelism),
+                **(options or {})}
         if not {"subscribe", "subscribePattern", "assign"} & set(opts):
             opts["subscribe"] = TOPIC
         return spark.readStream.format("kafka").options(**opts).load()
