@@ -62,6 +62,17 @@ def read_order_records(spark: SparkSession, path: str, fmt: str = "parquet") ->
                  .option("recursiveFileLookup", "true").load(path))
 
 
+def kafka_options(parallelism: int, options: dict[str, str] | None = None) -> dict[str, str]:
+    """Kafka source options: from the earliest offset, the order topic unless
+    the caller names a subscription, and ``minPartitions`` set to the
+    session's parallelism, which splits topic partitions over more tasks
+    without a shuffle so decoding uses every core.  Caller options win."""
+    opts = {"startingOffsets": "earliest", "minPartitions": str(parallelism), **(options or {})}
+    if not {"subscribe", "subscribePattern", "assign"} & set(opts):
+        opts["subscribe"] = TOPIC
+    return opts
+
+
 def read_order_stream(spark: SparkSession, source: str | None = None, fmt: str = "parquet",
                       options: dict[str, str] | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,14 +84,7 @@ def read_order_stream(spark: SparkSession, source: str | None = None, fmt: str =
     file), read recursively with the fixed record schema.
     """
     if fmt == "kafka":
-        # minPartitions splits topic partitions over more tasks without a
-        # shuffle, so decoding uses every core even on a topic with few
-        # partitions.
-        opts = {"startingOffsets": "earliest",
-                "minPartitions": str(spark.sparkContext.defaultParallelism),
-                **(options or {})}
-        if not {"subscribe", "subscribePattern", "assign"} & set(opts):
-            opts["subscribe"] = TOPIC
+        opts = kafka_options(spark.sparkContext.defaultParallelism, options)
         return spark.readStream.format("kafka").options(**opts).load()
     reader = (spark.readStream.format(fmt).schema(schemas.STREAM_RECORD)
                    .option("recursiveFileLookup", "true").options(**(options or {})))

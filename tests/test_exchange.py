@@ -77,3 +77,12 @@ def test_import_parses_cells_and_counts_bad_ones(spark, scratch):
     second = by_id[2]
     assert second["order_items"] == [] and second["delivery"]["status"] == "Pending"
     assert sorted(r["bad_cells"] for r in got) == [0, 0, 0, 2, 3]
+
+
+def test_kafka_options_default_and_yield_to_the_caller():
+    from orderlake.sources.topic import kafka_options
+    opts = kafka_options(64, {"kafka.bootstrap.servers": "b:9092"})
+    assert opts["subscribe"] == "orders" and opts["minPartitions"] == "64"
+    assert opts["startingOffsets"] == "earliest"
+    own = kafka_options(64, {"subscribePattern": "orders-.*", "minPartitions": "8"})
+    assert "subscribe" not in own and own["minPartitions"] == "8"
