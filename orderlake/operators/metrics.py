@@ -101,7 +101,7 @@ def formatted_kpis(figures: DataFrame) -> DataFrame:
 def has_data(orders: DataFrame, summary: DataFrame) -> DataFrame:
     """One row: whether there is any live row or any summary row.
 
-    Decided on the driver with ``isEmpty``, which reads one partition, then
+    Decided on the Spark driver with ``isEmpty``, which reads one partition, then
     more only while nothing is found, so a large table costs one row read;
     the summary is read only when there is no live row.
     """

@@ -6,7 +6,7 @@ unflagged rows are larger than ``max_bytes`` (as compact JSON), every
 unflagged row goes; otherwise nothing does.  Rows already flagged are never
 selected again, and a true flag is never reset.
 
-The decision needs a few numbers on the driver.  They come from one
+The decision needs a few numbers on the Spark driver.  They come from one
 aggregate pass (:func:`decide_archive`) that also computes the summary
 figures of both possible selections, so the run scans the live table once to
 decide and once per write.  The JSON size, which reads every column, is
@@ -155,7 +155,7 @@ def decide_archive(orders: DataFrame, as_of: str | dt.date, days: int = DEFAULT_
     reads every column.  Without it the pass reads only the flag, the order
     time and the amount, and the size is measured in a second pass only
     when no row is aged (the one case where it decides).  Only a handful of
-    numbers reach the driver.
+    numbers reach the Spark driver.
     """
     as_of = dt.date.fromisoformat(str(as_of))
     aged = F.coalesce(is_aged(as_of, days), F.lit(False))
