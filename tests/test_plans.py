@@ -56,3 +56,35 @@ def test_archive_check_reads_only_the_selected_dates(spark, live, scratch):
     assert "PartitionFilters: [order_date#" in plan or "PartitionFilters: [isnotnull(order_date" in plan
     assert "2024-03-07" in plan or "19789" in plan
     assert retry.isEmpty()
+
+
+def test_hot_product_lines_are_split_by_adaptive_execution(spark):
+    from orderlake.operators import documents as D
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        # Made-up lines: two thirds of them name product 7.
+        lines = spark.range(200_000).select(
+            F.lit("x").alias("_id"), F.lit(0).alias("pos"),
+            F.when(F.col("id") % 3 == 0, F.col("id") % 500).otherwise(F.lit(7)).alias("product_id"),
+            F.lit(1).alias("quantity"), F.lit(None).cast("decimal(18,2)").alias("price"))
+        products = spark.range(500).select(
+            F.col("id").alias("product_id"), F.lit("n").alias("name"), F.lit("c").alias("category"),
+            F.lit(1).cast("decimal(18,2)").alias("price"), F.lit(None).cast("decimal(18,2)").alias("cost"),
+            F.lit(1).cast("long").alias("warehouse_id"))
+        joined = D.items_with_products(lines, products)
+        assert len(joined.collect()) == 200_000
+        assert "SortMergeJoin(skew=true)" in _plan(joined)
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
