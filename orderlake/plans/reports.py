@@ -106,6 +106,19 @@ def formatted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.formatted_kpis(report_kpis(spark, data_dir))
 
 
+FORMATTED_KPIS_SQL = f"""
+WITH k AS ({REPORT_KPIS_SQL}),
+c AS (SELECT *, (total_revenue * 100)::HUGEINT AS cents FROM k)
+SELECT total_orders,
+       '$' || format('{{:,.2f}}', total_revenue::DOUBLE) AS total_revenue_text,
+       '$' || format('{{:,.2f}}', CASE WHEN total_orders = 0 THEN 0
+            ELSE sign(cents) * ((abs(cents) * 2 + total_orders) // (2 * total_orders)) END / 100.0)
+         AS avg_order_value_text,
+       delivered, pending
+FROM c
+"""
+
+
 def report_has_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the dashboard has live rows or archive summaries to show."""
     return M.has_data(_live(spark, data_dir), read_named(spark, data_dir, "archive_summary"))
