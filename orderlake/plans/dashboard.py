@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import metrics as M
+from orderlake.plans import reports as R
 from orderlake.session import pin_utc, shared_root
 from orderlake.sources.tables import load_tables, table_paths
 
@@ -98,3 +99,32 @@ def order_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
     tables = load_tables(spark, table_paths(data_dir))
     return stack_report(order_report(tables))
+
+
+def _row(section: str, key: str, source: str, *, hour="NULL", rank="NULL", item_id="NULL",
+         count="NULL", amount="NULL", ratio="NULL") -> str:
+    return (f"SELECT '{section}' AS section, {key}::VARCHAR AS key, {hour}::TIMESTAMP AS hour, "
+            f"{rank}::INTEGER AS rank, {item_id}::BIGINT AS item_id, {count}::BIGINT AS count, "
+            f"{amount}::DECIMAL(38,2) AS amount, {ratio}::DOUBLE AS ratio FROM {source}")
+
+
+#: The stacked report in DuckDB SQL, built from the single figures' statements.
+ORDER_DASHBOARD_REPORT_SQL = f"""
+WITH k AS ({R.REPORT_KPIS_SQL}),
+p AS ({R.PAYMENT_BREAKDOWN_SQL}),
+t AS ({R.TOP_SELLING_PRODUCTS_SQL}),
+h AS ({R.DELIVERY_TIMELINE_HOURLY_SQL}),
+c AS ({R.ORDERS_BY_COURIER_SQL}),
+w AS ({R.LINES_BY_WAREHOUSE_LOCATION_SQL})
+""" + "\nUNION ALL\n".join([
+    _row("kpis", "'total_orders'", "k", count="total_orders"),
+    _row("kpis", "'total_revenue'", "k", amount="total_revenue"),
+    _row("kpis", "'avg_order_value'", "k", ratio="avg_order_value"),
+    _row("kpis", "'delivered'", "k", count="delivered"),
+    _row("kpis", "'pending'", "k", count="pending"),
+    _row("payment", "payment_type", "p", count="orders", ratio="share"),
+    _row("top_products", "name", "t", rank="rank", count="units"),
+    _row("timeline", "status", "h", hour="hour", count="orders"),
+    _row("couriers", "name", "c", item_id="courier_id", count="orders"),
+    _row("warehouse_lines", "location", "w", count="lines"),
+])
