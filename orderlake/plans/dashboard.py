@@ -108,23 +108,26 @@ def _row(section: str, key: str, source: str, *, hour="NULL", rank="NULL", item_
             f"{amount}::DECIMAL(38,2) AS amount, {ratio}::DOUBLE AS ratio FROM {source}")
 
 
+def stack_report_sql(kpis: str, payment: str, top_products: str, timeline: str,
+                     couriers: str, warehouse_lines: str) -> str:
+    """DuckDB SQL stacking the six figures' statements like :func:`stack_report`."""
+    head = (f"WITH k AS ({kpis}),\np AS ({payment}),\nt AS ({top_products}),\n"
+            f"h AS ({timeline}),\nc AS ({couriers}),\nw AS ({warehouse_lines})\n")
+    return head + "\nUNION ALL\n".join([
+        _row("kpis", "'total_orders'", "k", count="total_orders"),
+        _row("kpis", "'total_revenue'", "k", amount="total_revenue"),
+        _row("kpis", "'avg_order_value'", "k", ratio="avg_order_value"),
+        _row("kpis", "'delivered'", "k", count="delivered"),
+        _row("kpis", "'pending'", "k", count="pending"),
+        _row("payment", "payment_type", "p", count="orders", ratio="share"),
+        _row("top_products", "name", "t", rank="rank", count="units"),
+        _row("timeline", "status", "h", hour="hour", count="orders"),
+        _row("couriers", "name", "c", item_id="courier_id", count="orders"),
+        _row("warehouse_lines", "location", "w", count="lines"),
+    ])
+
+
 #: The stacked report in DuckDB SQL, built from the single figures' statements.
-ORDER_DASHBOARD_REPORT_SQL = f"""
-WITH k AS ({R.REPORT_KPIS_SQL}),
-p AS ({R.PAYMENT_BREAKDOWN_SQL}),
-t AS ({R.TOP_SELLING_PRODUCTS_SQL}),
-h AS ({R.DELIVERY_TIMELINE_HOURLY_SQL}),
-c AS ({R.ORDERS_BY_COURIER_SQL}),
-w AS ({R.LINES_BY_WAREHOUSE_LOCATION_SQL})
-""" + "\nUNION ALL\n".join([
-    _row("kpis", "'total_orders'", "k", count="total_orders"),
-    _row("kpis", "'total_revenue'", "k", amount="total_revenue"),
-    _row("kpis", "'avg_order_value'", "k", ratio="avg_order_value"),
-    _row("kpis", "'delivered'", "k", count="delivered"),
-    _row("kpis", "'pending'", "k", count="pending"),
-    _row("payment", "payment_type", "p", count="orders", ratio="share"),
-    _row("top_products", "name", "t", rank="rank", count="units"),
-    _row("timeline", "status", "h", hour="hour", count="orders"),
-    _row("couriers", "name", "c", item_id="courier_id", count="orders"),
-    _row("warehouse_lines", "location", "w", count="lines"),
-])
+ORDER_DASHBOARD_REPORT_SQL = stack_report_sql(
+    R.REPORT_KPIS_SQL, R.PAYMENT_BREAKDOWN_SQL, R.TOP_SELLING_PRODUCTS_SQL,
+    R.DELIVERY_TIMELINE_HOURLY_SQL, R.ORDERS_BY_COURIER_SQL, R.LINES_BY_WAREHOUSE_LOCATION_SQL)

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans.dashboard import stack_report
+from orderlake.plans.dashboard import stack_report, stack_report_sql
 from orderlake.plans.reports import iso_ts_sql
 from orderlake.session import pin_utc, table_path, work_dir
 from orderlake.sources.sinks import read_live_table
@@ -252,3 +252,9 @@ WITH t AS (SELECT date_trunc('hour', {iso_ts_sql('order_time')}) AS hour, status
 SELECT hour, status, count(*)::BIGINT AS orders FROM t
 WHERE hour IS NOT NULL AND status IS NOT NULL GROUP BY hour, status
 """
+
+#: The live dashboard after draining: the same stacked figures over every
+#: record.
+LIVE_DASHBOARD_STREAM_SQL = stack_report_sql(
+    LIVE_KPIS_STREAM_SQL, PAYMENT_BREAKDOWN_STREAM_SQL, TOP_PRODUCTS_STREAM_SQL,
+    LIVE_DELIVERY_TIMELINE_SQL, ORDERS_BY_COURIER_STREAM_SQL, LINES_BY_WAREHOUSE_STREAM_SQL)
