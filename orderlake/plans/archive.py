@@ -94,7 +94,7 @@ def archive_orders(spark: SparkSession, layout: ArchiveLayout, as_of: str | dt.d
 
     selected = R.select_for_archive(orders, decision)
     sinks.write_archive(selected, layout.archive_path, decision.partitions)
-    sinks.append_summary(spark, R.summary_row(spark, decision, run_id), layout.summary_path)
+    sinks.append_summary(spark, R.summary_row(spark, decision, run_id), layout.summary_path, run_id)
     sinks.write_live_table(R.reflag_orders(orders, decision), target,
                            source_path=layout.live_path)
     return report(decision.selected_orders, target)

@@ -206,7 +206,7 @@ def append_archive_summary(spark: SparkSession, data_dir: str, as_of: str = DEFA
     decision = R.decide_archive(_orders(spark, data_dir), as_of, days, max_bytes, measure=False)
     path = _seed_summary(spark, data_dir, work_dir(spark, "summary"))
     if decision.selected_orders:
-        sinks.append_summary(spark, R.summary_row(spark, decision, run_id), path)
+        sinks.append_summary(spark, R.summary_row(spark, decision, run_id), path, run_id)
     return read_table(spark, path, schemas.ARCHIVE_SUMMARY)
 
 

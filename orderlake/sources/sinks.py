@@ -128,15 +128,13 @@ def summary_has_run(summary: DataFrame, run_id: str) -> bool:
     return not summary.filter(F.col("run_id") == F.lit(run_id)).isEmpty()
 
 
-def append_summary(spark: SparkSession, row: DataFrame, summary_path: str) -> bool:
-    """Append one run's summary row unless its ``run_id`` is present.
+def append_summary(spark: SparkSession, row: DataFrame, summary_path: str, run_id: str) -> bool:
+    """Append one run's summary row unless ``run_id`` is already present.
 
     Returns True when the row was written.  The summary is small (one row per
     run), so the presence check is a cheap filtered read.
     """
-    current = read_table(spark, summary_path, schemas.ARCHIVE_SUMMARY)
-    run_ids = [r["run_id"] for r in row.select("run_id").collect()]
-    if any(summary_has_run(current, run_id) for run_id in run_ids):
+    if summary_has_run(read_table(spark, summary_path, schemas.ARCHIVE_SUMMARY), run_id):
         return False
     row.select(*schemas.ARCHIVE_SUMMARY.fieldNames()).coalesce(1) \
         .write.mode("append").parquet(summary_path)

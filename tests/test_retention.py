@@ -149,3 +149,11 @@ def test_decision_measures_size_only_when_it_decides(spark, live):
     assert aged.branch == "aged" and aged.size_bytes is None
     sized = R.decide_archive(live, "2024-03-01", max_bytes=0, measure=False)
     assert sized.branch == "size" and sized.size_bytes == R.decide_archive(live, "2024-03-01").size_bytes
+
+
+def test_summary_append_skips_a_present_run(spark, live, scratch):
+    path = f"{scratch}/summary"
+    row = R.summary_row(spark, R.decide_archive(live, "2024-03-10"), "r1")
+    assert sinks.append_summary(spark, row, path, "r1") is True
+    assert sinks.append_summary(spark, row, path, "r1") is False
+    assert _summary(spark, type("L", (), {"summary_path": path})).count() == 1
