@@ -156,4 +156,4 @@ def test_summary_append_skips_a_present_run(spark, live, scratch):
     row = R.summary_row(spark, R.decide_archive(live, "2024-03-10"), "r1")
     assert sinks.append_summary(spark, row, path, "r1") is True
     assert sinks.append_summary(spark, row, path, "r1") is False
-    assert _summary(spark, type("L", (), {"summary_path": path})).count() == 1
+    assert read_table(spark, path, schemas.ARCHIVE_SUMMARY).count() == 1
