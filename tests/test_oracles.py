@@ -26,3 +26,15 @@ def test_job_matches_its_sql(spark, folder, module, name):
     got = bag(job(spark, folder).collect())
     expected = bag(duck_views(folder).sql(sql).fetchall())
     assert got == expected
+
+
+def test_jobs_read_times_as_utc_whatever_the_session_zone(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = bag(reports.delivery_timeline_hourly(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    expected = bag(duck_views(folder).sql(reports.DELIVERY_TIMELINE_HOURLY_SQL).fetchall())
+    assert got == expected
