@@ -20,6 +20,7 @@ import argparse
 import json
 import sys
 
+from orderlake.operators.retention import DEFAULT_DAYS, DEFAULT_MAX_BYTES
 from orderlake.session import build_session
 
 
@@ -53,8 +54,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--new-live", required=True)
     p.add_argument("--as-of", required=True)
     p.add_argument("--run-id", required=True)
-    p.add_argument("--days", type=int, default=1)
-    p.add_argument("--max-bytes", type=int, default=5 * 1024 * 1024)
+    p.add_argument("--days", type=int, default=DEFAULT_DAYS)
+    p.add_argument("--max-bytes", type=int, default=DEFAULT_MAX_BYTES)
 
     p = sub.add_parser("purge", help="drop flagged rows into a new live table")
     p.add_argument("--live", required=True)
