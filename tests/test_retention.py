@@ -157,3 +157,12 @@ def test_summary_append_skips_a_present_run(spark, live, scratch):
     assert sinks.append_summary(spark, row, path, "r1") is True
     assert sinks.append_summary(spark, row, path, "r1") is False
     assert read_table(spark, path, schemas.ARCHIVE_SUMMARY).count() == 1
+
+
+def test_a_retry_publishes_next_to_a_leftover_folder(spark, layout):
+    # A made-up leftover of an attempt that failed while publishing.
+    spark.createDataFrame([(1,)], "x int").write.parquet(layout.new_live_path)
+    report = archive_orders(spark, layout, "2024-03-10", "r1")
+    assert report.live_path == layout.new_live_path + "-2"
+    assert sinks.read_live_table(spark, report.live_path).count() == 6
+    assert spark.read.parquet(layout.new_live_path).count() == 1
