@@ -36,6 +36,15 @@ class RunTables:
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
+    def write_bytes(self, name: str, data: bytes) -> None:
+        """Write one file into the run's folder."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        stream = self._files.create(path)
+        try:
+            stream.write(bytearray(data))
+        finally:
+            stream.close()
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
