@@ -24,7 +24,7 @@ from orderlake.llm.tables import documents_of, text_or_empty
 
 #: Pieces that one group holds on average.  Only a group's last few sequences
 #: stay partly empty, so larger groups waste less and smaller ones spread better.
-GROUP_PIECES = 12_000
+GROUP_PIECES = 6_000
 #: Texts that are tokenised at once.
 BATCH_TEXTS = 500
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
