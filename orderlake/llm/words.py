@@ -101,14 +101,22 @@ def documents_at(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
-def ngram_hashes(words: WordHashes, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the n words from each position on, and the positions at which a document has n words left."""
-    size = len(words.hashes) - n + 1
-    if size <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def rolling_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the n words from each position on, documents' ends disregarded."""
+    size = max(0, len(hashes) - n + 1)
     total = np.zeros(size, np.uint64)
     for k in range(n):
-        total += words.hashes[k:k + size] * np.uint64((_BASE * (2 * k + 3) ^ (k << 40)) % (1 << 64) | 1)
-    ends = np.repeat(words.bounds[1:], np.diff(words.bounds))[:size]
-    at = np.flatnonzero(np.arange(size) + n <= ends)
-    return mix(total[at]), at
+        total += hashes[k:k + size] * np.uint64((_BASE * (2 * k + 3) ^ (k << 40)) % (1 << 64) | 1)
+    return mix(total)
+
+
+def ngram_starts(bounds: np.ndarray, n: int) -> np.ndarray:
+    """Positions at which a document has n words left."""
+    ends = np.repeat(bounds[1:], np.diff(bounds))
+    return np.flatnonzero(np.arange(len(ends)) + n <= ends)
+
+
+def ngram_hashes(words: WordHashes, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all n-grams within documents, and the positions at which they start."""
+    at = ngram_starts(words.bounds, n)
+    return rolling_hashes(words.hashes, n)[at], at
