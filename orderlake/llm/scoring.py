@@ -19,13 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import RunTables, documents_of, shuffle_partitions, text_or_empty
-from orderlake.llm.words import word_hashes
+from orderlake.llm.words import mix, word_hashes
 
 #: Bits of a word's number, which bound the vocabulary that each task holds.
 WORD_BITS = 21
@@ -41,7 +40,8 @@ SHARD_BYTES = 32 << 20
 PAIR_BYTES = 6
 
 SHARDS = "shard int, doc_id binary, length binary, pair binary, score binary, words binary"
-SCORES = "doc_id bigint, score double, words bigint"
+SUMS = "part int, doc_id binary, score binary, words binary"
+SCORES = "doc_id bigint, n_words bigint, log_score double"
 
 
 class Vocabulary(NamedTuple):
@@ -170,24 +170,41 @@ def pack_pairs(batch: pa.RecordBatch, vocabulary: Vocabulary, common_counts: np.
                                       names=["shard", "doc_id", "length", "pair", "score", "words"])
 
 
-def score_shard(shard: pa.Table, vocabulary: Vocabulary) -> pa.Table:
-    """Count the shard's pairs, score each occurrence, and sum by document."""
-    done = shard.filter(pc.equal(pc.binary_length(shard["pair"]), 0))
-    rest = shard.filter(pc.greater(pc.binary_length(shard["pair"]), 0))
+def _column(table: pa.Table, name: str, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
-    def column(table: pa.Table, name: str, kind: str) -> np.ndarray:
-        return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    packed = column(rest, "pair", "u1").reshape(-1, PAIR_BYTES)
+
+def _sum_by(doc_id: np.ndarray, score: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    distinct, at = np.unique(doc_id, return_inverse=True)
+    return distinct, np.bincount(at, score, len(distinct)), np.bincount(at, words, len(distinct)).astype(np.int64)
+
+
+def score_shard(shard: pa.Table, vocabulary: Vocabulary, parts: int) -> pa.Table:
+    """Count the shard's pairs, score each occurrence, and sum by document: one row for each part of the documents."""
+    packed = _column(shard, "pair", "u1").reshape(-1, PAIR_BYTES)
     pairs = np.zeros((len(packed), 8), "u1")
     pairs[:, :PAIR_BYTES] = packed
     distinct, at, n = np.unique(pairs.view("<u8").ravel(), return_inverse=True, return_counts=True)
-    score = log_scores(n, (distinct >> np.uint64(WORD_BITS)).astype(np.int64), (distinct & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64), vocabulary)
-    length = column(rest, "length", "<u4").astype(np.int64)
-    sums = np.add.reduceat(score[at], np.cumsum(length) - length) if len(length) else np.zeros(0)
-    return pa.table([
-        pa.array(np.concatenate([column(done, "doc_id", "<i8"), column(rest, "doc_id", "<i8")])),
-        pa.array(np.concatenate([column(done, "score", "<f8"), sums])),
-        pa.array(np.concatenate([column(done, "words", "<i8"), np.zeros(len(length), np.int64)]))], names=["doc_id", "score", "words"])
+    first, second = (distinct >> np.uint64(WORD_BITS)).astype(np.int64), (distinct & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64)
+    length = _column(shard, "length", "<u4").astype(np.int64)
+    sums = np.add.reduceat(log_scores(n, first, second, vocabulary)[at], np.cumsum(length) - length) if len(length) else np.zeros(0)
+    # Rows with sums already have no pairs, and rows with pairs no sums.
+    summed = np.array([len(pair) == 0 for pair in shard["pair"].to_pylist()])
+    doc_id = np.concatenate([_column(shard.filter(pa.array(mask)), "doc_id", "<i8") for mask in (summed, ~summed)])
+    doc_id, score, words = _sum_by(doc_id, np.concatenate([_column(shard, "score", "<f8"), sums]),
+                                   np.concatenate([_column(shard, "words", "<i8"), np.zeros(len(length), np.int64)]))
+    part = (mix(doc_id.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    used, begin = np.unique(part[order], return_index=True)
+    split = [np.split(column[order], begin[1:]) for column in (doc_id, score, words)]
+    return pa.table({"part": pa.array(used)} | {
+        name: pa.array([values.tobytes() for values in column], pa.binary()) for name, column in zip(("doc_id", "score", "words"), split, strict=True)})
+
+
+def add_sums(part: pa.Table) -> pa.Table:
+    """Add up what all shards say of a part of the documents."""
+    doc_id, score, words = _sum_by(*(_column(part, name, kind) for name, kind in (("doc_id", "<i8"), ("score", "<f8"), ("words", "<i8"))))
+    return pa.table({"doc_id": doc_id, "n_words": words, "log_score": score})
 
 
 def score_documents(frame: DataFrame, doc_id: str = "doc_id", text: str = "text", word_bits: int = WORD_BITS) -> DataFrame:
@@ -210,9 +227,9 @@ def score_documents(frame: DataFrame, doc_id: str = "doc_id", text: str = "text"
             yield pack_pairs(batch, vocabulary.value, common_counts.value, shards)
 
     def score(shard: pa.Table) -> pa.Table:
-        return score_shard(shard, vocabulary.value)
-    sums = docs.mapInArrow(pack, SHARDS).groupBy("shard").applyInArrow(score, SCORES)
-    return sums.groupBy("doc_id").agg(F.sum("words").alias("n_words"), F.sum("score").alias("log_score")).select(
+        return score_shard(shard, vocabulary.value, shards)
+    sums = docs.mapInArrow(pack, SHARDS).groupBy("shard").applyInArrow(score, SUMS)
+    return sums.groupBy("part").applyInArrow(add_sums, SCORES).select(
         F.nullif("doc_id", F.lit(none)).alias("doc_id"), "n_words", "log_score",
         F.try_divide("log_score", "n_words").alias("mean_log_score"))
 
