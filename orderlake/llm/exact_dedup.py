@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.membership import rows_without
 from orderlake.llm.tables import WHITE_SPACE, RunTables, documents_of, text_or_empty
 
 #: Characters in a block: most documents then have one or two.
@@ -121,9 +122,10 @@ def duplicate_groups(frame: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 
 def drop_duplicates(frame: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``frame`` that stay, with all their columns."""
-    kept = duplicate_groups(frame, doc_id, text).where("kept").select(F.col("doc_id").alias(doc_id)).distinct()
-    return frame.join(kept.hint("shuffle_hash"), frame[doc_id].eqNullSafe(kept[doc_id]), "left_semi")
+    """The rows of ``frame`` that stay, with all their columns; rows without a doc_id stay too."""
+    run = RunTables(frame.sparkSession, "exact-dedup")
+    dropped = run.keep(duplicate_groups(frame, doc_id, text).where("NOT kept").select(F.col("doc_id").alias(doc_id)), "dropped")
+    return rows_without(frame, dropped, doc_id)
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

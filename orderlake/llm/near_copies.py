@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import connected_components
+from orderlake.llm.membership import rows_with, rows_without
 from orderlake.llm.tables import RunTables, documents_of, shuffle_partitions, text_or_empty
 from orderlake.llm.words import mix, ngram_starts, rolling_hashes, word_hashes
 
@@ -84,17 +85,19 @@ def split_groups(run: RunTables, sets: DataFrame) -> tuple[DataFrame, DataFrame]
     def sample(order: int):
         return F.element_at("samples", order + 1)
     first = F.array(*(F.struct(F.lit(i).alias("run"), F.xxhash64(F.lit(i), sample(path[0])).alias("group")) for i, path in enumerate(_PATHS)))
-    rows = sets.select("set_id", F.explode(first).alias("at")).select("set_id", "at.run", "at.group")
+    rows = sets.select("set_id", F.explode(first).alias("at")).select("set_id", "at.run", "at.group", F.lit(None).cast("array<int>").alias("path"))
     small = []
     for split in range(1, SPLITS + 1):
         rows = run.keep(rows, f"groups-{split}")
         sizes = run.keep(rows.groupBy("group").count().where("count > 1"), f"sizes-{split}")
         small.append(rows.join(sizes.where(F.col("count") <= SMALL_GROUP), "group").select("set_id", "group"))
-        large = run.keep(rows.join(sizes.where(F.col("count") > SMALL_GROUP), "group").select("set_id", "run", "group"), f"large-{split}")
+        large = run.keep(rows.join(sizes.where(F.col("count") > SMALL_GROUP), "group").select("set_id", "run", "group", "path"), f"large-{split}")
         if split == SPLITS or large.isEmpty():
             break
-        following = F.element_at(F.array(*(sample(path[split]) for path in _PATHS)), F.col("run") + 1)
-        rows = large.join(sets, "set_id").select("set_id", "run", F.xxhash64("group", following).alias("group"))
+        if split == 1:  # sets in large groups take the rest of their path along
+            rest = F.element_at(F.array(*(F.array(*map(sample, path[1:])) for path in _PATHS)), F.col("run") + 1)
+            large = large.drop("path").join(sets, "set_id").select("set_id", "run", "group", rest.alias("path"))
+        rows = large.select("set_id", "run", F.xxhash64("group", F.element_at("path", split)).alias("group"), "path")
     every = small[0]
     for more in small[1:]:
         every = every.unionByName(more)
@@ -203,7 +206,8 @@ def exact_links(run: RunTables, docs: DataFrame, sets: DataFrame, groups: DataFr
         "component", "set_id", "copies", "doc_id", blocks.alias("blocks"), F.pmod(F.xxhash64("set_id"), blocks).cast("int").alias("block")), "members")
     # Every pair of blocks of a group meets in one cell.
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = docs.join(members, "doc_id").select("component", "set_id", "copies", "text", "block", partner.alias("partner")).select(
+    concerned = rows_with(docs, members.select("doc_id"), "doc_id")
+    cells = concerned.join(members, "doc_id").select("component", "set_id", "copies", "text", "block", partner.alias("partner")).select(
         F.xxhash64("component", F.least("block", "partner"), F.greatest("block", "partner")).alias("cell"), "set_id", "copies", "text", "block")
     return cells.groupBy("cell").applyInArrow(compare_cell, "set_id bigint, links bigint, other bigint")
 
@@ -250,7 +254,7 @@ def drop_near_copies(frame: DataFrame, doc_id: str = "doc_id", text: str = "text
     """The rows of ``frame`` without the near copies of documents with a smaller doc_id."""
     run = RunTables(frame.sparkSession, "near-copies")
     dropped = run.keep(near_copy_classes(frame, doc_id, text).where("doc_id <> class_id").select(F.col("doc_id").alias(doc_id)), "dropped")
-    return frame.join(dropped, doc_id, "left_anti")
+    return rows_without(frame, dropped, doc_id)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
