@@ -1,47 +1 @@
-"""Column expressions: time parsing, money, JSON payloads, row size."""
-
-from orderlake.functions.columns import (
-    ISO_PATTERN,
-    apply_discount,
-    coerce_int,
-    cutoff_date,
-    date_of,
-    delivery_times,
-    encode_json,
-    format_money,
-    half_up_quotient,
-    hour_of,
-    is_json_object,
-    is_json_value,
-    iso_text,
-    parse_json,
-    parse_time,
-    payload_text,
-    row_bytes,
-    safe_ratio,
-    strip_space,
-    unflagged,
-)
-
-__all__ = [
-    "ISO_PATTERN",
-    "apply_discount",
-    "coerce_int",
-    "cutoff_date",
-    "date_of",
-    "delivery_times",
-    "encode_json",
-    "format_money",
-    "half_up_quotient",
-    "hour_of",
-    "is_json_object",
-    "is_json_value",
-    "iso_text",
-    "parse_json",
-    "parse_time",
-    "payload_text",
-    "row_bytes",
-    "safe_ratio",
-    "strip_space",
-    "unflagged",
-]
+"""Column expressions, in :mod:`orderlake.functions.columns`."""

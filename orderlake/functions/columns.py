@@ -16,14 +16,8 @@ from orderlake import schemas
 #: digits.  Order, expected and actual times all use it.
 ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
-#: JSON reader settings: strict quoting, so single-quoted literals count as
-#: invalid, and a named column for records that fail to parse.
-UNPARSED = "_unparsed_text"
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "columnNameOfCorruptRecord": UNPARSED,
-}
+#: JSON reader settings: strict quoting, so single-quoted literals are invalid.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -35,37 +29,70 @@ def payload_text(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def parse_json(text: Column | str, schema: T.DataType) -> Column:
-    """Lenient typed parse: unknown keys are ignored, a missing key is null,
-    and a value of the wrong JSON type nulls only its own field."""
-    return F.from_json(_col(text), schema, JSON_OPTIONS)
+#: Field of the mark that follows a text when it is parsed.
+_END = "_end"
 
 
-def with_unparsed_flag(schema: T.StructType) -> T.StructType:
-    """The schema plus a text field that is set when parsing hit a problem."""
-    return T.StructType(schema.fields + [T.StructField(UNPARSED, T.StringType())])
+def _as_written(dtype: T.DataType) -> T.DataType:
+    """The type with text and decimals as variants, which remember how the JSON
+    wrote them."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_written(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_as_written(dtype.elementType))
+    return T.VariantType() if isinstance(dtype, (T.StringType, T.DecimalType)) else dtype
 
 
-def is_json_value(text: Column | str, opening: str) -> Column:
-    """True when the text (already trimmed) is one well-formed JSON value
-    starting with ``opening`` (``{`` for an object, ``[`` for an array).
+def _typed(value: Column, dtype: T.DataType) -> Column:
+    """Text only from JSON strings, and decimals only from JSON numbers."""
+    if isinstance(dtype, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[_typed(value[f.name], f.dataType).alias(f.name) for f in dtype.fields]))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(value, lambda item: _typed(item, dtype.elementType))
+    if isinstance(dtype, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(dtype, T.DecimalType):
+        number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+        return F.when(number, F.try_variant_get(value, "$", dtype.simpleString()))
+    return value
+
+
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
-    The text is parsed as the value of a single field whose type is text,
-    which never fails on a mistyped member, so only malformed input (cut
-    off, junk, single quotes, trailing text) or another kind of value is
-    rejected.
-    """
-    t = _col(text)
-    envelope = T.StructType([T.StructField("v", T.StringType()),
-                             T.StructField(UNPARSED, T.StringType())])
-    parsed = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), envelope, JSON_OPTIONS)
-    return (t.startswith(opening) & parsed.isNotNull()
-            & parsed["v"].isNotNull() & parsed[UNPARSED].isNull())
 
+def parse_json(text: Column | str, dtype: T.DataType) -> Column:
+    """Parse a text that should be one JSON object (or array, by ``dtype``).
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is one well-formed JSON object."""
-    return is_json_value(text, "{")
+    The text becomes the first element of an array whose second element is a
+    mark made from the text.  Only if the text is one whole JSON value is the
+    mark found in its place.  :func:`json_value` turns the result into the
+    typed value; keep the two in separate projections, so that the text is
+    parsed once.
+    """
+    t = _col(text)
+    record = _as_written(dtype.elementType if isinstance(dtype, T.ArrayType) else dtype)
+    marked = T.StructType([*record.fields, T.StructField(_END, T.StringType())])
+    opening, closing = ('[{"', '"}]') if isinstance(dtype, T.ArrayType) else ('{"', '"}')
+    element = T.ArrayType(marked) if isinstance(dtype, T.ArrayType) else marked
+    schema = T.StructType([T.StructField("v", T.ArrayType(element))])
+    wrapped = F.concat(F.lit('{"v":['), t, F.lit(f',{opening}{_END}":"'), _mark(t), F.lit(f"{closing}]}}"))
+    return F.from_json(wrapped, schema, JSON_OPTIONS)["v"]
+
+
+def json_value(parsed: Column | str, text: Column | str, dtype: T.DataType) -> Column:
+    """The typed value of a text parsed with :func:`parse_json`.
+
+    Null when the text is absent, malformed, followed by anything else, or
+    another kind of JSON value.  Unknown keys are ignored, a missing key is
+    null, and a member whose JSON value does not fit its type is null on its
+    own: text takes only strings, and decimals only numbers.
+    """
+    value, end = F.get(_col(parsed), F.lit(0)), F.get(_col(parsed), F.lit(1))
+    if isinstance(dtype, T.ArrayType):
+        end = F.get(end, F.lit(0))
+    whole = (F.size(_col(parsed)) == 2) & (end[_END] == _mark(_col(text)))
+    return F.when(whole, _typed(value, dtype))
 
 
 def strip_space(text: Column | str) -> Column:

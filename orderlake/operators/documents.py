@@ -27,30 +27,11 @@ def record_id(topic: Column | str = "topic", partition: Column | str = "partitio
                        F.col(offset).cast("string") if isinstance(offset, str) else offset)
 
 
-def parse_document(text: Column) -> Column:
-    """Typed document of one JSON text, with a flag field set when parsing
-    hit a problem.  A field whose JSON value does not fit its type is null on
-    its own."""
-    return C.parse_json(text, C.with_unparsed_flag(schemas.DOCUMENT))
-
-
-def is_decodable(text: Column, parsed: Column) -> Column:
-    """Whether the text is one JSON object, given its typed parse.
-
-    The document is undecodable only when the text is absent, empty,
-    malformed or not one JSON object.  The strict well-formedness check runs
-    only for texts whose typed parse reported a problem (a mistyped field or
-    malformed input), which is rare, so most records are parsed once.
-    """
-    return (text.isNotNull() & parsed.isNotNull()
-            & (parsed[C.UNPARSED].isNull() | C.is_json_object(C.strip_space(text))))
-
-
-def _with_parse(staged: DataFrame, text: str) -> DataFrame:
-    # Two projections: the parse is a column of the first, so the second
-    # reads it instead of parsing again.
-    parsed = staged.select("*", parse_document(F.col(text)).alias("_doc"))
-    return parsed.select("*", is_decodable(F.col(text), F.col("_doc")).alias("_ok"))
+def _with_document(staged: DataFrame, text: str) -> DataFrame:
+    """Add ``_doc``, the typed document of a JSON text; null if the text is not
+    one JSON object."""
+    parsed = staged.select("*", C.parse_json(text, schemas.DOCUMENT).alias("_parsed"))
+    return parsed.select(*staged.columns, C.json_value("_parsed", text, schemas.DOCUMENT).alias("_doc"))
 
 
 def decode_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -62,7 +43,7 @@ def decode_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``_corrupt_record`` (null for a null payload).  ``keep`` names record
     columns to carry along (such as ``timestamp``).
     """
-    staged = _with_parse(raw.select(
+    staged = _with_document(raw.select(
         record_id().alias("_id"),
         C.payload_text("value").alias("_text"),
         *keep,
@@ -70,8 +51,8 @@ def decode_orders(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     doc = F.col("_doc")
     return staged.select(
         "_id",
-        *[F.when(F.col("_ok"), doc[name]).alias(name) for name in schemas.DOCUMENT_COLUMNS],
-        F.when(~F.col("_ok"), F.col("_text")).alias("_corrupt_record"),
+        *[doc[name].alias(name) for name in schemas.DOCUMENT_COLUMNS],
+        F.when(doc.isNull(), F.col("_text")).alias("_corrupt_record"),
         *keep,
     )
 
@@ -80,9 +61,9 @@ def corrupt_records(raw: DataFrame) -> DataFrame:
     """Records whose payload cannot be decoded as an order document, with
     their position, arrival time and raw text, for quarantine."""
     text = C.payload_text("value")
-    staged = _with_parse(raw.select("partition", "offset", "timestamp", text.alias("raw_text")),
-                         "raw_text")
-    return staged.filter(~F.col("_ok")).select("partition", "offset", "timestamp", "raw_text")
+    staged = _with_document(raw.select("partition", "offset", "timestamp", text.alias("raw_text")),
+                            "raw_text")
+    return staged.filter(F.col("_doc").isNull()).select("partition", "offset", "timestamp", "raw_text")
 
 
 def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
@@ -145,11 +126,6 @@ def normalize_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
                        for c in df.columns])
 
 
-def drop_missing(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Rows where every listed column is present."""
-    return df.dropna(how="any", subset=list(columns))
-
-
 def filter_status(orders: DataFrame, status: str) -> DataFrame:
     """Orders whose delivery status equals ``status`` exactly."""
     return orders.filter(F.col("delivery.status") == F.lit(status))

@@ -197,9 +197,12 @@ def summary_row(spark: SparkSession, decision: ArchiveDecision, run_id: str) ->
           decision.as_of)], schemas.ARCHIVE_SUMMARY)
 
 
-def flag_archived(df: DataFrame, value: bool) -> DataFrame:
-    """Set the archived flag of every row to ``value``."""
-    return df.withColumn("archived", F.lit(value))
+def already_archived(selected: DataFrame, archive: DataFrame) -> DataFrame:
+    """Ids of the selected rows that the archive holds under the same date;
+    undated rows match undated ones."""
+    held = archive.select("_id", "order_date")
+    same = (selected["_id"] == held["_id"]) & selected["order_date"].eqNullSafe(held["order_date"])
+    return selected.join(held, same, "left_semi").select("_id")
 
 
 def reflag_orders(orders: DataFrame, decision: ArchiveDecision) -> DataFrame:

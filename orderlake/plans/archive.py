@@ -22,7 +22,7 @@ twice (live and in the summary); adopt it before resuming ingest.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +30,7 @@ from orderlake import schemas
 from orderlake.operators import retention as R
 from orderlake.session import pin_utc
 from orderlake.sources import sinks
-from orderlake.sources.tables import read_table, spread_if_narrow
+from orderlake.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,10 @@ class ArchiveLayout:
     archive_path: str
     summary_path: str
     new_live_path: str
+    #: Format and options of the live table and the summary, for a store that
+    #: is reached through a connector.
+    fmt: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -68,11 +72,10 @@ def archive_orders(spark: SparkSession, layout: ArchiveLayout, as_of: str | dt.d
                    max_bytes: int = R.DEFAULT_MAX_BYTES) -> ArchiveReport:
     """Run one archive cycle over the live table at ``layout.live_path``."""
     pin_utc(spark)
-    orders = sinks.read_live_table(spark, layout.live_path)
-    summary = read_table(spark, layout.summary_path, schemas.ARCHIVE_SUMMARY)
-    # The decision serializes every unflagged row to measure it; spread a
-    # small single-split table over all cores first.
-    decision = R.decide_archive(spread_if_narrow(orders), as_of, days, max_bytes)
+    store = (layout.fmt, layout.options)
+    orders = sinks.read_live_table(spark, layout.live_path, *store)
+    summary = read_table(spark, layout.summary_path, schemas.ARCHIVE_SUMMARY, *store)
+    decision = R.decide_archive(orders, as_of, days, max_bytes)
 
     def report(selected: int, published: str | None) -> ArchiveReport:
         return ArchiveReport(run_id, decision.as_of, selected, decision.aged_orders,
@@ -81,22 +84,23 @@ def archive_orders(spark: SparkSession, layout: ArchiveLayout, as_of: str | dt.d
 
     if decision.selected_orders == 0:
         return report(0, None)
-    target = sinks.free_location(spark, layout.new_live_path)
 
     if sinks.summary_has_run(summary, run_id):
         # The run finished its summary earlier: flag only rows it archived.
-        archived = sinks.read_archive(spark, layout.archive_path).select("_id", "order_date")
-        chosen = R.select_for_archive(orders, decision).join(
-            archived, ["_id", "order_date"], "left_semi").select("_id")
-        flagged = R.reflag_by_ids(orders, chosen)
-        sinks.write_live_table(flagged, target, source_path=layout.live_path)
-        return report(chosen.count(), target)
+        chosen = R.already_archived(R.select_for_archive(orders, decision),
+                                    sinks.read_archive(spark, layout.archive_path))
+        count = chosen.count()
+        if count == 0:  # every row it archived is flagged already
+            return report(0, None)
+        target = sinks.free_location(spark, layout.new_live_path, layout.fmt)
+        sinks.write_live_table(R.reflag_by_ids(orders, chosen), target, layout.live_path, *store)
+        return report(count, target)
 
     selected = R.select_for_archive(orders, decision)
     sinks.write_archive(selected, layout.archive_path, decision.partitions)
-    sinks.append_summary(spark, R.summary_row(spark, decision, run_id), layout.summary_path, run_id)
-    sinks.write_live_table(R.reflag_orders(orders, decision), target,
-                           source_path=layout.live_path)
+    sinks.append_summary(spark, R.summary_row(spark, decision, run_id), layout.summary_path, run_id, *store)
+    target = sinks.free_location(spark, layout.new_live_path, layout.fmt)
+    sinks.write_live_table(R.reflag_orders(orders, decision), target, layout.live_path, *store)
     return report(decision.selected_orders, target)
 
 

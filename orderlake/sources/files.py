@@ -77,9 +77,9 @@ def read_order_file(spark: SparkSession, path: str,
     return read_csv(spark, path, T.StructType(fields))
 
 
-_PIECES = (("order", schemas.ORDER, "{"),
-           ("order_items", schemas.ORDER_ITEMS, "["),
-           ("delivery", schemas.DELIVERY, "{"))
+_PIECES = (("order", schemas.ORDER),
+           ("order_items", schemas.ORDER_ITEMS),
+           ("delivery", schemas.DELIVERY))
 
 
 def parse_order_cells(cells: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -92,15 +92,12 @@ def parse_order_cells(cells: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     gives a null column and the row is kept; ``bad_cells`` counts the
     non-empty cells that failed.
     """
-    trimmed = cells.select(*keep, *[C.strip_space(name).alias(name) for name, _, _ in _PIECES])
-    parsed, bad = [], []
-    for name, dtype, opening in _PIECES:
-        text = F.col(name)
-        present = text.isNotNull() & (text != F.lit(""))
-        valid = present & C.is_json_value(text, opening)
-        parsed.append(F.when(valid, C.parse_json(text, dtype)).alias(name))
-        bad.append(F.when(present & ~valid, 1).otherwise(0))
-    return trimmed.select(*keep, *parsed, sum(bad[1:], bad[0]).cast("int").alias("bad_cells"))
+    trimmed = cells.select(*keep, *[C.strip_space(name).alias(name) for name, _ in _PIECES])
+    parsed = trimmed.select("*", *[C.parse_json(name, dtype).alias(f"_{name}") for name, dtype in _PIECES])
+    typed = parsed.select(*keep, *[C.json_value(f"_{name}", name, dtype).alias(name) for name, dtype in _PIECES],
+                          *[(F.col(name) != "").alias(f"_{name}") for name, _ in _PIECES])
+    bad = [F.when(F.col(f"_{name}") & F.col(name).isNull(), 1).otherwise(0) for name, _ in _PIECES]
+    return typed.select(*keep, *[name for name, _ in _PIECES], sum(bad[1:], bad[0]).cast("int").alias("bad_cells"))
 
 
 def import_orders_csv(spark: SparkSession, path: str,

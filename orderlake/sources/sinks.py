@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.sources.tables import path_exists, read_table
+from orderlake.sources.tables import FILE_FORMATS, path_exists, read_live_table, read_table
 
 #: Files per archive partition are capped by rows so a hot date is split
 #: into several files rather than one huge one.
@@ -26,7 +26,7 @@ def _normalize(path: str) -> str:
 
 
 def write_new_table(df: DataFrame, path: str, source_path: str | None = None,
-                    partition_by: str | None = None) -> None:
+                    fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Write a table to a new location; an existing path is an error.
 
     Refuses in particular to write over ``source_path``, the table the rows
@@ -34,23 +34,16 @@ def write_new_table(df: DataFrame, path: str, source_path: str | None = None,
     """
     if source_path is not None and _normalize(path) == _normalize(source_path):
         raise ValueError(f"refusing to overwrite the table being read: {path}")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(path)
 
 
-#: Live tables are read recursively: ingest writes one ``batch_id=N`` folder
-#: per micro-batch (``batch_id`` is also stored in the files), and rewrites
-#: write flat files next to them.  Partition discovery is therefore off and
-#: ``batch_id`` is an ordinary column.
-LIVE_READ_OPTIONS = {"recursiveFileLookup": "true"}
-
-
-def free_location(spark: SparkSession, path: str) -> str:
+def free_location(spark: SparkSession, path: str, fmt: str = "parquet") -> str:
     """``path`` if nothing is there yet, else the first of ``path-2``,
     ``path-3``, ... that is free.  An attempt that failed part-way leaves its
-    folder alone; the retry publishes next to it."""
+    folder alone; the retry publishes next to it.  A connector's store refuses
+    a taken location itself."""
+    if fmt not in FILE_FORMATS:
+        return path
     candidate, n = path, 1
     while path_exists(spark, candidate):
         n += 1
@@ -58,18 +51,15 @@ def free_location(spark: SparkSession, path: str) -> str:
     return candidate
 
 
-def write_live_table(df: DataFrame, path: str, source_path: str | None = None) -> None:
-    """Write a whole live order table to a new location as flat files.
+def write_live_table(df: DataFrame, path: str, source_path: str | None = None,
+                     fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Write a whole live order table to a new location as flat files, or with
+    a connector's ``fmt`` and ``options`` to a new table of its store.
 
     ``batch_id`` is nearly unique per row in a long-running store, so it is
     kept as a column rather than a folder per value.
     """
-    write_new_table(df.select(*schemas.LIVE_ORDERS.fieldNames()), path, source_path)
-
-
-def read_live_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a live order table (ingest folders and rewritten files alike)."""
-    return read_table(spark, path, schemas.LIVE_ORDERS, options=LIVE_READ_OPTIONS)
+    write_new_table(df.select(*schemas.LIVE_ORDERS.fieldNames()), path, source_path, fmt, options)
 
 
 def new_archive_rows(selected: DataFrame, archive_path: str,
@@ -128,16 +118,17 @@ def summary_has_run(summary: DataFrame, run_id: str) -> bool:
     return not summary.filter(F.col("run_id") == F.lit(run_id)).isEmpty()
 
 
-def append_summary(spark: SparkSession, row: DataFrame, summary_path: str, run_id: str) -> bool:
+def append_summary(spark: SparkSession, row: DataFrame, summary_path: str | None, run_id: str,
+                   fmt: str = "parquet", options: dict[str, str] | None = None) -> bool:
     """Append one run's summary row unless ``run_id`` is already present.
 
     Returns True when the row was written.  The summary is small (one row per
     run), so the presence check is a cheap filtered read.
     """
-    if summary_has_run(read_table(spark, summary_path, schemas.ARCHIVE_SUMMARY), run_id):
+    if summary_has_run(read_table(spark, summary_path, schemas.ARCHIVE_SUMMARY, fmt, options), run_id):
         return False
     row.select(*schemas.ARCHIVE_SUMMARY.fieldNames()).coalesce(1) \
-        .write.mode("append").parquet(summary_path)
+        .write.mode("append").format(fmt).options(**(options or {})).save(summary_path)
     return True
 
 

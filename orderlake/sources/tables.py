@@ -29,13 +29,28 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType,
+#: Formats that are files: a path that does not exist is then an empty table.
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
+
+#: Live tables are read recursively: ingest writes one ``batch_id=N`` folder
+#: per micro-batch (``batch_id`` is also stored in the files), and rewrites
+#: write flat files next to them.  Partition discovery is therefore off and
+#: ``batch_id`` is an ordinary column.
+LIVE_READ_OPTIONS = {"recursiveFileLookup": "true"}
+
+
+def read_table(spark: SparkSession, path: str | None, schema: T.StructType,
                fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
-    """Read one table with its declared schema; a missing path is empty."""
-    if not path_exists(spark, path):
+    """Read one table with its declared schema; a missing path is empty.
+
+    For a connector, ``fmt`` and ``options`` name the store, and ``path`` may
+    be None.
+    """
+    if fmt in FILE_FORMATS and not path_exists(spark, path):
         return empty_table(spark, schema)
+    reader = spark.read.format(fmt).schema(schema).options(**(options or {}))
     try:
-        df = spark.read.format(fmt).schema(schema).options(**(options or {})).load(path)
+        df = reader.load(path) if path else reader.load()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
             return empty_table(spark, schema)
@@ -43,23 +58,24 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*schema.fieldNames())
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the session has
-    cores (a small file with a single row group) round-robin over all of
-    them, so heavy per-row work such as JSON parsing uses every core.
+def read_live_table(spark: SparkSession, path: str | None, fmt: str = "parquet",
+                    options: dict[str, str] | None = None) -> DataFrame:
+    """Read a live order table (ingest folders and rewritten files alike)."""
+    return read_table(spark, path, schemas.LIVE_ORDERS, fmt,
+                      {**(LIVE_READ_OPTIONS if fmt in FILE_FORMATS else {}), **(options or {})})
 
-    Large inputs arrive in many splits and pass through unchanged, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+
+def read_by_name(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Read a declared table from ``path``; every reader of the live table
+    sees both its ingest folders and its rewritten files."""
+    if name == "live_orders":
+        return read_live_table(spark, path)
+    return read_table(spark, path, schemas.TABLES[name])
 
 
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a table folder by its name, with its declared schema."""
-    return read_table(spark, table_path(data_dir, name), schemas.TABLES[name])
+    return read_by_name(spark, name, table_path(data_dir, name))
 
 
 def load_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
@@ -68,11 +84,12 @@ def load_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFra
     ``paths`` maps table names (keys of ``orderlake.schemas.TABLES``) to
     locations.  Names that are not given load as typed empty tables.
     """
-    return {name: (read_table(spark, paths[name], schema) if name in paths
+    return {name: (read_by_name(spark, name, paths[name]) if name in paths
                    else empty_table(spark, schema))
             for name, schema in schemas.TABLES.items()}
 
 
-def table_paths(data_dir: str) -> dict[str, str]:
-    """Locations of the report tables inside one table folder."""
-    return {name: table_path(data_dir, name) for name in schemas.TABLES}
+def table_paths(data_dir: str, **paths: str | None) -> dict[str, str]:
+    """Locations of the report tables inside one table folder; ``paths``
+    name those that lie elsewhere, such as a live table just published."""
+    return {name: paths.get(name) or table_path(data_dir, name) for name in schemas.TABLES}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.functions import columns as C
+from orderlake.sources.tables import read_table
 
 #: The topic order documents are published to and ingested from.
 TOPIC = "orders"
@@ -40,26 +41,28 @@ def publish_orders(docs: DataFrame, fmt: str = "parquet", path: str | None = Non
 
     With ``fmt="kafka"`` the records go to the broker named in ``options``.
     Otherwise they are written as record files under ``path``: the Spark
-    partition stands for the topic partition and a per-partition increasing
-    id for the offset, so no shuffle is needed.
+    partition stands for the topic partition and an increasing id for the
+    offset, so no shuffle is needed.  Offsets go on after those that ``path``
+    already holds, so every record has a position of its own.
     """
     messages = encode_orders(docs, topic)
     if fmt == "kafka":
         messages.write.format("kafka").options(**{"topic": topic, **(options or {})}).save()
         return
+    last = read_order_records(messages.sparkSession, path, fmt).agg(F.max("offset")).first()[0]
+    following = 0 if last is None else last + 1
     records = messages.select(
         "topic",
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.lit(following) + F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         "key", "value").select(*FILE_RECORD_COLUMNS)
     records.write.mode("append").format(fmt).options(**(options or {})).save(path)
 
 
 def read_order_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Batch read of record files, with the record schema."""
-    return (spark.read.format(fmt).schema(schemas.STREAM_RECORD)
-                 .option("recursiveFileLookup", "true").load(path))
+    """Batch read of record files, with the record schema; none if nothing was published."""
+    return read_table(spark, path, schemas.STREAM_RECORD, fmt, {"recursiveFileLookup": "true"})
 
 
 def kafka_options(parallelism: int, options: dict[str, str] | None = None) -> dict[str, str]:

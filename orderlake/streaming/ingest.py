@@ -23,20 +23,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
 from orderlake.operators.documents import decode_orders
-from orderlake.sources.tables import spread_if_narrow
 from orderlake.sources.topic import read_order_stream
 
 
+#: Time between two micro-batches: each writes at least one file, so short
+#: intervals leave many small ones.
+DEFAULT_INTERVAL = "30 seconds"
+
+
 def batch_writer(live_path: str):
     """A ``foreachBatch`` function that decodes one micro-batch of topic
     records and writes it as the live table's folder for that batch.
 
-    Decoding happens here rather than in the streaming plan so that a batch
-    arriving in fewer partitions than there are cores (one small file) can
-    be spread first; batches from many topic partitions pass unchanged.
+    Each task decodes and writes its part of the batch, without a shuffle.
     """
     def write(records: DataFrame, batch_id: int) -> None:
-        batch = decode_orders(spread_if_narrow(records))
+        batch = decode_orders(records)
         rows = batch.select(
             "_id", *schemas.DOCUMENT_COLUMNS,
             F.lit(None).cast("date").alias("order_date"),
@@ -55,15 +57,13 @@ def start_ingest(spark: SparkSession, live_path: str, checkpoint: str,
     """Start ingesting the order topic into the live table at ``live_path``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: a
-    micro-batch as soon as the previous one is done).
+    micro-batch every 30 seconds).
     """
     records = read_order_stream(spark, source, fmt, options, max_files_per_trigger)
     writer = (records.writeStream
               .foreachBatch(batch_writer(live_path))
               .option("checkpointLocation", checkpoint))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return writer.trigger(**(trigger or {"processingTime": DEFAULT_INTERVAL})).start()
 
 
 def drain_ingest(spark: SparkSession, live_path: str, checkpoint: str,

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.functions import columns as C
 
@@ -81,13 +82,29 @@ def test_unflagged_keeps_false_and_null(spark):
     assert df.filter(C.unflagged()).count() == 2
 
 
-def test_json_value_checks(spark):
-    texts = ['{"a": 1}', "[1]", "{'a': 1}", '{"a": 1', "null", "[]", '{"a": 1} x', ""]
-    df = spark.createDataFrame([(t,) for t in texts], "t string")
-    got = df.select(C.is_json_value("t", "{"), C.is_json_value("t", "[")).collect()
-    assert [tuple(r) for r in got] == [
-        (True, False), (False, True), (False, False), (False, False),
-        (False, False), (False, True), (False, False), (False, False)]
+def _read_json(spark, texts, dtype):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    parsed = df.select("i", "t", C.parse_json("t", dtype).alias("p"))
+    rows = parsed.select("i", C.json_value("p", "t", dtype).alias("v")).orderBy("i").collect()
+    return [row["v"] for row in rows]
+
+
+def test_only_one_whole_json_value_is_read(spark):
+    good = '{"a": 1}'
+    a = T.StructType([T.StructField("a", T.LongType())])
+    texts = [good, f" {good}\n", "{}", f"{good} junk", good + good, f"{good},{good}", good + "}", good + ', "y": {}',
+             good + '], "x": [1', good[:-1], "{'a': 1}", "null", "[]", "3", '"a"', "", None]
+    assert [v and v["a"] if v is None or v["a"] else "empty" for v in _read_json(spark, texts, a)] == [1, 1, "empty"] + [None] * 14
+    lists = ["[]", f"[{good}]", f"[{good}],[{good}]", f'[{good}],"x":1', f"[{good}]]", good, "[1", "null"]
+    assert [None if v is None else [x["a"] for x in v] for v in _read_json(spark, lists, T.ArrayType(a))] == [[], [1]] + [None] * 6
+
+
+def test_members_take_only_their_own_json_type(spark):
+    dtype = T.StructType([T.StructField("text", T.StringType()), T.StructField("money", T.DecimalType(18, 2)), T.StructField("n", T.LongType())])
+    texts = ['{"text": "5", "money": 12.5, "n": 1}', '{"text": 5, "money": "12.50", "n": "1"}', '{"text": {"a": 1}, "money": 7, "n": 2}',
+             '{"text": "", "money": 1e2, "n": 2.5}', '{"text": null, "money": true}']
+    assert [tuple(v) for v in _read_json(spark, texts, dtype)] == [
+        ("5", Decimal("12.50"), 1), (None, None, None), (None, Decimal("7.00"), 2), ("", Decimal("100.00"), None), (None, None, None)]
 
 
 class _Context:
