@@ -31,9 +31,9 @@ from orderlake.llm.words import ngram_starts, rolling_hashes, word_hashes
 WINDOW = 20
 #: Words in an anchor.
 ANCHOR = 5
-BATCH_TEXTS = 2000
+BATCH_TEXTS = 1000
 #: Bytes of text whose edges one shard takes.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: Stands for a null doc_id; such rows come after all others.
 NO_ID = (1 << 63) - 1
 
