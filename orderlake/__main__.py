@@ -6,7 +6,7 @@ Run with ``spark-submit`` (or ``python -m orderlake``)::
     python -m orderlake archive  --live LIVE --archive ARCHIVE --summary SUMMARY \\
                                  --new-live NEW --as-of 2026-06-28 --run-id RUN
     python -m orderlake purge    --live LIVE --new-live NEW
-    python -m orderlake report   --tables DIR --out OUT
+    python -m orderlake report   --tables DIR [--live LIVE] [--summary SUMMARY] --out OUT
     python -m orderlake dashboard --source LANDING --tables DIR --out OUT --checkpoint CK
 
 ``--format kafka`` with ``--option key=value`` pairs reads the topic from
@@ -63,11 +63,14 @@ def _parser() -> argparse.ArgumentParser:
 
     p = sub.add_parser("report", help="write the dashboard report from one snapshot")
     p.add_argument("--tables", required=True, help="folder of <table>.parquet")
+    p.add_argument("--live", help="live table, if it lies elsewhere")
+    p.add_argument("--summary", help="archive summary, if it lies elsewhere")
     p.add_argument("--out", required=True)
 
     p = sub.add_parser("dashboard", help="keep the whole dashboard current on the topic")
     topic_args(p)
     p.add_argument("--tables", required=True, help="folder holding the dimensions and summary")
+    p.add_argument("--summary", help="archive summary, if it lies elsewhere")
     p.add_argument("--out", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--every", default="5 seconds")
@@ -102,18 +105,20 @@ def main(argv: list[str] | None = None) -> int:
         result = {"removed": removed, "live_path": args.new_live}
     elif args.command == "report":
         from orderlake.plans.dashboard import order_dashboard_report
-        order_dashboard_report(spark, args.tables).write.mode("errorifexists").parquet(args.out)
+        order_dashboard_report(spark, args.tables, args.live, args.summary).write.mode("errorifexists").parquet(args.out)
         result = {"report": args.out}
     else:
-        from orderlake.sources.tables import read_named
+        from orderlake.sources.tables import load_tables, table_paths
         from orderlake.streaming import live
-        dims = {name: read_named(spark, args.tables, name)
-                for name in ("products", "warehouses", "couriers", "archive_summary")}
-        queries = live.start_live_dashboard(spark, args.out, args.checkpoint, dims,
+        paths = table_paths(args.tables, archive_summary=args.summary)
+        queries = live.start_live_dashboard(spark, args.out, args.checkpoint, lambda: load_tables(spark, paths),
                                             source=args.source, fmt=args.format,
                                             options=_options(args.option), every=args.every)
-        for query in queries:
-            query.awaitTermination()
+        try:
+            spark.streams.awaitAnyTermination()  # a failed stream raises here, whichever it is
+        finally:
+            for query in queries:
+                query.stop()
         result = {"stopped": True}
     print(json.dumps(result))
     return 0

@@ -94,10 +94,15 @@ def stack_report(report: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def order_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures and five breakdowns from one snapshot, stacked."""
+def order_dashboard_report(spark: SparkSession, data_dir: str, live_path: str | None = None,
+                           summary_path: str | None = None) -> DataFrame:
+    """Headline figures and five breakdowns from one snapshot, stacked.
+
+    The live table and the archive summary may lie outside the folder, as
+    after an archive run.
+    """
     pin_utc(spark)
-    tables = load_tables(spark, table_paths(data_dir))
+    tables = load_tables(spark, table_paths(data_dir, live_orders=live_path, archive_summary=summary_path))
     return stack_report(order_report(tables))
 
 

@@ -50,7 +50,7 @@ def run_metric(spark: SparkSession, data_dir: str, metric: str | live.LiveMetric
         query.processAllAvailable()
     finally:
         query.stop()
-    return spark.read.parquet(f"{folder}/result")
+    return live.read_latest(spark, f"{folder}/result")
 
 
 def live_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         orders_q.stop()
         lines_q.stop()
-    figures = {name: spark.read.parquet(f"{folder}/figures/{name}") for name in live.DASHBOARD_FIGURES}
+    figures = {name: live.read_latest(spark, f"{folder}/figures/{name}") for name in live.DASHBOARD_FIGURES}
     figures["timeline"] = figures["timeline"].orderBy("hour", "status")
     return stack_report(figures)
 

@@ -14,13 +14,21 @@ record is dropped as late, so the hourly timeline's state grows by one row
 per hour and status.  With a lateness bound the timeline is windowed by
 event time with a watermark and emits only closed hours (append mode).
 
-Results are written to a sink folder on each refresh (the whole table,
-replaced); the checkpoint holds offsets and state, so a restart on the same
-checkpoint continues the running totals.
+Each refresh writes the whole result to a new folder under the sink, and
+:func:`read_latest` reads the newest complete one, so a reader never meets a
+half-written table.  The checkpoint holds offsets and state, so a restart on
+the same checkpoint continues the running totals.
+
+The stream counts every order of the topic from its first record on.  Only
+orders archived before it first started are missing from it.  The summary of
+that time is therefore kept beside the checkpoint and added to the figures;
+later archive runs move orders that the stream has counted, and add nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,13 +36,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake import schemas
 from orderlake.functions import columns as C
 from orderlake.operators import metrics as M
 from orderlake.operators.documents import decode_orders, order_lines
+from orderlake.sources.tables import path_exists, read_table
 from orderlake.sources.topic import read_order_stream
 
 DEFAULT_REFRESH = "5 seconds"
 
+#: Refreshes of one run that stay on disk, for readers that have just opened one.
+KEPT_REFRESHES = 5
+
+#: The dimension tables, or a function that reads them afresh for each refresh.
+Dimensions = dict[str, DataFrame] | Callable[[], dict[str, DataFrame]]
+
 
 @dataclass(frozen=True)
 class LiveMetric:
@@ -97,34 +113,84 @@ METRICS: dict[str, LiveMetric] = {
 }
 
 
-def refresh_writer(metric: LiveMetric, dims: dict[str, DataFrame], sink: str):
-    """A ``foreachBatch`` function that finishes the full state and replaces
-    the sink table with it."""
-    def write(state: DataFrame, _batch_id: int) -> None:
-        metric.finish(state, dims).write.mode("overwrite").parquet(sink)
+def _tables(dims: Dimensions, earlier: DataFrame | None = None) -> dict[str, DataFrame]:
+    tables = dict(dims() if callable(dims) else dims)
+    return tables if earlier is None else {**tables, "archive_summary": earlier}
+
+
+def archived_before(spark: SparkSession, dims: Dimensions, checkpoint: str) -> DataFrame | None:
+    """The archive summary as it was when the stream of this checkpoint first
+    started (None if no summary is given)."""
+    path = f"{checkpoint.rstrip('/')}-archived-before"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        summary = _tables(dims).get("archive_summary")
+        if summary is None:
+            return None
+        summary.coalesce(1).write.mode("overwrite").parquet(path)
+    return read_table(spark, path, schemas.ARCHIVE_SUMMARY)
+
+
+def _file_system(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+class RefreshedTable:
+    """A table that each refresh publishes whole, in a folder of its own."""
+
+    def __init__(self, sink: str):
+        self.sink = sink.rstrip("/")
+        self.published: deque[str] = deque()
+
+    def publish(self, frame: DataFrame, batch_id: int) -> None:
+        path = f"{self.sink}/refresh-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        frame.write.parquet(path)
+        self.published.append(path)
+        while len(self.published) > KEPT_REFRESHES:  # only folders that this run made
+            files, folder = _file_system(frame.sparkSession, self.published.popleft())
+            files.delete(folder, True)
+
+
+def read_latest(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest complete refresh of a live table."""
+    files, folder = _file_system(spark, sink)
+    complete = [str(status.getPath()) for status in files.listStatus(folder)
+                if path_exists(spark, f"{status.getPath()}/_SUCCESS")]
+    return spark.read.parquet(max(complete))
+
+
+def refresh_writer(metric: LiveMetric, dims: Dimensions, sink: str, earlier: DataFrame | None = None):
+    """A ``foreachBatch`` function that finishes the full state and publishes
+    the result."""
+    table = RefreshedTable(sink)
+
+    def write(state: DataFrame, batch_id: int) -> None:
+        table.publish(metric.finish(state, _tables(dims, earlier)), batch_id)
     return write
 
 
 def start_live_metric(spark: SparkSession, metric: str | LiveMetric, sink: str,
-                      checkpoint: str, dims: dict[str, DataFrame] | None = None,
+                      checkpoint: str, dims: Dimensions | None = None,
                       source: str | None = None, fmt: str = "parquet",
                       options: dict[str, str] | None = None,
                       every: str | None = DEFAULT_REFRESH,
                       trigger: dict | None = None) -> StreamingQuery:
     """Start keeping one metric current; refreshed every ``every``.
 
-    ``dims`` holds the static tables the metric joins (``products``,
-    ``couriers``, ``warehouses``, ``archive_summary``).
+    ``dims`` holds the tables the metric joins (``products``, ``couriers``,
+    ``warehouses``, ``archive_summary``), or is a function that reads them;
+    it is then called at each refresh, so changed dimensions take effect.
     """
     spec = METRICS[metric] if isinstance(metric, str) else metric
     dims = dims or {}
-    missing = [name for name in spec.needs if name not in dims]
+    missing = [name for name in spec.needs if name not in _tables(dims)]
     if missing:
         raise ValueError(f"metric needs tables: {', '.join(missing)}")
+    earlier = archived_before(spark, dims, checkpoint) if "archive_summary" in spec.needs else None
     docs = decode_orders(read_order_stream(spark, source, fmt, options))
     writer = (spec.state(docs).writeStream
               .outputMode("complete")
-              .foreachBatch(refresh_writer(spec, dims, sink))
+              .foreachBatch(refresh_writer(spec, dims, sink, earlier))
               .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
@@ -139,40 +205,37 @@ def start_live_metric(spark: SparkSession, metric: str | LiveMetric, sink: str,
 DASHBOARD_FIGURES = ("kpis", "payment", "timeline", "couriers", "top_products", "warehouse_lines")
 
 
-def _write_figures(figures: dict[str, DataFrame], sink_root: str) -> None:
-    for name, figure in figures.items():
-        figure.write.mode("overwrite").parquet(f"{sink_root}/{name}")
-
-
-def dashboard_writers(dims: dict[str, DataFrame], sink_root: str, k: int = 10):
+def dashboard_writers(dims: Dimensions, sink_root: str, k: int = 10, earlier: DataFrame | None = None):
     """``foreachBatch`` functions for the order-grain and line-grain streams.
 
-    Each refresh caches its state snapshot (one row per id), writes every
+    Each refresh caches its state snapshot (one row per id), publishes every
     figure derived from it, then releases it, so the micro-batch is not
     recomputed per figure.
     """
-    def orders_refresh(rollup: DataFrame, _batch_id: int) -> None:
-        rollup.persist()
-        try:
-            figures = M.order_figures(rollup, dims["archive_summary"])
-            figures["couriers"] = M.name_couriers(figures.pop("courier_counts"), dims["couriers"])
-            _write_figures(figures, sink_root)
-        finally:
-            rollup.unpersist()
+    tables = {name: RefreshedTable(f"{sink_root}/{name}") for name in DASHBOARD_FIGURES}
 
-    def lines_refresh(per_product: DataFrame, _batch_id: int) -> None:
-        per_product.persist()
+    def refresh(state: DataFrame, batch_id: int, figures_of: Callable) -> None:
+        state.persist()
         try:
-            _write_figures(M.line_figures(per_product, dims["products"], dims["warehouses"], k),
-                           sink_root)
+            for name, figure in figures_of(state, _tables(dims, earlier)).items():
+                tables[name].publish(figure, batch_id)
         finally:
-            per_product.unpersist()
+            state.unpersist()
+
+    def order_figures(rollup: DataFrame, now: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        figures = M.order_figures(rollup, now["archive_summary"])
+        figures["couriers"] = M.name_couriers(figures.pop("courier_counts"), now["couriers"])
+        return figures
+
+    def line_figures(per_product: DataFrame, now: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return M.line_figures(per_product, now["products"], now["warehouses"], k)
 
-    return orders_refresh, lines_refresh
+    return (lambda state, batch_id: refresh(state, batch_id, order_figures),
+            lambda state, batch_id: refresh(state, batch_id, line_figures))
 
 
 def start_live_dashboard(spark: SparkSession, sink_root: str, checkpoint_root: str,
-                         dims: dict[str, DataFrame], source: str | None = None,
+                         dims: Dimensions, source: str | None = None,
                          fmt: str = "parquet", options: dict[str, str] | None = None,
                          every: str = DEFAULT_REFRESH, k: int = 10) -> tuple[StreamingQuery, StreamingQuery]:
     """Keep every dashboard figure current with two streams instead of one
@@ -181,12 +244,13 @@ def start_live_dashboard(spark: SparkSession, sink_root: str, checkpoint_root: s
     products, lines per warehouse).  Each decodes the topic once.
 
     ``dims`` holds ``products``, ``warehouses``, ``couriers`` and
-    ``archive_summary``.  Returns the two running queries.
+    ``archive_summary``, or reads them afresh for each refresh.  Returns the two running queries.
     """
-    missing = [n for n in ("products", "warehouses", "couriers", "archive_summary") if n not in dims]
+    missing = [n for n in ("products", "warehouses", "couriers", "archive_summary") if n not in _tables(dims)]
     if missing:
         raise ValueError(f"the dashboard needs tables: {', '.join(missing)}")
-    orders_refresh, lines_refresh = dashboard_writers(dims, sink_root, k)
+    earlier = archived_before(spark, dims, f"{checkpoint_root}/orders")
+    orders_refresh, lines_refresh = dashboard_writers(dims, sink_root, k, earlier)
     queries = []
     for name, state, refresh in (("orders", M.order_rollup, orders_refresh),
                                  ("lines", M.line_rollup, lines_refresh)):

@@ -72,7 +72,7 @@ def test_metric_state_survives_restart(spark, folder, scratch, metric):
     expected = {"units": M.units_by_product(docs, dims["products"]),
                 "couriers": M.orders_by_courier(docs, dims["couriers"]),
                 "totals": M.live_totals(docs)}[metric]
-    got = spark.read.parquet(sink)
+    got = live.read_latest(spark, sink)
     assert same_rows(got.select(*expected.columns), expected)
 
 
@@ -115,7 +115,7 @@ def test_metric_over_many_micro_batches_equals_batch(spark, folder, scratch):
     query.stop()
     assert batches >= 6
     expected = M.top_products(decode_orders(records), products)
-    assert spark.read.parquet(sink).orderBy("rank").collect() == expected.collect()
+    assert live.read_latest(spark, sink).orderBy("rank").collect() == expected.collect()
 
 
 def test_live_dashboard_equals_batch_report(spark, folder, scratch):
@@ -134,3 +134,46 @@ def test_stream_jobs_leave_the_session_settings_alone(spark, folder):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     live_totals_stream(spark, folder).collect()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def _totals(spark, sink):
+    row = live.read_latest(spark, sink).first()
+    return row["total_orders"]
+
+
+def test_kpis_count_archived_orders_once_across_restarts(spark, records, scratch):
+    landing, sink, checkpoint, summary = (f"{scratch}/{name}" for name in ("landing", "out", "ck", "summary"))
+
+    def archive(run_id, orders):  # made-up archive runs
+        spark.createDataFrame([(run_id, orders, None, None, None, None, None)], schemas.ARCHIVE_SUMMARY) \
+            .write.mode("append").parquet(summary)
+
+    def dims():
+        return {"archive_summary": read_table(spark, summary, schemas.ARCHIVE_SUMMARY)}
+
+    def refresh(part):
+        records.withColumn("offset", F.col("offset") + 100 * part).write.parquet(f"{landing}/part-{part}")
+        query = live.start_live_metric(spark, "kpis", sink, checkpoint, dims=dims, source=landing, every="1 second")
+        query.processAllAvailable()
+        query.stop()
+        return _totals(spark, sink)
+    archive("before the stream", 1000)
+    first = refresh(1)
+    assert first == 1000 + records.count()
+    archive("of orders that the stream has counted", 4)
+    assert refresh(2) == first + records.count()
+
+
+def test_refresh_reads_dimensions_anew_and_keeps_few_folders(spark, records, scratch):
+    import os
+    names = {"now": "Ann"}
+
+    def dims():
+        return {"couriers": spark.createDataFrame([(1, names["now"], None, None)], schemas.COURIERS)}
+    write = live.refresh_writer(live.METRICS["couriers"], dims, f"{scratch}/out")
+    state = M.courier_counts(decode_orders(records))
+    for batch in range(live.KEPT_REFRESHES + 2):
+        names["now"] = f"Ann {batch}"
+        write(state, batch)
+    assert live.read_latest(spark, f"{scratch}/out").first()["name"] == names["now"]
+    assert len(os.listdir(f"{scratch}/out")) == live.KEPT_REFRESHES
