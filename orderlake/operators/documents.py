@@ -120,10 +120,15 @@ def order_lines(orders: DataFrame, keep: tuple[str, ...] = ("_id",),
 
 
 def normalize_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Cast dimension keys to 64-bit integers; a value that is not one
-    raises (ANSI casts), since a dimension with a broken key is unusable."""
-    return df.select(*[F.col(c).cast("long").alias(c) if c in keys else F.col(c)
-                       for c in df.columns])
+    """Turn dimension keys into 64-bit integers, also from text with white
+    space around it.  A key that is null, empty or not a whole number stops the
+    job: a dimension with a broken key would silently lose its rows in joins."""
+    def integer(name: str) -> Column:
+        text = C.strip_space(F.col(name).cast("string"))
+        bad = F.raise_error(F.concat(F.lit(f"{name} is not an integer: "), F.coalesce(text, F.lit("null"))))
+        number = F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("long"))
+        return F.coalesce(number, bad.cast("long"))
+    return df.select(*[integer(c).alias(c) if c in keys else F.col(c) for c in df.columns])
 
 
 def filter_status(orders: DataFrame, status: str) -> DataFrame:

@@ -18,6 +18,7 @@ from orderlake.plans.archive import ArchiveLayout, archive_orders, purge_orders
 from orderlake.plans.reports import iso_ts_sql
 from orderlake.session import pin_utc, table_path, work_dir
 from orderlake.sources import sinks
+from orderlake.sources.sinks import report_removed
 from orderlake.sources.tables import read_named, read_table
 
 DEFAULT_AS_OF = "2026-06-28"
@@ -165,9 +166,11 @@ FROM live_orders
 
 
 def purge_archived_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table without flagged rows, written to a new location."""
-    target = f"{work_dir(spark, 'purge')}/live_orders"
-    table, _removed = purge_orders(spark, table_path(data_dir, "live_orders"), target)
+    """The live table without flagged rows, written to a new location with the
+    number of removed rows beside it."""
+    folder = work_dir(spark, "purge")
+    table, removed = purge_orders(spark, table_path(data_dir, "live_orders"), f"{folder}/live_orders")
+    report_removed(spark, folder, removed)
     return table
 
 

@@ -10,12 +10,16 @@ already present.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.sources.tables import FILE_FORMATS, path_exists, read_live_table, read_table
 
+log = logging.getLogger(__name__)
+
 #: Files per archive partition are capped by rows so a hot date is split
 #: into several files rather than one huge one.
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -62,6 +66,13 @@ def write_live_table(df: DataFrame, path: str, source_path: str | None = None,
     write_new_table(df.select(*schemas.LIVE_ORDERS.fieldNames()), path, source_path, fmt, options)
 
 
+def report_removed(spark: SparkSession, folder: str, removed: int) -> None:
+    """Log how many rows a rewrite removed, and leave the number in
+    ``folder/removed_rows``."""
+    log.info("removed %d rows; the new table is in %s", removed, folder)
+    spark.createDataFrame([(removed,)], "removed_rows bigint").write.json(f"{folder}/removed_rows")
+
+
 def new_archive_rows(selected: DataFrame, archive_path: str,
                      partitions: tuple | None = None) -> DataFrame:
     """The selected rows the archive does not hold yet.
