@@ -90,8 +90,9 @@ def split_groups(run: RunTables, sets: DataFrame) -> tuple[DataFrame, DataFrame]
     for split in range(1, SPLITS + 1):
         rows = run.keep(rows, f"groups-{split}")
         sizes = run.keep(rows.groupBy("group").count().where("count > 1"), f"sizes-{split}")
-        small.append(rows.join(sizes.where(F.col("count") <= SMALL_GROUP), "group").select("set_id", "group"))
-        large = run.keep(rows.join(sizes.where(F.col("count") > SMALL_GROUP), "group").select("set_id", "run", "group", "path"), f"large-{split}")
+        shared = run.keep(rows.join(sizes, "group"), f"shared-{split}")
+        small.append(shared.where(F.col("count") <= SMALL_GROUP).select("set_id", "group"))
+        large = shared.where(F.col("count") > SMALL_GROUP).drop("count")
         if split == SPLITS or large.isEmpty():
             break
         if split == 1:  # sets in large groups take the rest of their path along
