@@ -164,7 +164,7 @@ def shared_tokens(tokens: np.ndarray, owner: np.ndarray, count: int) -> np.ndarr
 
 def compare_cell(cell: pa.Table) -> pa.Table:
     """Compare the pairs of one cell exactly: the number of each set's links, and pairs that connect its classes."""
-    set_id, copies, block = (cell[name].to_numpy() for name in ("set_id", "copies", "block"))
+    set_id, copies, block, inner = (cell[name].to_numpy() for name in ("set_id", "copies", "block", "inner"))
     tokens, bounds = tokens_of(cell["text"].combine_chunks())
     owner = np.repeat(np.arange(len(set_id)), np.diff(bounds))
     order = np.lexsort((tokens, owner))
@@ -175,7 +175,7 @@ def compare_cell(cell: pa.Table) -> pa.Table:
     common = shared_tokens(tokens, owner, len(set_id))
     similar = common / np.maximum(size[:, None] + size - common, 1).astype(np.float64) >= SIMILARITY
     np.fill_diagonal(similar, False)
-    if block.min() != block.max():  # pairs within a block are compared in that block's own cell
+    if not inner[0]:  # pairs within a block are compared in that block's own cell
         similar &= block[:, None] != block
     links = similar @ copies
     linked = np.flatnonzero(links)
@@ -209,7 +209,8 @@ def exact_links(run: RunTables, docs: DataFrame, sets: DataFrame, groups: DataFr
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     concerned = rows_with(docs, members.select("doc_id"), "doc_id")
     cells = concerned.join(members, "doc_id").select("component", "set_id", "copies", "text", "block", partner.alias("partner")).select(
-        F.xxhash64("component", F.least("block", "partner"), F.greatest("block", "partner")).alias("cell"), "set_id", "copies", "text", "block")
+        F.xxhash64("component", F.least("block", "partner"), F.greatest("block", "partner")).alias("cell"),
+        "set_id", "copies", "text", "block", (F.col("block") == F.col("partner")).alias("inner"))
     return cells.groupBy("cell").applyInArrow(compare_cell, "set_id bigint, links bigint, other bigint")
 
 

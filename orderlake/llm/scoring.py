@@ -136,7 +136,7 @@ def count_common_pairs(docs: DataFrame, vocabulary: Broadcast) -> np.ndarray:
 def log_scores(pair_count: np.ndarray, first: np.ndarray, second: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     """Log score of each pair, given how often the corpus has it."""
     seen = pair_count >= LEAST_COUNT
-    return np.log(np.where(seen, pair_count / vocabulary.counts[first], BACKOFF * vocabulary.counts[second] / vocabulary.total))
+    return np.log(np.where(seen, pair_count / np.maximum(vocabulary.counts[first], 1), BACKOFF * vocabulary.counts[second] / vocabulary.total))
 
 
 def pack_pairs(batch: pa.RecordBatch, vocabulary: Vocabulary, common_counts: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -163,7 +163,7 @@ def pack_pairs(batch: pa.RecordBatch, vocabulary: Vocabulary, common_counts: np.
     packed = np.ascontiguousarray(pair.view("u1").reshape(-1, 8)[:, :PAIR_BYTES])
     used, begin = np.unique(shard[head], return_index=True)
     rows = [(number, doc_id[document[head[i:j]]].tobytes(), np.diff(ends[i:j + 1]).astype("<u4").tobytes(), packed[ends[i]:ends[j]].tobytes(), b"", b"")
-            for number, i, j in zip(used.tolist(), begin.tolist(), [*begin[1:].tolist(), len(head)], strict=True)]
+            for number, i, j in zip(used.tolist(), begin.tolist(), [*begin.tolist(), len(head)][1:], strict=True)]
     rows.append((int(doc_id[0] % shards), doc_id.tobytes(), b"", b"", score.tobytes(), count.tobytes()))
     kinds = [pa.int32(), *[pa.binary()] * 5]
     return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)],

@@ -110,7 +110,7 @@ def pack_paths(batch: pa.RecordBatch, shards: int) -> pa.RecordBatch:
 
     used, begin = np.unique(shard, return_index=True)
     rows = []
-    for number, i, j in zip(used.tolist(), begin.tolist(), [*begin[1:].tolist(), len(head)], strict=True):
+    for number, i, j in zip(used.tolist(), begin.tolist(), [*begin.tolist(), len(head)][1:], strict=True):
         paths = head[i:j]
         rows.append((number, doc[paths].tobytes(), text_key[paths].astype("<u4").tobytes(), start[paths].astype("<i4").tobytes(),
                      length[i:j].astype("<i4").tobytes(), anchor[paths].astype("<u4").tobytes(),
