@@ -9,6 +9,10 @@ the count table, which is joined to the pairs it was counted from; the sums of
 each document are then added up.  A pair of two very common words would gather
 in one partition.  Such pairs are counted first and scored where documents are
 read: there are few very common words, so the table of their pairs is bounded.
+
+Tasks hold the counts of the commonest words, up to a fixed number of words.
+The corpus has more words the larger it is.  Pairs with any of the others are
+joined to the counts of pairs and words, so every score rests on exact counts.
 """
 
 from __future__ import annotations
@@ -24,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import RunTables, documents_of, shuffle_partitions, text_or_empty
-from orderlake.llm.words import mix, word_hashes
+from orderlake.llm.words import WordHashes, documents_at, mix, word_hashes
 
-#: Bits of a word's number, which bound the vocabulary that each task holds.
+#: Bits of a word's number, which bound the list of words that each task holds.
 WORD_BITS = 21
 #: Words whose pairs with each other are counted where documents are read.  Any
 #: other pair is less than one in so many of the corpus.
@@ -42,10 +46,11 @@ PAIR_BYTES = 6
 SHARDS = "shard int, doc_id binary, length binary, pair binary, score binary, words binary"
 SUMS = "part int, doc_id binary, score binary, words binary"
 SCORES = "doc_id bigint, n_words bigint, log_score double"
+RARE_PAIRS = "doc_id bigint, first bigint, second bigint, first_n bigint, second_n bigint"
 
 
 class Vocabulary(NamedTuple):
-    """The corpus's words by number.  Number 0 stands for every word that is not listed.
+    """The corpus's commonest words by number.  Number 0 stands for every word that is not listed.
 
     ``hashes`` are sorted, and word i + 1 has hash i.  ``common`` numbers the
     commonest words from 1; it is 0 for the others.
@@ -78,39 +83,31 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def build_vocabulary(run: RunTables, docs: DataFrame, word_bits: int = WORD_BITS) -> Vocabulary:
-    """List the words that occur at least twice: a word found once is in no pair that is seen twice.
-
-    If they are too many for a task to hold, the least count is raised until they fit.
-    """
-    counted = run.keep(count_words(docs), "words")
+def list_words(counted: DataFrame, word_bits: int = WORD_BITS) -> Vocabulary:
+    """List the words that occur at least twice, or as many of the commonest as a task can hold."""
     frequencies = np.array([tuple(row) for row in counted.groupBy("n").count().collect()], np.int64).reshape(-1, 2)
     frequencies = frequencies[np.argsort(-frequencies[:, 0])]
-    fits = (np.cumsum(frequencies[:, 1]) < 1 << word_bits) & (frequencies[:, 0] >= LEAST_COUNT)
-    least = int(frequencies[fits, 0].min()) if fits.any() else LEAST_COUNT
-    listed = counted.where(F.col("n") >= least).toArrow()
+    fits = frequencies[(np.cumsum(frequencies[:, 1]) < 1 << word_bits) & (frequencies[:, 0] >= LEAST_COUNT), 0]
+    listed = counted.where(F.col("n") >= int(fits.min())).toArrow() if len(fits) else counted.limit(0).toArrow()
     hashes, counts = listed["word"].to_numpy().view(np.uint64), listed["n"].to_numpy()
     order = np.argsort(hashes)
     hashes, counts = hashes[order], counts[order]
-    total, others = int(frequencies.prod(axis=1).sum()), int(frequencies[~fits, 1].sum())
     common = np.zeros(len(counts) + 1, np.int64)
     top = np.lexsort((hashes, -counts))[:COMMON_WORDS]
     common[top + 1] = np.arange(1, len(top) + 1)
-    # A word that is not listed has the mean count of all such words.
-    return Vocabulary(hashes, np.concatenate([[(total - counts.sum()) / max(others, 1)], counts]), common, total)
+    return Vocabulary(hashes, np.concatenate([[0], counts]), common, int(frequencies.prod(axis=1).sum()))
 
 
-def word_pairs(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of each word: its number, that of the word before it, and its document; -1 stands before a document's first word.
+def word_pairs(words: WordHashes, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each word: the number of the word before it, its own, and its document; -1 stands before a document's first word.
 
     Also the number of words of each document.
     """
-    words = word_hashes(texts)
     count = np.diff(words.bounds)
     second = vocabulary.encode(words.hashes)
     first = np.concatenate([[-1], second[:-1]])[:len(second)]
     first[words.bounds[:-1][count > 0]] = -1
-    return first, second, np.repeat(np.arange(len(texts)), count), count
+    return first, second, documents_at(words.bounds), count
 
 
 def common_pairs(first: np.ndarray, second: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +121,7 @@ def count_common_pairs(docs: DataFrame, vocabulary: Broadcast) -> np.ndarray:
     """How often the corpus has each pair of common words, by cell."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            first, second, _, _ = word_pairs(batch["text"], vocabulary.value)
+            first, second, _, _ = word_pairs(word_hashes(batch["text"]), vocabulary.value)
             cells, n = np.unique(common_pairs(first, second, vocabulary.value)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], names=["cell", "n"])
     counted = docs.select("text").mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
@@ -140,19 +137,20 @@ def log_scores(pair_count: np.ndarray, first: np.ndarray, second: np.ndarray, vo
 
 
 def pack_pairs(batch: pa.RecordBatch, vocabulary: Vocabulary, common_counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """The batch's pairs for each shard, and what its documents score without them."""
-    first, second, document, count = word_pairs(batch["text"], vocabulary)
+    """The batch's pairs of listed words for each shard, and what its documents score for common pairs and first words."""
+    first, second, document, count = word_pairs(word_hashes(batch["text"]), vocabulary)
     doc_id = batch["doc_id"].to_numpy()
     opening = first < 0
     known = np.zeros(len(first), np.int64)
     both, cells = common_pairs(first, second, vocabulary)
     known[both] = common_counts[cells]
-    here = both | (first <= 0) | (second == 0)  # a pair with a word that is not listed is not seen twice
+    here = both | (opening & (second > 0))
     own = log_scores(known[here], np.maximum(first[here], 0), second[here], vocabulary)
     own[opening[here]] -= np.log(BACKOFF)  # a document's first word scores its share of all words
     score = np.bincount(document[here], own, len(batch))
 
-    pair, document = (first[~here] << WORD_BITS | second[~here]).astype("<u8"), document[~here]
+    sent = (first > 0) & (second > 0) & ~both
+    pair, document = (first[sent] << WORD_BITS | second[sent]).astype("<u8"), document[sent]
     shard = ((pair * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shards)
     order = np.argsort(shard.astype(np.uint16) if shards < 1 << 16 else shard, kind="stable")
     pair, document, shard = pair[order], document[order], shard[order]
@@ -207,6 +205,42 @@ def add_sums(part: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc_id, "n_words": words, "log_score": score})
 
 
+def rare_pairs(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
+    """The pairs with a word that is not listed, as word hashes, and the counts of their listed words.
+
+    A document's first word has no word before it: ``first`` is null.
+    """
+    words = word_hashes(batch["text"])
+    first, second, document, _ = word_pairs(words, vocabulary)
+    at = np.flatnonzero((first == 0) | (second == 0))
+    first, second, own = first[at], second[at], words.hashes.view(np.int64)
+    return pa.RecordBatch.from_arrays(
+        [batch["doc_id"].take(pa.array(document[at])), pa.array(own[at - 1], mask=first < 0), pa.array(own[at]),
+         pa.array(vocabulary.counts[np.maximum(first, 0)], mask=first <= 0), pa.array(vocabulary.counts[second], mask=second == 0)],
+        names=["doc_id", "first", "second", "first_n", "second_n"])
+
+
+def score_rare_pairs(run: RunTables, docs: DataFrame, counted: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """(doc_id, rare_score): what each document scores for its pairs with a word that is not listed.
+
+    Each such pair is no more frequent than its rare word, so no key of these joins is hot.
+    """
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            yield rare_pairs(batch, vocabulary.value)
+    pairs = run.keep(docs.mapInArrow(find, RARE_PAIRS), "rare-pairs")
+    seen = pairs.where("first IS NOT NULL").groupBy("first", "second").agg(F.count(F.lit(1)).alias("pair_n")).where(F.col("pair_n") >= LEAST_COUNT)
+    # A seen pair is divided by its first word's count; any other score needs the second word's.
+    known = F.col("pair_n").isNotNull()
+    asked = run.keep(pairs.join(seen, ["first", "second"], "left").select(
+        "doc_id", "pair_n", F.col("first").isNull().alias("opening"), F.when(known, F.col("first")).otherwise(F.col("second")).alias("word"),
+        F.when(known, F.col("first_n")).otherwise(F.col("second_n")).alias("n")), "rare-pair-counts")
+    answered = asked.where("n IS NOT NULL").unionByName(asked.where("n IS NULL").drop("n").join(counted, "word"))
+    share = F.col("n") / F.lit(vocabulary.value.total)
+    score = F.log(F.when(known, F.col("pair_n") / F.col("n")).when(F.col("opening"), share).otherwise(BACKOFF * share))
+    return answered.groupBy("doc_id").agg(F.sum(score).alias("rare_score"))
+
+
 def score_documents(frame: DataFrame, doc_id: str = "doc_id", text: str = "text", word_bits: int = WORD_BITS) -> DataFrame:
     """One row per doc_id: doc_id, n_words, log_score (summed) and mean_log_score.
 
@@ -219,7 +253,9 @@ def score_documents(frame: DataFrame, doc_id: str = "doc_id", text: str = "text"
     docs = frame.select(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(none)).alias("doc_id"), text_or_empty(text).alias("text"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = max(shuffle_partitions(spark), math.ceil(size / SHARD_BYTES))
-    vocabulary = spark.sparkContext.broadcast(build_vocabulary(run, docs, word_bits))
+    counted = run.keep(count_words(docs), "words")
+    # At most 2 ** word_bits words.
+    vocabulary = spark.sparkContext.broadcast(list_words(counted, word_bits))
     common_counts = spark.sparkContext.broadcast(count_common_pairs(docs, vocabulary))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,9 +265,10 @@ def score_documents(frame: DataFrame, doc_id: str = "doc_id", text: str = "text"
     def score(shard: pa.Table) -> pa.Table:
         return score_shard(shard, vocabulary.value, shards)
     sums = docs.mapInArrow(pack, SHARDS).groupBy("shard").applyInArrow(score, SUMS)
-    return sums.groupBy("part").applyInArrow(add_sums, SCORES).select(
-        F.nullif("doc_id", F.lit(none)).alias("doc_id"), "n_words", "log_score",
-        F.try_divide("log_score", "n_words").alias("mean_log_score"))
+    scores = sums.groupBy("part").applyInArrow(add_sums, SCORES).join(score_rare_pairs(run, docs, counted, vocabulary), "doc_id", "left")
+    log_score = F.col("log_score") + F.coalesce("rare_score", F.lit(0.0))
+    return scores.select(F.nullif("doc_id", F.lit(none)).alias("doc_id"), "n_words", log_score.alias("log_score"),
+                         F.try_divide(log_score, "n_words").alias("mean_log_score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

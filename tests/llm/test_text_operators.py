@@ -193,10 +193,12 @@ def test_packing_takes_the_tightest_open_sequence():
 
 # -- models ---------------------------------------------------------------------------------
 
-def test_scores_match_direct_counts(table, odd_texts, monkeypatch):
+@pytest.mark.parametrize("word_bits", [scoring.WORD_BITS, 3, 0])
+def test_scores_match_direct_counts(table, odd_texts, monkeypatch, word_bits):
+    """Scores stay exact however few words the tasks hold."""
     monkeypatch.setattr(scoring, "COMMON_WORDS", 3)
     texts = odd_texts + ["the cat sat on the mat", "the cat ate the cat food", "on the mat the cat sat", "the the the"]
-    got = _rows(scoring.score_documents(table(texts)))
+    got = _rows(scoring.score_documents(table(texts), word_bits=word_bits))
     split = [(text or "").encode().split() for text in texts]
     single, pairs = Counter(w for words in split for w in words), Counter(p for words in split for p in zip(words, words[1:], strict=False))
     total = sum(single.values())
