@@ -226,6 +226,18 @@ def test_classifier_rejects_noise_and_keeps_held_out_text(spark, table):
     assert np.exp(own.log_probability).sum() == pytest.approx(1, abs=0.05)  # what is left goes to unknown words
 
 
+def test_equal_texts_have_equal_perplexity():
+    """A text at the threshold must not be kept in one place and rejected in another."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 50, size)) for size in rng.integers(0, 40, 200)]
+    grams, _, _ = quality.gram_hashes(pa.array(texts), pa.array(["en"] * len(texts)), 1)
+    keys = np.unique(grams[0])
+    model = quality.Model({"en": -9.0}, [quality.Grams(keys, np.log(rng.random(len(keys))), keys[:0], np.zeros(0))])
+    got = quality.perplexities(model, pa.array(texts + texts[::-1]), pa.array(["en"] * 2 * len(texts))).to_pylist()
+    assert got[:len(texts)] == got[len(texts):][::-1]
+    assert all((score is None) == (not text) for score, text in zip(got, texts, strict=False))
+
+
 def test_fingerprints_follow_edits(table, words, odd_texts):
     text = words(0, 800)
     edited = text[:2000] + "some new words " + text[2000:]
