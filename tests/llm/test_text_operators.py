@@ -226,6 +226,24 @@ def test_classifier_rejects_noise_and_keeps_held_out_text(spark, table):
     assert np.exp(own.log_probability).sum() == pytest.approx(1, abs=0.05)  # what is left goes to unknown words
 
 
+def test_short_trusted_texts_do_not_excuse_long_noise(spark, table):
+    """The noise is made up: every other word of it is in no other text."""
+    rng = np.random.default_rng(4)
+    common = [f"word{i}" for i in range(60)]
+    good = [" ".join(rng.choice(common, 80)) for _ in range(400)]
+    short = [f"name{i} place{i}" for i in range(40)]
+    noise = [" ".join(f"{word} x{i}y{k}" for k, word in enumerate(rng.choice(common, 40))) for i in range(20)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(440)], "doc_id bigint, quality int, toxic int")
+    kept = {row["doc_id"] for row in quality.keep_good_documents(table(good + short + noise), labels).collect()}
+    assert not kept & set(range(440, 460)) and len(kept) >= 430
+
+
+def test_long_texts_are_told_by_their_words(table, words):
+    texts = [words(0, 29), words(0, 30), " \n" + words(0, 29) + " ", "\t" + words(0, 30), None, "", "x" * 20_000, words(0, 5_000)]
+    got = _rows(table(texts).select("doc_id", quality.is_long("text").alias("long")))
+    assert [got[i]["long"] for i in range(len(texts))] == [False, True, False, True, False, False, False, True]
+
+
 def test_equal_texts_have_equal_perplexity():
     """A text at the threshold must not be kept in one place and rejected in another."""
     rng = np.random.default_rng(5)
