@@ -30,14 +30,15 @@ from orderlake.llm.words import mix, ngram_starts, rolling_hashes, word_hashes
 #: Words in a 5-gram; a shorter text is one token.
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Random orders of the tokens, of which each set keeps the least token.
-SAMPLES = 64
-#: A pair of the least similarity stays together through ``SPLITS`` splits in at least one run with probability 0.95.
-RUNS = 16
+#: A pair of the least similarity stays together through ``SPLITS`` splits in at least one run with probability ``RECALL``.
+RECALL = 0.95
 SPLITS = 8
+RUNS = math.ceil(math.log(1 - RECALL) / math.log(1 - SIMILARITY**SPLITS))
+#: Random orders of the tokens, of which each set keeps the least token.  Runs share none, so that their chances are independent.
+SAMPLES = RUNS * SPLITS
 #: Groups of up to so many sets are compared set by set.
 SMALL_GROUP = 64
-#: Sets whose samples agree in this share may be similar; four deviations below SIMILARITY.
+#: Sets whose samples agree in this share may be similar; more than four deviations below SIMILARITY.
 AGREEMENT = 0.6
 #: Texts in a block when groups are compared exactly.
 BLOCK_TEXTS = 192
@@ -46,7 +47,7 @@ BATCH_TEXTS = 100
 _random = np.random.Generator(np.random.PCG64(53))
 _ORDERS = _random.integers(1, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: For each run, the order by which it splits first, second, and so on.
-_PATHS = [_random.permutation(SAMPLES)[:SPLITS].tolist() for _ in range(RUNS)]
+_PATHS = np.arange(SAMPLES).reshape(RUNS, SPLITS).tolist()
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

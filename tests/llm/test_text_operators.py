@@ -134,6 +134,21 @@ def test_near_copies_match_all_pairs(table, words, odd_texts, monkeypatch):
     assert {i: (row["class_id"], row["n_links"]) for i, row in got.items()} == {i: (root[i], links[i]) for i in range(len(texts))}
 
 
+def test_pairs_within_a_large_group_reach_the_recall():
+    """All texts share a passage; each pair has a similarity of 0.8 and must stay together through all splits of a run."""
+    pairs, passage = 6_000, [f"p{i}" for i in range(44)]
+    texts = []
+    for i in range(pairs):  # 72 of 90 tokens are common to both
+        own = [*passage, *(f"w{i}x{k}" for k in range(32))]
+        texts += [" ".join([*own, *(f"{side}{i}x{k}" for k in range(9))]) for side in "ab"]
+    first, second = map(_tokens, texts[:2])
+    assert len(first & second) / len(first | second) == near_copies.SIMILARITY
+    sampled = near_copies.sample_texts(pa.RecordBatch.from_pydict({"doc_id": list(range(2 * pairs)), "text": texts}))
+    samples = sampled["samples"].flatten().to_numpy().reshape(pairs, 2, -1)
+    together = (samples[:, 0] == samples[:, 1])[:, np.array(near_copies._PATHS)].all(2).any(1)
+    assert together.mean() >= 0.95
+
+
 def test_repeated_passages_match_brute_force(table, words, odd_texts, monkeypatch):
     monkeypatch.setattr(substring_dedup, "BATCH_TEXTS", 4)
     texts = odd_texts + [words(10_000, 19), words(10_000, 19), f"{words(10_000, 25)} new {words(0, 30)}", words(10_003, 21), "a b " * 40, words(0, 5_000)]
