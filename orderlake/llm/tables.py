@@ -36,6 +36,11 @@ class RunTables:
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
+    def drop(self, name: str) -> None:
+        """Delete the tables that this run kept under ``name``, once no later step reads them."""
+        for i in range(1, self._count + 1):
+            self._files.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{i}-{name}"), True)
+
     def write_bytes(self, name: str, data: bytes) -> None:
         """Write one file into the run's folder."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")

@@ -253,6 +253,21 @@ def test_short_trusted_texts_do_not_excuse_long_noise(spark, table):
     assert not kept & set(range(440, 460)) and len(kept) >= 430
 
 
+def test_rare_languages_have_a_model_and_all_other_trusted_text_sets_thresholds(spark, table, monkeypatch):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.choice([f"word{i}" for i in range(60)], 40)) for _ in range(306)]
+    docs = table(texts[:300]).unionByName(table(texts[300:], first=300, lang="eo"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    trained = []
+    train = quality.train
+    monkeypatch.setattr(quality, "train", lambda chosen: trained.extend(chosen.select("doc_id", "lang").collect()) or train(chosen))
+    verdicts = quality.judge_documents(docs, labels, training_documents=10, quantile=1.0)
+    assert Counter(row["lang"] for row in trained) == {"en": 10, "eo": 3}
+    ids = {row["doc_id"] for row in trained}
+    scores = [row for row in verdicts.table().collect() if row["doc_id"] not in ids]
+    assert len(scores) == 293 and all(row["kept"] and row["threshold"] for row in scores)
+
+
 def test_long_texts_are_told_by_their_words(table, words):
     texts = [words(0, 29), words(0, 30), " \n" + words(0, 29) + " ", "\t" + words(0, 30), None, "", "x" * 20_000, words(0, 5_000)]
     got = _rows(table(texts).select("doc_id", quality.is_long("text").alias("long")))
