@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.membership import rows_without
+from orderlake.llm.membership import rows_with, rows_without
 from orderlake.llm.tables import WHITE_SPACE, RunTables, documents_of, text_or_empty
 
 #: Characters in a block: most documents then have one or two.
@@ -60,7 +60,7 @@ def name_blocks(run: RunTables, texts: DataFrame, size: int,
 def name_documents(frame: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    block_chars: int = BLOCK_CHARS,
                    key: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
-    """One row per input row: ``doc_id``, ``text_sha256`` and its text's identity.
+    """One row per input row: ``row`` (a number of its own), ``doc_id``, ``text_sha256`` and its text's identity.
 
     The identity is the pair (``level``, ``name``): the number of pairings the
     text took, and its last name.  Null texts count as empty.  Other columns of
@@ -101,7 +101,7 @@ def name_documents(frame: DataFrame, doc_id: str = "doc_id", text: str = "text",
     identity = done[0]
     for more in done[1:]:
         identity = identity.unionByName(more)
-    return run.keep(rows.select("row", "doc_id", "text_sha256").join(identity, "row").drop("row"), "identities")
+    return run.keep(rows.select("row", "doc_id", "text_sha256").join(identity, "row"), "identities")
 
 
 def duplicate_groups(frame: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -109,23 +109,35 @@ def duplicate_groups(frame: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Columns: doc_id, keep_id (smallest doc_id of the group), group_size, kept,
     text_sha256.  Null texts equal empty ones.  Rows with a null doc_id belong
-    to their text's group; they stay only if no row of the group has an id.
-    Of rows that repeat a doc_id, each is listed.  An empty table gives an
-    empty result.
+    to their text's group; one stays only if no row of the group has an id.
+    Of rows that repeat a doc_id, each is listed.  Exactly one row of each group
+    is kept.  An empty table gives an empty result.
     """
     named = name_documents(frame, doc_id, text, **options)
     run = RunTables(frame.sparkSession, "exact-dedup")
     groups = run.keep(named.groupBy("level", "name").agg(
-        F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "groups")
+        F.min("doc_id").alias("keep_id"), F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("keep_row"), F.count(F.lit(1)).alias("group_size")), "groups")
     return named.join(groups, ["level", "name"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256")
 
 
 def drop_duplicates(frame: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``frame`` that stay, with all their columns; rows without a doc_id stay too."""
+    """One row of ``frame`` for each text, with all its columns.
+
+    Rows are told apart by doc_id and text together.  Of rows that have both in
+    common, any one stays.
+    """
     run = RunTables(frame.sparkSession, "exact-dedup")
-    dropped = run.keep(duplicate_groups(frame, doc_id, text).where("NOT kept").select(F.col("doc_id").alias(doc_id)), "dropped")
-    return rows_without(frame, dropped, doc_id)
+    own = F.concat_ws(":", F.col(doc_id).cast("string"), F.sha2(normalised(text_or_empty(text)), 256))
+    fates = duplicate_groups(frame, doc_id, text).groupBy(F.concat_ws(":", F.col("doc_id").cast("string"), "text_sha256").alias("own")).agg(
+        F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    concerned = run.keep(fates.where("NOT kept OR rows > 1"), "concerned")
+    rest = rows_without(frame, concerned.select("own"), "own", own)
+    repeated = concerned.where("kept").select("own")
+    if repeated.isEmpty():
+        return rest
+    copies = rows_with(frame, repeated, "own", own).select(F.struct("*").alias("row"), own.alias("own"))
+    return rest.unionByName(copies.groupBy("own").agg(F.first("row").alias("row")).select("row.*"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

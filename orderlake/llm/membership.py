@@ -7,7 +7,7 @@ rows go through the join, and the result stays the same.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bits for each key, and the most bits in all: 262,144 rows of 64.
@@ -15,27 +15,33 @@ KEY_BITS = 16
 MOST_BITS = 1 << 24
 
 
-def _marked(frame: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def _marked(frame: DataFrame, keys: DataFrame, key: str, value: Column | None) -> DataFrame:
     """(row, key, maybe): each row of ``frame`` as a struct, and whether its key may be in ``keys``."""
     bits = min(MOST_BITS, 64 * (keys.count() * KEY_BITS // 64 + 1))
-    place = F.pmod(F.xxhash64(F.col(key)), F.lit(bits))
-    word, bit = F.floor(place / 64), (place % 64).cast("int")
-    bitmap = keys.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bit")).groupBy("word").agg(
+
+    def place(of: Column) -> tuple[Column, Column]:
+        at = F.pmod(F.xxhash64(of), F.lit(bits))
+        return F.floor(at / 64).alias("word"), (at % 64).cast("int").alias("bit")
+    word, bit = place(F.col(key))
+    bitmap = keys.select(word, F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bit")).groupBy("word").agg(
         F.bit_or("bit").alias("bits"))
-    rows = frame.select(F.struct("*").alias("row"), F.col(key).alias("key"), word.alias("word"), bit.alias("bit"))
+    rows = frame.select(F.struct("*").alias("row"), (F.col(key) if value is None else value).alias("key")).select("row", "key", *place(F.col("key")))
     # At most MOST_BITS / 64 rows.
     return rows.join(F.broadcast(bitmap), "word", "left").select(
         "row", "key", F.coalesce(F.call_function("shiftright", "bits", "bit").bitwiseAND(F.lit(1)) != 0, F.lit(False)).alias("maybe"))
 
 
-def rows_with(frame: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of ``frame`` whose key is in ``keys``, which has one column of that name."""
-    found = _marked(frame, keys, key).where("maybe").join(keys.select(F.col(key).alias("key")), "key", "left_semi")
+def rows_with(frame: DataFrame, keys: DataFrame, key: str, value: Column | None = None) -> DataFrame:
+    """The rows of ``frame`` whose key is in ``keys``, which has one column of that name.
+
+    A row's key is its column of that name, or ``value``.
+    """
+    found = _marked(frame, keys, key, value).where("maybe").join(keys.select(F.col(key).alias("key")), "key", "left_semi")
     return found.select("row.*")
 
 
-def rows_without(frame: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def rows_without(frame: DataFrame, keys: DataFrame, key: str, value: Column | None = None) -> DataFrame:
     """The rows of ``frame`` whose key is not in ``keys``; rows without a key stay."""
-    marked = _marked(frame, keys, key)
+    marked = _marked(frame, keys, key, value)
     unsure = marked.where("maybe").join(keys.select(F.col(key).alias("key")), "key", "left_anti")
     return marked.where("NOT maybe").select("row.*").unionByName(unsure.select("row.*"))

@@ -79,6 +79,14 @@ def test_dropping_copies_keeps_columns_and_one_of_each(table, odd_texts):
     assert kept.count() == len({_one_space(text) for text in odd_texts})
 
 
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "c"), (None, "c"), (None, "a"), (3, "d  e"), (3, "d e"), (4, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted((_one_space(row["text"]), row["doc_id"] or 0) for row in exact_dedup.drop_duplicates(docs).collect())
+    assert kept == [("", 4), ("a", 1), ("b", 2), ("c", 0), ("d e", 3)]
+    assert exact_dedup.duplicate_groups(docs).where("kept").count() == 5
+
+
 def _fits(sizes, capacity, shards):
     load, used = 0, 1
     for size in sizes:
@@ -233,6 +241,9 @@ def test_classifier_rejects_noise_and_keeps_held_out_text(spark, table):
     texts = good + bad + [None, ""]
     labels = spark.createDataFrame([(i, 1, 0) for i in range(200)] + [(305, 0, 0), (306, None, None)], "doc_id bigint, quality int, toxic int")
     docs = table(texts)
+    shared = docs.where("doc_id = 250").unionByName(docs.where("doc_id = 300").withColumn("doc_id", F.lit(250).cast("bigint")))
+    both = quality.keep_good_documents(docs.where("doc_id <> 250").unionByName(shared), labels)
+    assert [row["text"] for row in both.where("doc_id = 250").collect()] == [good[250]]
     kept = {row["doc_id"] for row in quality.keep_good_documents(docs, labels).collect()}
     assert len(kept & set(range(300))) >= 290 and not kept & set(range(300, 330)) and {330, 331} <= kept
     assert quality.keep_good_documents(docs, labels.limit(0)).count() == len(texts)
