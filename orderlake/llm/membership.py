@@ -1,4 +1,4 @@
-"""Pick out or drop rows by key without shuffling the rows that are not concerned.
+"""Joins by key that spare rows a shuffle: picking out or dropping rows, and joins with frequent keys.
 
 A bitmap of the keys' hashes is broadcast.  Only rows whose bit is set take part
 in the exact join.  The bitmap has a fixed greatest size: with more keys, more
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 #: Bits for each key, and the most bits in all: 262,144 rows of 64.
 KEY_BITS = 16
 MOST_BITS = 1 << 24
+#: A key that has over one in so many of all rows is frequent, so there are at most this many such keys.
+FREQUENT_KEYS = 1024
 
 
 def _marked(frame: DataFrame, keys: DataFrame, key: str, value: Column | None) -> DataFrame:
@@ -45,3 +47,15 @@ def rows_without(frame: DataFrame, keys: DataFrame, key: str, value: Column | No
     marked = _marked(frame, keys, key, value)
     unsure = marked.where("maybe").join(keys.select(F.col(key).alias("key")), "key", "left_anti")
     return marked.where("NOT maybe").select("row.*").unionByName(unsure.select("row.*"))
+
+
+def join_frequent(frame: DataFrame, keyed: DataFrame, key: str, rows: str) -> DataFrame:
+    """Inner join with ``keyed``, which has each key once and, in the column ``rows``, how often it occurs.
+
+    The few keys that could fill a task by themselves are broadcast, and their
+    rows stay where they are.  All others are shuffled.
+    """
+    total = keyed.agg(F.sum(rows)).first()[0] or 0
+    frequent = F.col(rows) * FREQUENT_KEYS > total
+    # At most FREQUENT_KEYS rows.
+    return frame.join(F.broadcast(keyed.where(frequent)), key).unionByName(frame.join(keyed.where(~frequent), key))
