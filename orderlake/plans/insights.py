@@ -13,15 +13,12 @@ from pyspark.sql.window import Window
 from orderlake import schemas
 from orderlake.functions import columns as C
 from orderlake.operators import documents as D
+from orderlake.operators.running import exact_median
 from orderlake.plans.reports import iso_ts_sql
 from orderlake.session import pin_utc, table_path, work_dir
 from orderlake.sources import sinks
 from orderlake.sources.tables import read_named, read_table
 
-#: The shared account of customers who order without signing in.
-GUEST_USER = 1
-
-
 def courier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, late ones and the median delay of each known courier.
 
@@ -33,11 +30,10 @@ def courier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     times = orders.where(F.col("delivery.status") == schemas.DELIVERED).select(
         "delivery.courier_id", C.parse_time("delivery.expected_time").alias("expected"), C.parse_time("delivery.actual_time").alias("actual"))
     delay = F.unix_micros("actual") - F.unix_micros("expected")
-    delays = times.where("expected IS NOT NULL AND actual IS NOT NULL").select("courier_id", delay.alias("delay"))
-    counted = delays.groupBy("courier_id").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.count_if(F.col("delay") > 0).alias("late"),
-        (F.percentile("delay", F.lit(0.5)) / 60e6).alias("median_delay_minutes"))
-    return read_named(spark, data_dir, "couriers").join(counted, "courier_id")
+    delays = times.where("courier_id IS NOT NULL").select("courier_id", delay.alias("delay")).where("delay IS NOT NULL")
+    counted = delays.groupBy("courier_id").agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(F.col("delay") > 0).alias("late"))
+    middle = exact_median(delays, ("courier_id",), "delay").select("courier_id", (F.col("median") / 60e6).alias("median_delay_minutes"))
+    return read_named(spark, data_dir, "couriers").join(counted, "courier_id").join(middle, "courier_id")
 
 
 COURIER_PUNCTUALITY_SQL = f"""
@@ -56,7 +52,7 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     pin_utc(spark)
     months = read_named(spark, data_dir, "live_orders").select(
         F.col("order.user_id").alias("user_id"), F.trunc(C.date_of("order.order_time"), "month").alias("month"))
-    active = months.where(f"user_id <> {GUEST_USER} AND month IS NOT NULL").distinct()
+    active = months.where(f"user_id <> {schemas.GUEST_USER} AND month IS NOT NULL").distinct()
     first = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
     later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
     cohorts = active.join(first, "user_id").groupBy("cohort_month", later).agg(F.count(F.lit(1)).alias("customers"))
@@ -67,7 +63,7 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_RETENTION_SQL = f"""
 WITH a AS (
   SELECT DISTINCT "order".user_id AS u, date_trunc('month', {iso_ts_sql('"order".order_time')})::DATE AS m
-  FROM live_orders WHERE "order".user_id <> {GUEST_USER} AND {iso_ts_sql('"order".order_time')} IS NOT NULL),
+  FROM live_orders WHERE "order".user_id <> {schemas.GUEST_USER} AND {iso_ts_sql('"order".order_time')} IS NOT NULL),
 c AS (SELECT u, min(m) AS cohort FROM a GROUP BY u),
 n AS (SELECT cohort, count(*) AS size FROM c GROUP BY cohort)
 SELECT cohort, date_diff('month', cohort, m)::INTEGER, count(*)::BIGINT, count(*) / any_value(size)
@@ -81,11 +77,12 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
     orders = read_named(spark, data_dir, "live_orders")
     products = F.array_sort(F.array_distinct(F.filter("order_items.product_id", lambda p: p.isNotNull())))
     baskets = orders.select(products.alias("products")).where(F.size("products") > 0)
-    pairs = F.flatten(F.transform("products", lambda a, i: F.transform(
-        F.slice("products", i + 2, F.size("products")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))
-    together = baskets.select(F.explode(pairs).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("orders"))
+    # One row for each first product, so that the pairs of a large basket never stand in one row.
+    firsts = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
+    pairs = firsts.select("product_a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("product_b"))
+    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     single = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
-    often = together.where(F.col("orders") >= min_orders).select("pair.*", "orders")
+    often = together.where(F.col("orders") >= min_orders)
     return (often.join(single.select(F.col("product").alias("product_a"), F.col("n").alias("a")), "product_a")
             .join(single.select(F.col("product").alias("product_b"), F.col("n").alias("b")), "product_b")
             .select("product_a", "product_b", "orders",

@@ -9,6 +9,8 @@ against Kafka (``fmt="kafka"``) and are left running.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.plans.dashboard import stack_report, stack_report_sql
@@ -16,7 +18,7 @@ from orderlake.plans.reports import iso_ts_sql
 from orderlake.session import pin_utc, table_path, work_dir
 from orderlake.sources.sinks import read_live_table
 from orderlake.sources.tables import read_named
-from orderlake.streaming import ingest, live
+from orderlake.streaming import ingest, live, resends
 
 
 def _source(data_dir: str) -> str:
@@ -93,6 +95,30 @@ def live_delivery_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_metric(spark, data_dir, "timeline")
 
 
+def customer_sessions_stream(spark: SparkSession, data_dir: str, gap: str = "1 hour") -> DataFrame:
+    """Each customer's orders in quick succession, kept current as records arrive."""
+    return run_metric(spark, data_dir, live.sessions_metric(gap))
+
+
+def daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running orders and revenue of each day; a resent order counts once."""
+    return run_metric(spark, data_dir, "daily_revenue")
+
+
+def overdue_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending orders whose expected delivery time has passed."""
+    return run_metric(spark, data_dir, "overdue")
+
+
+def resent_order_records(spark: SparkSession, data_dir: str, horizon: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Each record that repeats an earlier one's payload within ``horizon``, with the first such record."""
+    pin_utc(spark)
+    folder = work_dir(spark, "resends")
+    query = resends.start_payload_log(spark, f"{folder}/payloads", f"{folder}/checkpoint", source=_source(data_dir), trigger={"availableNow": True})
+    query.awaitTermination()
+    return resends.resent_records(resends.read_payload_log(spark, f"{folder}/payloads"), horizon)
+
+
 def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard figure kept current on the topic by two streams (order
     grain and line grain); after draining, the figures stacked as one long

@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 DELIVERED = "Delivered"
 PENDING = "Pending"
 
+#: The shared account of customers who order without signing in.
+GUEST_USER = 1
+
 MONEY = T.DecimalType(18, 2)
 DISCOUNT = T.DecimalType(4, 2)
 #: Sums of money over many rows.

@@ -32,7 +32,7 @@ from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,10 +54,16 @@ Dimensions = dict[str, DataFrame] | Callable[[], dict[str, DataFrame]]
 
 @dataclass(frozen=True)
 class LiveMetric:
-    """A streaming metric: the running state and how a refresh finishes it."""
+    """A streaming metric: the running state and how a refresh finishes it.
+
+    ``keep`` names record columns that the state needs beside the document.
+    ``rereads`` says that finishing reads the state more than once.
+    """
     state: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame, dict[str, DataFrame]], DataFrame]
     needs: tuple[str, ...] = ()
+    keep: tuple[str, ...] = ()
+    rereads: bool = False
 
 
 def _lines(fields: tuple[str, ...]):
@@ -85,6 +91,42 @@ def top_products_metric(k: int = 10) -> LiveMetric:
         needs=("products",))
 
 
+def sessions_metric(gap: str = "1 hour") -> LiveMetric:
+    """Each customer's orders that follow one another within ``gap``, late ones
+    included: a late order can join two sessions.  The guest account is none."""
+    def state(docs: DataFrame) -> DataFrame:
+        orders = docs.select(F.col("order.user_id").alias("user_id"), C.parse_time("order.order_time").alias("ordered"), "order.total_amount")
+        return orders.where(f"ordered IS NOT NULL AND user_id <> {schemas.GUEST_USER}").groupBy("user_id", F.session_window("ordered", gap)).agg(
+            F.min("ordered").alias("session_start"), F.max("ordered").alias("session_end"), F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("total_amount"), F.lit(0)).cast(schemas.TOTAL_MONEY).alias("revenue"))
+    return LiveMetric(state=state, finish=lambda s, _d: s.drop("session_window"))
+
+
+def _payload() -> Column:
+    """Names a record's exact payload: a resent one has it again."""
+    return F.sha2("value", 256)
+
+
+def _daily_revenue_state(docs: DataFrame) -> DataFrame:
+    known = docs.where("value IS NOT NULL AND _corrupt_record IS NULL").withColumn("payload", _payload()).dropDuplicates(["payload"])
+    return known.groupBy(C.date_of("order.order_time").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("order.total_amount"), F.lit(0)).cast(schemas.TOTAL_MONEY).alias("revenue"))
+
+
+def _overdue_state(docs: DataFrame) -> DataFrame:
+    """Each pending order once; all other records share one row, which only tells the time."""
+    expected = F.when(F.col("delivery.status") == schemas.PENDING, C.parse_time("delivery.expected_time"))
+    order = F.struct("order.order_id", "order.user_id", "delivery.courier_id", expected.alias("expected_time"))
+    return docs.groupBy(F.when(expected.isNotNull(), _payload()).alias("payload")).agg(
+        F.first(order).alias("pending"), F.max("timestamp").alias("latest"))
+
+
+def _overdue_finish(state: DataFrame, _dims: dict[str, DataFrame]) -> DataFrame:
+    """An order is overdue once any record of the topic is younger than its expected time."""
+    now = state.agg(F.max("latest")).first()[0]
+    return state.where(F.col("payload").isNotNull()).select("pending.*").where(F.col("expected_time") < F.lit(now))
+
+
 METRICS: dict[str, LiveMetric] = {
     "totals": LiveMetric(
         state=lambda docs: docs.agg(*M.totals_columns()),
@@ -110,6 +152,9 @@ METRICS: dict[str, LiveMetric] = {
         finish=lambda s, dims: M.lines_by_location(s, dims["products"], dims["warehouses"]),
         needs=("products", "warehouses")),
     "timeline": LiveMetric(state=_timeline_state, finish=_timeline_finish),
+    "sessions": sessions_metric(),
+    "daily_revenue": LiveMetric(state=_daily_revenue_state, finish=lambda s, _d: s, keep=("value",)),
+    "overdue": LiveMetric(state=_overdue_state, finish=_overdue_finish, keep=("value", "timestamp"), rereads=True),
 }
 
 
@@ -165,7 +210,12 @@ def refresh_writer(metric: LiveMetric, dims: Dimensions, sink: str, earlier: Dat
     table = RefreshedTable(sink)
 
     def write(state: DataFrame, batch_id: int) -> None:
-        table.publish(metric.finish(state, _tables(dims, earlier)), batch_id)
+        if metric.rereads:
+            state.persist()
+        try:
+            table.publish(metric.finish(state, _tables(dims, earlier)), batch_id)
+        finally:
+            state.unpersist()
     return write
 
 
@@ -187,7 +237,7 @@ def start_live_metric(spark: SparkSession, metric: str | LiveMetric, sink: str,
     if missing:
         raise ValueError(f"metric needs tables: {', '.join(missing)}")
     earlier = archived_before(spark, dims, checkpoint) if "archive_summary" in spec.needs else None
-    docs = decode_orders(read_order_stream(spark, source, fmt, options))
+    docs = decode_orders(read_order_stream(spark, source, fmt, options), keep=spec.keep)
     writer = (spec.state(docs).writeStream
               .outputMode("complete")
               .foreachBatch(refresh_writer(spec, dims, sink, earlier))

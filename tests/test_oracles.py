@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from orderlake.plans import dashboard, exchange, insights, reports, retention, streams
+from orderlake.plans import dashboard, exchange, insights, movements, reports, retention, streams
 from tests.conftest import bag, duck_views
 
-MODULES = (reports, retention, exchange, streams, dashboard, insights)
+MODULES = (reports, retention, exchange, streams, dashboard, insights, movements)
 CASES = [(module, name[:-4].lower()) for module in MODULES for name in sorted(dir(module))
                if name.endswith("_SQL") and not name.startswith("_")
                and hasattr(module, name[:-4].lower())]
