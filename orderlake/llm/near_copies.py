@@ -254,10 +254,21 @@ def near_copy_classes(frame: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
 
 def drop_near_copies(frame: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``frame`` without the near copies of documents with a smaller doc_id."""
+    """The rows of ``frame`` without the near copies of documents with a smaller doc_id.
+
+    Rows are told apart by doc_id and text together, so a text of its own stays
+    even if it shares its doc_id with a near copy.  Of near copies without a
+    doc_id, one stays if no row of its class has one.  Rows that have both in
+    common count as one row, and share its fate.
+    """
     run = RunTables(frame.sparkSession, "near-copies")
-    dropped = run.keep(near_copy_classes(frame, doc_id, text).where("doc_id <> class_id").select(F.col("doc_id").alias(doc_id)), "dropped")
-    return rows_without(frame, dropped, doc_id)
+    own = F.xxhash64(F.col(doc_id).cast("bigint"), text_or_empty(text))
+    rows = frame.select(own.alias("row"), F.col(doc_id).cast("bigint").alias("doc_id")).distinct()
+    classes = near_copy_classes(frame.select(own.alias("row"), F.col(text).alias("text")), "row", "text").where("n_links > 0")
+    named = run.keep(classes.select(F.col("doc_id").alias("row"), "class_id").join(rows, "row"), "classes")
+    first = named.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    dropped = run.keep(named.join(first, "class_id").where("row <> first.row").select("row"), "dropped")
+    return rows_without(frame, dropped, "row", own)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

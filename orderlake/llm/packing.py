@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ BATCH_TEXTS = 500
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: From so many white-space characters in a row on, a text is encoded by a library that bears any number of them.
+LONG_SPACE = re.compile(r"\s{50000}")
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -47,6 +50,13 @@ def load_encoding(tokenizer_dir: str):
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def load_tokenizer(tokenizer_dir: str):
+    """The same byte-level BPE in the ``tokenizers`` library."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+
+
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document; of a long one, the first may be shorter."""
     first = length % capacity or min(length, capacity)
@@ -57,11 +67,16 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, end_id: int
     """Tokenise (doc_id, text) rows and cut long ones; ``ids`` are little-endian unsigned 32-bit integers."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(tokenizer_dir)
+
+        def ids_of(text: str) -> list[int]:
+            if LONG_SPACE.search(text):
+                return load_tokenizer(tokenizer_dir).encode(text, add_special_tokens=False).ids
+            return encoding.encode(text, allowed_special="all")
         for whole in batches:
             for batch in (whole.slice(i, BATCH_TEXTS) for i in range(0, len(whole), BATCH_TEXTS)):
                 rows = []
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                    ids = np.array([*encoding.encode(text, allowed_special="all"), end_id], "<u4")
+                    ids = np.array([*ids_of(text), end_id], "<u4")
                     rows += [(doc_id, piece, start, length, ids[start:start + length].tobytes())
                              for piece, (start, length) in enumerate(cut(len(ids), capacity))]
                 yield pa.RecordBatch.from_arrays(

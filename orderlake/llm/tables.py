@@ -15,6 +15,8 @@ from orderlake.session import work_dir
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Bytes that are passed to the file system at once.
+WRITE_BYTES = 4 << 20
 
 
 class RunTables:
@@ -41,12 +43,14 @@ class RunTables:
         for i in range(1, self._count + 1):
             self._files.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{i}-{name}"), True)
 
-    def write_bytes(self, name: str, data: bytes) -> None:
-        """Write one file into the run's folder."""
+    def write_bytes(self, name: str, *parts: bytes) -> None:
+        """Write one file into the run's folder, a few megabytes at a time."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         stream = self._files.create(path)
         try:
-            stream.write(bytearray(data))
+            for part in map(memoryview, parts):
+                for i in range(0, len(part), WRITE_BYTES):
+                    stream.write(bytearray(part[i:i + WRITE_BYTES]))
         finally:
             stream.close()
 
