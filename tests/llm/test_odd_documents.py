@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from orderlake.llm import near_copies, packing, quality
+from orderlake.llm.hash_tables import HashTable, index_counts, parts_of
 from tests.llm.test_text_operators import TOKENIZERS
 
 
@@ -71,3 +72,12 @@ def test_perplexity_equals_a_plain_model(spark):
     asked = [(lang, " ".join(draw.choice([*vocabulary, "new"], 12))) for lang in ("en", "fr") * 10]
     got = quality.perplexities(model, pa.array([text for _, text in asked]), pa.array([lang for lang, _ in asked])).to_pylist()
     assert got == pytest.approx([perplexity_by_hand(training, *one) for one in asked], rel=1e-4)
+
+
+def test_hash_tables_find_their_keys_alone():
+    draw = np.random.default_rng(2)
+    keys = np.unique(np.append(draw.integers(0, 2**64 - 1, 3000, dtype=np.uint64), np.uint64(5) << np.uint64(50) | draw.integers(0, 2**44, 500, dtype=np.uint64) << np.uint64(4)))
+    logs = -draw.random(len(keys)) * 9
+    table = HashTable(np.append(0, np.cumsum(index_counts(keys))).astype(np.uint32), *parts_of(keys, logs, 7000.0), np.array([7000.0]))
+    assert np.abs(table.find(keys, np.nan) - logs).max() < 1e-4
+    assert np.isnan(table.find(draw.integers(0, 2**64 - 1, 3000, dtype=np.uint64), np.nan)).all()
