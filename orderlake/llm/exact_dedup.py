@@ -101,7 +101,9 @@ def name_documents(frame: DataFrame, doc_id: str = "doc_id", text: str = "text",
     identity = done[0]
     for more in done[1:]:
         identity = identity.unionByName(more)
-    return run.keep(rows.select("row", "doc_id", "text_sha256").join(identity, "row"), "identities")
+    named = run.keep(rows.select("row", "doc_id", "text_sha256").join(identity, "row"), "identities")
+    run.drop_others("identities")
+    return named
 
 
 def duplicate_groups(frame: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:

@@ -43,6 +43,12 @@ class RunTables:
         for i in range(1, self._count + 1):
             self._files.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{i}-{name}"), True)
 
+    def drop_others(self, name: str) -> None:
+        """Delete all tables that this run kept, but for those under ``name``."""
+        for status in self._files.listStatus(self._folder):
+            if status.getPath().getName().partition("-")[2] != name:
+                self._files.delete(status.getPath(), True)
+
     def write_bytes(self, name: str, *parts: bytes) -> None:
         """Write one file into the run's folder, a few megabytes at a time."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
