@@ -8,6 +8,9 @@ how rows were dealt out (such as generated names) stay fixed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,24 @@ from orderlake.session import work_dir
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Bytes that are passed to the file system at once.
 WRITE_BYTES = 4 << 20
+#: Bytes of rows that Spark hands to a Python worker at once, where memory is short.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python workers a few megabytes at a time while this lasts.
+
+    Spark holds each batch several times outside its heap, so long texts in
+    batches of the usual size take hundreds of megabytes of every executor.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 class RunTables:
