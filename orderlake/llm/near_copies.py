@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.components import connected_components
 from orderlake.llm.membership import rows_with, rows_without
-from orderlake.llm.tables import RunTables, documents_of, shuffle_partitions, text_or_empty
+from orderlake.llm.tables import RunTables, documents_of, shuffle_partitions, small_batches, text_or_empty
 from orderlake.llm.words import mix, ngram_starts, rolling_hashes, word_hashes
 
 #: Words in a 5-gram; a shorter text is one token.
@@ -215,7 +215,7 @@ def exact_links(run: RunTables, docs: DataFrame, sets: DataFrame, groups: DataFr
     return cells.groupBy("cell").applyInArrow(compare_cell, "set_id bigint, links bigint, other bigint")
 
 
-def near_copy_classes(frame: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_copy_classes(frame: DataFrame, doc_id: str = "doc_id", text: str = "text", run: RunTables | None = None) -> DataFrame:
     """One row per doc_id: doc_id, class_id and n_links.
 
     Two documents are linked if the Jaccard similarity of their sets of word
@@ -224,9 +224,10 @@ def near_copy_classes(frame: DataFrame, doc_id: str = "doc_id", text: str = "tex
     its smallest doc_id.  A text of one to four words is one token.  Texts
     without words, null ones included, have no links.  Rows without a doc_id are
     left out, and rows that share one are taken as one document, with one of
-    their texts.
+    their texts.  A caller that frees the tables behind the result passes the
+    ``run`` that keeps them.
     """
-    run = RunTables(frame.sparkSession, "near-copies")
+    run = run or RunTables(frame.sparkSession, "near-copies")
     docs = frame.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("doc_id"), text_or_empty(text).alias("text"))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,10 +265,12 @@ def drop_near_copies(frame: DataFrame, doc_id: str = "doc_id", text: str = "text
     run = RunTables(frame.sparkSession, "near-copies")
     own = F.xxhash64(F.col(doc_id).cast("bigint"), text_or_empty(text))
     rows = frame.select(own.alias("row"), F.col(doc_id).cast("bigint").alias("doc_id")).distinct()
-    classes = near_copy_classes(frame.select(own.alias("row"), F.col(text).alias("text")), "row", "text").where("n_links > 0")
-    named = run.keep(classes.select(F.col("doc_id").alias("row"), "class_id").join(rows, "row"), "classes")
+    with small_batches(frame.sparkSession):
+        classes = near_copy_classes(frame.select(own.alias("row"), F.col(text).alias("text")), "row", "text", run).where("n_links > 0")
+        named = run.keep(classes.select(F.col("doc_id").alias("row"), "class_id").join(rows, "row"), "classes")
     first = named.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
     dropped = run.keep(named.join(first, "class_id").where("row <> first.row").select("row"), "dropped")
+    run.drop_others("dropped")
     return rows_without(frame, dropped, "row", own)
 
 
