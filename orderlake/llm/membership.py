@@ -49,6 +49,19 @@ def rows_without(frame: DataFrame, keys: DataFrame, key: str, value: Column | No
     return marked.where("NOT maybe").select("row.*").unionByName(unsure.select("row.*"))
 
 
+def join_few(frame: DataFrame, keyed: DataFrame, key: str, value: Column) -> DataFrame:
+    """Left join of ``frame`` with ``keyed``, which has each key once, and only few of the rows' keys.
+
+    Only rows whose key, ``value``, may be in ``keyed`` are shuffled.  Returns each
+    row as the struct ``row``, beside the other columns of ``keyed``.
+    """
+    marked = _marked(frame, keyed, key, value)
+    others = [field for field in keyed.schema if field.name != key]
+    found = marked.where("maybe").join(keyed.withColumnRenamed(key, "key"), "key", "left")
+    return found.select("row", *(field.name for field in others)).unionByName(
+        marked.where("NOT maybe").select("row", *(F.lit(None).cast(field.dataType).alias(field.name) for field in others)))
+
+
 def join_frequent(frame: DataFrame, keyed: DataFrame, key: str, rows: str) -> DataFrame:
     """Inner join with ``keyed``, which has each key once and, in the column ``rows``, how often it occurs.
 

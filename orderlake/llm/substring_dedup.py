@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import documents_of, shuffle_partitions, text_or_empty
+from orderlake.llm.membership import join_few
+from orderlake.llm.tables import RunTables, documents_of, shuffle_partitions, small_batches, text_or_empty
 from orderlake.llm.words import ngram_starts, rolling_hashes, word_hashes
 
 #: Words in an edge: the shortest passage that counts as repeated.
@@ -189,11 +190,13 @@ def remove_repeats(frame: DataFrame, doc_id: str = "doc_id", text: str = "text")
     the same document and do not repeat each other.  Rows without a doc_id come
     last in order.  Columns of ``frame`` that bear one of the new names are replaced.
     """
-    spans = repeated_spans(frame, doc_id, text).groupBy("doc_id", "text_key").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))  # at most a document's words
-    value = text_or_empty(text)
-    rows = frame.select(F.struct("*").alias("row"), F.coalesce(F.col(doc_id).cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
-                        F.crc32(value.cast("binary")).alias("text_key"))
+    def own(doc_id: Column, text_key: Column) -> Column:
+        return F.concat_ws(":", doc_id, text_key)
+    run = RunTables(frame.sparkSession, "substring-dedup")
+    with small_batches(frame.sparkSession):
+        spans = run.keep(repeated_spans(frame, doc_id, text).groupBy(own(F.col("doc_id"), F.col("text_key")).alias("own")).agg(
+            F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "spans")  # at most a document's words
+    row_key = own(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(NO_ID)), F.crc32(text_or_empty(text).cast("binary")))
 
     @F.arrow_udf("struct<text:string,n_words:bigint,n_removed:bigint>")
     def clean(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -202,7 +205,7 @@ def remove_repeats(frame: DataFrame, doc_id: str = "doc_id", text: str = "text")
         return pa.StructArray.from_arrays(
             [pa.array([kept.decode() for kept, _, _ in done], pa.string()), pa.array([n for _, n, _ in done], pa.int64()),
              pa.array([n for _, _, n in done], pa.int64())], names=["text", "n_words", "n_removed"])
-    joined = rows.join(spans, ["doc_id", "text_key"], "left").select("row", clean(F.col("row")[text], "starts", "ends").alias("clean"))
+    joined = join_few(frame, spans, "own", row_key).select("row", clean(F.col("row")[text], "starts", "ends").alias("clean"))
     added = {"kept_text": "text", "n_words": "n_words", "n_removed": "n_removed"}
     return joined.select(*(F.col("row")[name].alias(name) for name in frame.columns if name not in added),
                          *(F.col("clean")[field].alias(name) for name, field in added.items()))
