@@ -1,8 +1,10 @@
 """Stupid-backoff scores of documents, computed relationally over the corpus.
 
-A word pair scores its count divided by the first word's count.  A pair that the
-corpus has only once tells nothing, and backs off to the second word's share of
-all words, times 0.4.  Counts cover every document.
+A word pair scores its count divided by the first word's count.  Counts cover
+every document, those that are scored too, so each place in a text is scored by
+all other places: its own occurrence is taken off both counts.  A pair that
+stands nowhere else is unseen, and backs off to the second word's share of all
+words, times 0.4.
 
 The pairs of all documents are dealt out by hash.  In each partition they form
 the count table, which is joined to the pairs it was counted from; the sums of
@@ -35,8 +37,6 @@ WORD_BITS = 21
 #: Words whose pairs with each other are counted where documents are read.  Any
 #: other pair is less than one in so many of the corpus.
 COMMON_WORDS = 1024
-#: A pair must occur this often to count as seen.
-LEAST_COUNT = 2
 BACKOFF = 0.4
 BATCH_TEXTS = 2000
 #: Bytes of text whose pairs one partition takes.
@@ -87,7 +87,7 @@ def list_words(counted: DataFrame, word_bits: int = WORD_BITS) -> Vocabulary:
     """List the words that occur at least twice, or as many of the commonest as a task can hold."""
     frequencies = np.array([tuple(row) for row in counted.groupBy("n").count().collect()], np.int64).reshape(-1, 2)
     frequencies = frequencies[np.argsort(-frequencies[:, 0])]
-    fits = frequencies[(np.cumsum(frequencies[:, 1]) < 1 << word_bits) & (frequencies[:, 0] >= LEAST_COUNT), 0]
+    fits = frequencies[(np.cumsum(frequencies[:, 1]) < 1 << word_bits) & (frequencies[:, 0] > 1), 0]
     listed = counted.where(F.col("n") >= int(fits.min())).toArrow() if len(fits) else counted.limit(0).toArrow()
     hashes, counts = listed["word"].to_numpy().view(np.uint64), listed["n"].to_numpy()
     order = np.argsort(hashes)
@@ -131,9 +131,9 @@ def count_common_pairs(docs: DataFrame, vocabulary: Broadcast) -> np.ndarray:
 
 
 def log_scores(pair_count: np.ndarray, first: np.ndarray, second: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
-    """Log score of each pair, given how often the corpus has it."""
-    seen = pair_count >= LEAST_COUNT
-    return np.log(np.where(seen, pair_count / np.maximum(vocabulary.counts[first], 1), BACKOFF * vocabulary.counts[second] / vocabulary.total))
+    """Log score of one occurrence of each pair, given how often the corpus has it."""
+    elsewhere = pair_count - 1
+    return np.log(np.where(elsewhere > 0, elsewhere / np.maximum(vocabulary.counts[first] - 1, 1), BACKOFF * vocabulary.counts[second] / vocabulary.total))
 
 
 def pack_pairs(batch: pa.RecordBatch, vocabulary: Vocabulary, common_counts: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -229,15 +229,15 @@ def score_rare_pairs(run: RunTables, docs: DataFrame, counted: DataFrame, vocabu
         for batch in _slices(batches):
             yield rare_pairs(batch, vocabulary.value)
     pairs = run.keep(docs.mapInArrow(find, RARE_PAIRS), "rare-pairs")
-    seen = pairs.where("first IS NOT NULL").groupBy("first", "second").agg(F.count(F.lit(1)).alias("pair_n")).where(F.col("pair_n") >= LEAST_COUNT)
-    # A seen pair is divided by its first word's count; any other score needs the second word's.
-    known = F.col("pair_n").isNotNull()
+    seen = pairs.where("first IS NOT NULL").groupBy("first", "second").agg((F.count(F.lit(1)) - 1).alias("elsewhere")).where("elsewhere > 0")
+    # A pair seen elsewhere is divided by its first word's count; any other score needs the second word's.
+    known = F.col("elsewhere").isNotNull()
     asked = run.keep(pairs.join(seen, ["first", "second"], "left").select(
-        "doc_id", "pair_n", F.col("first").isNull().alias("opening"), F.when(known, F.col("first")).otherwise(F.col("second")).alias("word"),
+        "doc_id", "elsewhere", F.col("first").isNull().alias("opening"), F.when(known, F.col("first")).otherwise(F.col("second")).alias("word"),
         F.when(known, F.col("first_n")).otherwise(F.col("second_n")).alias("n")), "rare-pair-counts")
     answered = asked.where("n IS NOT NULL").unionByName(asked.where("n IS NULL").drop("n").join(counted, "word"))
     share = F.col("n") / F.lit(vocabulary.value.total)
-    score = F.log(F.when(known, F.col("pair_n") / F.col("n")).when(F.col("opening"), share).otherwise(BACKOFF * share))
+    score = F.log(F.when(known, F.col("elsewhere") / (F.col("n") - 1)).when(F.col("opening"), share).otherwise(BACKOFF * share))
     return answered.groupBy("doc_id").agg(F.sum(score).alias("rare_score"))
 
 

@@ -218,7 +218,7 @@ def test_packing_takes_the_tightest_open_sequence():
 
 @pytest.mark.parametrize("word_bits", [scoring.WORD_BITS, 3, 0])
 def test_scores_match_direct_counts(table, odd_texts, monkeypatch, word_bits):
-    """Scores stay exact however few words the tasks hold."""
+    """Each place is scored by all others, exactly, however few words the tasks hold."""
     monkeypatch.setattr(scoring, "COMMON_WORDS", 3)
     texts = odd_texts + ["the cat sat on the mat", "the cat ate the cat food", "on the mat the cat sat", "the the the"]
     got = _rows(scoring.score_documents(table(texts), word_bits=word_bits))
@@ -228,7 +228,7 @@ def test_scores_match_direct_counts(table, odd_texts, monkeypatch, word_bits):
     for i, words in enumerate(split):
         score = math.log(single[words[0]] / total) if words else 0
         for a, b in zip(words, words[1:], strict=False):
-            score += math.log(pairs[a, b] / single[a] if pairs[a, b] > 1 else 0.4 * single[b] / total)
+            score += math.log((pairs[a, b] - 1) / (single[a] - 1) if pairs[a, b] > 1 else 0.4 * single[b] / total)
         assert got[i]["n_words"] == len(words) and got[i]["log_score"] == pytest.approx(score)
         assert (got[i]["mean_log_score"] is None) == (not words)
 
