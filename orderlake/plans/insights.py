@@ -1,5 +1,5 @@
 """Business questions and data checks over a table folder: courier
-punctuality, customer retention, restocking, products bought together, late
+punctuality, customer retention, restocking, expected demand, products bought together, late
 records, repeated documents and broken references."""
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 from orderlake import schemas
 from orderlake.functions import columns as C
 from orderlake.operators import documents as D
+from orderlake.operators.forecast import expected_daily_units
 from orderlake.operators.running import exact_median
 from orderlake.plans.reports import iso_ts_sql
 from orderlake.session import pin_utc, table_path, work_dir
@@ -125,6 +126,18 @@ FROM products LEFT JOIN s USING (product_id) LEFT JOIN u USING (product_id)
 """
 
 
+def forecast_product_demand(spark: SparkSession, data_dir: str, as_of: str = RESTOCK_AS_OF, days: int = 3, history: int = 7) -> DataFrame:
+    """Units of each catalog product expected on ``as_of`` and the days after
+    it, from orders before it; the last ``history`` days set the level."""
+    pin_utc(spark)
+    start = dt.date.fromisoformat(as_of)
+    orders = read_named(spark, data_dir, "live_orders").withColumn("day", C.date_of("order.order_time")).where(F.col("day") < F.lit(start))
+    lines = D.order_lines(orders, keep=("day",), fields=("product_id", "quantity"))
+    expected = expected_daily_units(read_named(spark, data_dir, "products"), lines, F.col("day") >= F.lit(start - dt.timedelta(history)), history)
+    coming = F.array(*[F.lit(start + dt.timedelta(day)) for day in range(days)])
+    return expected.select("product_id", F.explode(coming).alias("day"), "units")
+
+
 def late_order_records(spark: SparkSession, data_dir: str, lateness: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
     """Records of each hour of order time, and how many reach the topic more
     than ``lateness`` after it: what a watermark of that length would drop."""
