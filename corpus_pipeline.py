@@ -55,7 +55,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a table folder; returns the packed pieces."""
     tables = RunTables(spark, "corpus-pipeline")
-    docs = documents_of(spark, sf_dir)
+    docs, before = documents_of(spark, sf_dir), None
     for name, stage in STAGES:
         docs = tables.keep(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        if before:
+            tables.drop(before)  # nothing reads it any more
+        before = name.replace(" ", "-")
     return docs
