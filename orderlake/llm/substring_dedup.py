@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.membership import join_few
-from orderlake.llm.tables import RunTables, documents_of, shuffle_partitions, small_batches, text_or_empty
+from orderlake.llm.tables import RunTables, documents_of, keep_batches_small, shuffle_partitions, text_or_empty
 from orderlake.llm.words import ngram_starts, rolling_hashes, word_hashes
 
 #: Words in an edge: the shortest passage that counts as repeated.
@@ -193,9 +193,9 @@ def remove_repeats(frame: DataFrame, doc_id: str = "doc_id", text: str = "text")
     def own(doc_id: Column, text_key: Column) -> Column:
         return F.concat_ws(":", doc_id, text_key)
     run = RunTables(frame.sparkSession, "substring-dedup")
-    with small_batches(frame.sparkSession):
-        spans = run.keep(repeated_spans(frame, doc_id, text).groupBy(own(F.col("doc_id"), F.col("text_key")).alias("own")).agg(
-            F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "spans")  # at most a document's words
+    keep_batches_small(frame.sparkSession)
+    spans = run.keep(repeated_spans(frame, doc_id, text).groupBy(own(F.col("doc_id"), F.col("text_key")).alias("own")).agg(
+        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")), "spans")  # at most a document's words
     row_key = own(F.coalesce(F.col(doc_id).cast("bigint"), F.lit(NO_ID)), F.crc32(text_or_empty(text).cast("binary")))
 
     @F.arrow_udf("struct<text:string,n_words:bigint,n_removed:bigint>")

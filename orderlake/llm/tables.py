@@ -40,6 +40,13 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Like :func:`small_batches`, but for the rest of the session: a lazy result
+    is computed only after the function that returns it has ended."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(name, str(BATCH_BYTES))
+
+
 class RunTables:
     """Parquet tables of one run; Spark removes the folder when it exits."""
 
