@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 #: Bits of a key that the index tells, and bits that are stored.  The rest is dropped.
-INDEX_BITS, STORED_BITS = 20, 40
+INDEX_BITS, STORED_BITS = 16, 40
 
 
 class HashTable(NamedTuple):
