@@ -32,7 +32,8 @@ from orderlake.llm.words import ngram_starts, rolling_hashes, word_hashes
 WINDOW = 20
 #: Words in an anchor.
 ANCHOR = 5
-BATCH_TEXTS = 1000
+#: Texts whose edges are found at once: each word takes over 100 bytes of a worker's memory meanwhile.
+BATCH_TEXTS = 250
 #: Bytes of text whose edges one shard takes.
 SHARD_BYTES = 8 << 20
 #: Stands for a null doc_id; such rows come after all others.

@@ -12,8 +12,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text that are hashed at once, to keep the working arrays in cache.
-CHUNK_BYTES = 1 << 20
+#: Bytes of text that are hashed at once, to keep the working arrays in cache and each worker small.
+CHUNK_BYTES = 1 << 18
 
 _random = np.random.Generator(np.random.PCG64(20260301))
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

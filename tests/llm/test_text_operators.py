@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -41,6 +43,26 @@ def test_word_hashes_follow_words(odd_texts):
     assert len(set(zip(flat, found.hashes.tolist(), strict=True))) == len(set(flat)) == len(set(found.hashes.tolist()))
 
 
+def test_hashing_long_texts_takes_little_memory():
+    texts = pa.array(["x" * 99 + " "]).take(pa.array([0] * 40_000))
+    tracemalloc.start()
+    try:
+        found = word_hashes(texts)
+        assert len(found.hashes) == 40_000 and tracemalloc.get_traced_memory()[1] < 16 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_kept_tables_leave_no_shuffle_files(spark):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffles():
+        return {path for folder in folders for path in glob.glob(f"{folder}/*/shuffle_*.data")}
+    before = shuffles()
+    kept = RunTables(spark, "test").keep(spark.range(1000).repartition(3, "id"), "rows")
+    assert not shuffles() - before and kept.count() == 1000
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 60)] + [(3, 2), (2, 1), (1, 3), (5, 5)]
     found = connected_components(RunTables(spark, "test"), spark.createDataFrame(edges, "a bigint, b bigint"))
