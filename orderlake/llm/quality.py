@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import SparkFiles
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,8 +55,11 @@ REST = ("rest_keys", "rest_values")
 BEFORE, ALONE = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: The most words, words before and pairs, each, that machines hold of a model.
 HELD_GRAMS = 1 << 19
-#: Bytes of text whose pairs one task counts, or looks up.
-SHARD_BYTES = 32 << 20
+#: Bytes of text whose pairs one task counts, and of text for which one looks up a share of the model.
+SHARD_BYTES, LOOKUP_BYTES = 32 << 20, 32 << 20
+#: Parts in which the texts that a model judges are looked up, one after the other, so that the disks hold one part's words
+#: at a time.  Texts that one task could look up are one part.
+PARTS = 3
 #: Bytes that are sent of a hash.
 KEY_BYTES = 6
 #: A document passes if its perplexity is at most this quantile of trusted text of its language and length.
@@ -91,13 +94,15 @@ class Model(NamedTuple):
     """The language model: log probability of an unknown word by language, then single words, and pairs if it has any.
 
     ``file`` names the copy that each machine has, if there is one.  ``rest`` has
-    what the words and pairs that are not in it add to a score, if there are any.
+    what the words and pairs that are not in it add to a score, if there are any;
+    it is one of the ``tables`` that the training kept.
     """
 
     unknown: dict[str, float]
     orders: list[Grams | Pairs]
     file: str = ""
     rest: DataFrame | None = None
+    tables: RunTables | None = None
 
 
 def language_hash(lang: str) -> int:
@@ -287,7 +292,7 @@ def train(docs: DataFrame) -> Model:
     single = Grams(word[order], probability[order], np.array([salt for salt, _ in by_salt], np.uint64), np.log([weight for _, weight in by_salt]).astype(np.float32))
     file = share_model(run, single, fitted)
     rest = fitted.where("others > 0").select(*REST)
-    return Model(unknown, load_orders(SparkFiles.get(file)), file, None if rest.isEmpty() else rest)
+    return Model(unknown, load_orders(SparkFiles.get(file)), file, None if rest.isEmpty() else rest, run)
 
 
 def text_bytes_of(docs: DataFrame) -> int:
@@ -377,40 +382,21 @@ def score_words(model: Model, texts: pa.Array, langs: pa.Array) -> Scores:
     return Scores(score, bounds, np.concatenate(keys or [grams[0][:0]]), np.concatenate(places or [bounds[:0]]))
 
 
-def log_scores(model: Model, texts: pa.Array, langs: pa.Array) -> pa.Array:
-    """Mean log probability of each text's words; null for one without words, or in a language that the model does not know."""
-    score, bounds, _, _ = score_words(model, texts, langs)
+def mean_scores(score: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Mean log probability of each text's words; not a number for one without words, or in a language that the model does not know."""
     counts = np.diff(bounds)
     # Each text is summed on its own, so that equal texts score the same wherever they stand.
     mean, some = np.full(len(counts), np.nan), counts > 0
     if some.any():
         mean[some] = np.add.reduceat(score, bounds[:-1][some]) / counts[some]
-    return pa.array(mean, mask=np.isnan(mean))
+    return mean
 
 
 def perplexities(model: Model, texts: pa.Array, langs: pa.Array) -> pa.Array:
     """Perplexity of each text by what is held of the model; null where there is no score."""
-    return pc.exp(pc.negate(log_scores(model, texts, langs)))
-
-
-def score_column(model: Model):
-    """A column function of (text, lang) that scores documents where they are read."""
-    held = Model(model.unknown, [], model.file)
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        mapped = held._replace(orders=load_orders(SparkFiles.get(held.file)))
-        parts = [log_scores(mapped, texts.slice(i, BATCH_TEXTS), langs.slice(i, BATCH_TEXTS))
-                 for i in range(0, len(texts), BATCH_TEXTS)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.float64())
-    return score
-
-
-def _deal(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that brings each shard's keys together, the shards, and where they begin."""
-    shard = (keys & np.uint64(0xFFFFFFFF)) % np.uint64(shards)
-    order = np.argsort(shard, kind="stable")
-    return order, *np.unique(shard[order], return_index=True)
+    score = score_words(model, texts, langs)
+    mean = mean_scores(score.words, score.bounds)
+    return pa.array(np.exp(-mean), mask=np.isnan(mean))
 
 
 def _cut_keys(keys: np.ndarray) -> bytes:
@@ -424,56 +410,90 @@ def _joined_keys(column: pa.ChunkedArray) -> np.ndarray:
     return keys.view("<u8").ravel()
 
 
-def rest_scores(model: Model, docs: DataFrame) -> DataFrame:
-    """(text_key, more): what the words and pairs that machines do not hold add to the mean score of (text_key, text, lang) rows.
+def text_scores(model: Model, docs: DataFrame, shards: int) -> DataFrame:
+    """(text_key, score): the mean log probability of the words of each different text, for (text_key, text, lang) rows.
 
-    A text has a row for each shard that has some of them, and each of its copies too.
+    Texts are scored by what machines hold of the model where they are read.  What
+    the other words and pairs add is looked up in ``shards`` parts of their hashes,
+    and goes back to the batch of texts that asked for it.  Texts without words, and
+    those in a language that the model does not know, have no row.
     """
-    shards = max(1, -(-text_bytes_of(docs) // SHARD_BYTES))
     held = Model(model.unknown, [], model.file)
-    kinds = {"shard": pa.int32(), "texts": pa.binary(), "lengths": pa.binary(), "words": pa.binary(), "keys": pa.binary(), "scores": pa.binary()}
-    schema = ", ".join(f"{name} {'int' if name == 'shard' else 'binary'}" for name in kinds)
+    whole = model.rest is None
+    # Of a batch: its texts, with their words and scores; or the places of texts in it, with the keys that they ask for.  Without a batch: keys and scores that the model offers.
+    kinds = {"shard": pa.int32(), "batch": pa.int64(), "texts": pa.binary(), "places": pa.binary(), "lengths": pa.binary(), "keys": pa.binary(), "scores": pa.binary()}
+    schema = "shard int, batch bigint, texts binary, places binary, lengths binary, keys binary, scores binary"
+
+    def rows(found: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(found, pa.schema(list(kinds.items())))
 
-    def rows(found: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds.values())], names=list(kinds))
+    def deal(keys: np.ndarray) -> np.ndarray:
+        return ((keys & np.uint64(0xFFFFFFFF)) % np.uint64(shards)).astype(np.int64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mapped = held._replace(orders=load_orders(SparkFiles.get(held.file)))
-        for batch in (whole.slice(i, BATCH_TEXTS) for whole in batches for i in range(0, len(whole), BATCH_TEXTS)):
-            _, bounds, keys, places = score_words(mapped, batch["text"], batch["lang"])
-            texts, sizes = batch["text_key"].to_numpy(), np.diff(bounds)
-            by_text = np.argsort(places, kind="stable")
-            keys, document = keys[by_text], np.searchsorted(bounds, places[by_text], "right") - 1
-            order, used, begin = _deal(keys, shards)
-            keys, document = keys[order], document[order]
-            found = []
-            for shard, i, j in zip(used.tolist(), begin.tolist(), [*begin.tolist(), len(keys)][1:], strict=True):
-                own, lengths = np.unique(document[i:j], return_counts=True)
-                found.append((shard, texts[own].tobytes(), lengths.astype("<u4").tobytes(), sizes[own].astype("<u4").tobytes(), _cut_keys(keys[i:j]), None))
+        for number, batch in enumerate((batch for batch in batches if len(batch)), TaskContext.get().partitionId() << 32):
+            means, sizes, keys, places = [], [], [], []
+            for i in range(0, len(batch), BATCH_TEXTS):
+                score = score_words(mapped, batch["text"].slice(i, BATCH_TEXTS), batch["lang"].slice(i, BATCH_TEXTS))
+                means.append(mean_scores(score.words, score.bounds))
+                sizes.append(np.diff(score.bounds))
+                keys.append(score.keys)
+                places.append(i + np.searchsorted(score.bounds, score.places, "right") - 1)
+            found = [{"shard": number % shards, "batch": number, "texts": batch["text_key"].to_numpy().tobytes(),
+                      "lengths": np.concatenate(sizes).astype("<u4").tobytes(), "scores": np.concatenate(means).tobytes()}]
+            if not whole:
+                key = np.concatenate(keys)
+                place = deal(key) * len(batch) + np.concatenate(places)  # by shard, then by text
+                order = np.argsort(place)
+                key, (own, lengths) = key[order], np.unique(place, return_counts=True)
+                ends = np.append(0, np.cumsum(lengths))
+                used, first = np.unique(own // len(batch), return_index=True)
+                found += [{"shard": shard, "batch": number, "places": (own[i:j] % len(batch)).astype("<u4").tobytes(),
+                           "lengths": lengths[i:j].astype("<u4").tobytes(), "keys": _cut_keys(key[ends[i]:ends[j]])}
+                          for shard, i, j in zip(used.tolist(), first.tolist(), [*first.tolist(), len(own)][1:], strict=True)]
             yield rows(found)
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, value in zip(*(batch[name].to_pylist() for name in REST), strict=True):
                 keys, scores = np.frombuffer(key, np.uint64), np.frombuffer(value, np.float32)
-                order, used, begin = _deal(keys, shards)
-                ends = [*begin.tolist(), len(keys)][1:]
-                yield rows([(shard, None, None, None, _cut_keys(keys[order[i:j]]), scores[order[i:j]].tobytes())
-                            for shard, i, j in zip(used.tolist(), begin.tolist(), ends, strict=True)])
+                shard = deal(keys)
+                order = np.argsort(shard)
+                used, first = np.unique(shard[order], return_index=True)
+                yield rows([{"shard": number, "keys": _cut_keys(keys[order[i:j]]), "scores": scores[order[i:j]].tobytes()}
+                            for number, i, j in zip(used.tolist(), first.tolist(), [*first.tolist(), len(keys)][1:], strict=True)])
 
     def answer(shard: pa.Table) -> pa.Table:
-        offered, asked = shard.filter(pc.is_valid(shard["scores"])), shard.filter(pc.is_null(shard["scores"]))
+        offered, asked = shard.filter(pc.is_null(shard["batch"])), shard.filter(pc.is_valid(shard["batch"]))
         keys, scores = _joined_keys(offered["keys"]), np.frombuffer(b"".join(offered["scores"].to_pylist()), np.float32)
         order = np.argsort(keys)
         keys, scores = keys[order], scores[order]
-        texts, more = [np.zeros(0, np.int64)], [np.zeros(0)]
+        answers = []
         for row in range(len(asked)):
-            lengths, words = (np.frombuffer(asked[name][row].as_py(), "<u4").astype(np.int64) for name in ("lengths", "words"))
-            found = look_up(keys, scores, _joined_keys(asked["keys"].slice(row, 1)), 0.0)
-            texts.append(np.frombuffer(asked["texts"][row].as_py(), np.int64))
-            more.append(np.add.reduceat(found, np.cumsum(lengths) - lengths) / words)
-        return pa.table({"text_key": np.concatenate(texts), "more": np.concatenate(more)})
-    return docs.mapInArrow(ask, schema).unionByName(model.rest.mapInArrow(offer, schema)).groupBy("shard").applyInArrow(answer, "text_key bigint, more double")
+            if asked["places"][row].is_valid:
+                lengths = np.frombuffer(asked["lengths"][row].as_py(), "<u4").astype(np.int64)
+                found = look_up(keys, scores, _joined_keys(asked["keys"].slice(row, 1)), 0.0)
+                answers.append(np.add.reduceat(found, np.cumsum(lengths) - lengths).astype(np.float32).tobytes())
+            else:
+                answers.append(asked["scores"][row].as_py())
+        return pa.table([asked["batch"], asked["texts"], asked["places"], asked["lengths"], pa.array(answers, pa.binary())],
+                        names=["batch", "texts", "places", "lengths", "scores"])
+
+    def gather(batch: pa.Table) -> pa.Table:
+        own, answers = batch.filter(pc.is_valid(batch["texts"])), batch.filter(pc.is_valid(batch["places"])).select(["places", "scores"])
+        texts, sizes, score = (np.frombuffer(own[name][0].as_py(), kind) for name, kind in (("texts", np.int64), ("lengths", "<u4"), ("scores", np.float64)))
+        more = np.zeros(len(texts))
+        for places, found in zip(*(column.to_pylist() for column in answers.columns), strict=True):
+            more[np.frombuffer(places, "<u4")] += np.frombuffer(found, np.float32)  # a text has one place in each row
+        some = ~np.isnan(score)
+        return pa.table({"text_key": texts[some], "score": score[some] + more[some] / sizes[some]})
+    dealt = docs.mapInArrow(ask, schema)
+    if not whole:
+        dealt = dealt.unionByName(model.rest.mapInArrow(offer, schema))
+    answers = dealt.groupBy("shard").applyInArrow(answer, "batch bigint, texts binary, places binary, lengths binary, scores binary")
+    # Copies of a text may differ in the last digit, by the order in which they were summed.
+    return answers.groupBy("batch").applyInArrow(gather, "text_key bigint, score double").groupBy("text_key").agg(F.min("score").alias("score"))
 
 
 def is_long(text: str):
@@ -511,19 +531,21 @@ def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = TRUSTE
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
     trusted = run.keep(labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct(), "trusted")
     chosen = run.keep(rows_with(docs, trusted, "doc_id"), "training")
-    half, text_key = F.pmod(F.xxhash64("text"), F.lit(2)), F.xxhash64("text", "lang").alias("text_key")
+    text_hash, text_key = F.xxhash64("text"), F.xxhash64("text", "lang").alias("text_key")
+    shards = text_bytes_of(docs) // LOOKUP_BYTES + 1
+    parts = min(PARTS, shards)
+    scored = []
     with small_batches(docs.sparkSession):
-        models = [train(chosen.where(half == i)) for i in range(2)]
-        run.drop("training")
-        judged = [(model, docs.where(half == 1 - i)) for i, model in enumerate(models)]
-        scores = run.keep(reduce(DataFrame.unionByName, (
-            own.select("doc_id", "lang", F.xxhash64("text").alias("text_hash"), text_key, is_long("text").alias("long"), score_column(model)("text", "lang").alias("score"))
-            for model, own in judged)), "scores")
-        rest = [rest_scores(model, own.select(text_key, "text", "lang")) for model, own in judged if model.rest is not None]
-        if rest:
-            copies = scores.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"))
-            more = reduce(DataFrame.unionByName, rest).groupBy("text_key").agg(F.sum("more").alias("more")).join(copies, "text_key")
-            scores = run.keep(scores.join(more, "text_key", "left").withColumn("score", F.col("score") + F.coalesce(F.col("more") / F.col("copies"), F.lit(0.0))), "whole-scores")
+        for half in range(2):
+            model = train(chosen.where(F.pmod(text_hash, F.lit(2)) == half))
+            if half:
+                run.drop("training")
+            for part in range(1 - half, 2 * parts, 2):  # those of the other half
+                own = docs.where(F.pmod(text_hash, F.lit(2 * parts)) == part).select(text_key, "text", "lang")
+                scored.append(run.keep(text_scores(model, own, shards), "text-scores"))
+            model.tables.drop("fitted")
+    scores = run.keep(docs.select("doc_id", "lang", text_hash.alias("text_hash"), text_key, is_long("text").alias("long")).join(
+        reduce(DataFrame.unionByName, scored), "text_key", "left"), "scores")
     scores = scores.select("doc_id", "lang", "text_hash", "long", F.exp(-F.col("score")).alias("perplexity"))
     # Counts by step of log perplexity are few, and do not depend on how rows were dealt out.
     step = F.ceil(F.log("perplexity") * LOG_STEPS)

@@ -314,6 +314,34 @@ def test_scores_rest_on_grams_that_machines_do_not_hold(spark, table, monkeypatc
     assert few[0] == few[200]
 
 
+def _judge_noting_tables(spark, table, monkeypatch, note):
+    """Judge a few documents with a small held model; ``note`` gets the name and the frame of each table that is kept."""
+    keep = quality.RunTables.keep
+
+    def noting(run, frame, name):
+        kept = keep(run, frame, name)
+        note(name, frame, kept)
+        return kept
+    monkeypatch.setattr(quality.RunTables, "keep", noting)
+    monkeypatch.setattr(quality, "HELD_GRAMS", 5)
+    docs = table([f"one two three w{i} w{i + 1}" for i in range(20)])
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    assert all(row["perplexity"] for row in quality.judge_documents(docs, labels).scores.collect())
+
+
+def test_a_model_is_deleted_before_the_next_is_trained(spark, table, monkeypatch):
+    models, left = [], []
+    train = quality.train
+
+    def training(chosen):
+        left.extend(file for file in models if os.path.exists(file))
+        return train(chosen)
+    monkeypatch.setattr(quality, "train", training)
+    _judge_noting_tables(spark, table, monkeypatch, lambda name, _, kept: models.extend(
+        file.removeprefix("file://") for file in kept.inputFiles() if name == "fitted"))
+    assert models and not left
+
+
 def test_long_texts_are_told_by_their_words(table, words):
     texts = [words(0, 29), words(0, 30), " \n" + words(0, 29) + " ", "\t" + words(0, 30), None, "", "x" * 20_000, words(0, 5_000)]
     got = _rows(table(texts).select("doc_id", quality.is_long("text").alias("long")))
