@@ -56,7 +56,7 @@ BEFORE, ALONE = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: The most words, words before and pairs, each, that machines hold of a model.
 HELD_GRAMS = 1 << 19
 #: Bytes of text whose pairs one task counts, and of text for which one looks up a share of the model.
-SHARD_BYTES, LOOKUP_BYTES = 32 << 20, 32 << 20
+SHARD_BYTES, LOOKUP_BYTES = 8 << 20, 32 << 20
 #: Parts in which the texts that a model judges are looked up, one after the other, so that the disks hold one part's words
 #: at a time.  Texts that one task could look up are one part.
 PARTS = 3
@@ -176,9 +176,10 @@ def count_pairs(docs: DataFrame, range_bits: int) -> DataFrame:
         for whole in batches:
             for batch in (whole.slice(i, BATCH_TEXTS) for i in range(0, len(whole), BATCH_TEXTS)):
                 grams, contexts, bounds = gram_hashes(batch["text"], batch["lang"], ORDER)
-                langs = np.repeat(np.array(batch["lang"].fill_null("").to_pylist(), object), np.diff(bounds))
-                for lang in pc.unique(batch["lang"].fill_null("")).to_pylist():
-                    own = langs == lang
+                names = batch["lang"].fill_null("").dictionary_encode()
+                langs = np.repeat(names.indices.to_numpy(), np.diff(bounds))
+                for code, lang in enumerate(names.dictionary.to_pylist()):
+                    own = langs == code
                     waiting.setdefault(lang, []).append(sum_pairs(contexts[1][own], grams[0][own], np.ones(int(own.sum()), np.int64)))
                 held += len(langs)
                 if held >= PAIRS_HELD:

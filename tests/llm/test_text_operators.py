@@ -342,6 +342,13 @@ def test_a_model_is_deleted_before_the_next_is_trained(spark, table, monkeypatch
     assert models and not left
 
 
+def test_texts_are_scored_and_looked_up_in_one_pass(spark, table, monkeypatch):
+    """With a pass for each, executors hold the Python workers of both."""
+    passes = []
+    _judge_noting_tables(spark, table, monkeypatch, lambda name, frame, _: passes.append((name, frame._jdf.queryExecution().executedPlan().toString())))
+    assert not [name for name, plan in passes if "ArrowEvalPython" in plan]
+
+
 def test_long_texts_are_told_by_their_words(table, words):
     texts = [words(0, 29), words(0, 30), " \n" + words(0, 29) + " ", "\t" + words(0, 30), None, "", "x" * 20_000, words(0, 5_000)]
     got = _rows(table(texts).select("doc_id", quality.is_long("text").alias("long")))
