@@ -36,6 +36,8 @@ ANCHOR = 5
 BATCH_TEXTS = 250
 #: Bytes of text whose edges one shard takes.
 SHARD_BYTES = 8 << 20
+#: Edges of a shard that are resolved at once, about: each takes over 100 bytes of a worker's memory meanwhile.
+PART_EDGES = 1 << 17
 #: Stands for a null doc_id; such rows come after all others.
 NO_ID = (1 << 63) - 1
 
@@ -126,24 +128,31 @@ def pack_paths(batch: pa.RecordBatch, shards: int) -> pa.RecordBatch:
 
 
 def resolve_shard(shard: pa.Table) -> pa.Table:
-    """Resolve each edge of a shard to its earliest source, and return the repeated paths."""
+    """Resolve each edge of a shard to its earliest source, and return the repeated paths.
+
+    Equal edges have the same anchor, so the anchors are taken a part at a time.
+    """
     def column(name: str, kind: str) -> np.ndarray:
         return np.frombuffer(b"".join(shard[name].to_pylist()), kind)
-    doc, text_key, start = column("doc_id", "<i8"), column("text_key", "<u4").astype(np.int64), column("start", "<i4").astype(np.int64)
-    length, anchor = column("length", "<i4").astype(np.int64), column("anchor", "<u4").astype(np.uint64)
-    edges = np.zeros((int(length.sum()), 8), "u1")
-    edges[:, 2:] = column("edge", "u1").reshape(-1, 6)
-    order = np.lexsort((start, text_key, doc))
-    first_edge, length = (np.cumsum(length) - length)[order], length[order]
-    step = np.arange(len(edges)) - np.repeat(np.cumsum(length) - length, length)
-    path = np.repeat(order, length)
-    edge = edges.view("<u8").ravel()[np.repeat(first_edge, length) + step]
-    # The key holds 16 bits of the anchor; its other bits are compared with the source's.
-    first = first_of_equal(edge | (anchor[path] & np.uint64(0xFFFF)))
-    doc, text_key, start, anchor = doc[path], text_key[path], start[path] + step, anchor[path]
-    repeated = ((doc != doc[first]) | (start != start[first])) & (anchor == anchor[first])
-    spans = np.concatenate([repeated_paths(doc, text_key, start, first, repeated), column("spans", "<i8").reshape(-1, 6)])
-    return pa.table([pa.array(spans[:, i]) for i in range(6)], names=["doc_id", "text_key", "start", "end", "source_id", "source_start"])
+    doc, text_key, start, length, anchor = (column(name, kind) for name, kind in (
+        ("doc_id", "<i8"), ("text_key", "<u4"), ("start", "<i4"), ("length", "<i4"), ("anchor", "<u4")))
+    edge, first_edge = column("edge", "u1").reshape(-1, 6), np.cumsum(length) - length
+    spans = [column("spans", "<i8").reshape(-1, 6)]
+    parts = len(edge) // PART_EDGES + 1
+    for part in range(parts):
+        at = np.flatnonzero(anchor % parts == part)
+        at = at[np.lexsort((start[at], text_key[at], doc[at]))]
+        path = np.repeat(at, length[at])
+        step = np.arange(len(path)) - np.repeat(np.cumsum(length[at]) - length[at], length[at])
+        key = np.zeros((len(path), 8), "u1")
+        key[:, 2:] = edge[first_edge[path] + step]
+        # The key holds 16 bits of the anchor; its other bits are compared with the source's.
+        first = first_of_equal(key.view("<u8").ravel() | (anchor[path] & np.uint64(0xFFFF)))
+        own = doc[path], text_key[path].astype(np.int64), start[path] + step
+        repeated = ((own[0] != own[0][first]) | (own[2] != own[2][first])) & (anchor[path] == anchor[path[first]])
+        spans.append(repeated_paths(*own, first, repeated))
+    found = np.concatenate(spans)
+    return pa.table([pa.array(found[:, i]) for i in range(6)], names=["doc_id", "text_key", "start", "end", "source_id", "source_start"])
 
 
 def _keyed(frame: DataFrame, doc_id: str, text: str) -> DataFrame:

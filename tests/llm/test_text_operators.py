@@ -196,6 +196,20 @@ def test_repeated_passages_match_brute_force(table, words, odd_texts, monkeypatc
     assert set(docs.columns) <= set(got[0].asDict())
 
 
+def test_edges_of_a_shard_take_little_memory(words):
+    """All repeats are found, though only part of a shard's edges is worked on at a time."""
+    texts = [words(4_000 * i, 4_000) for i in range(240)] + [words(4_000 * i + 100, 50) for i in range(10)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(250)), "text_key": [0] * 250, "text": texts})
+    shard = pa.Table.from_batches([substring_dedup.pack_paths(batch.slice(i, 240), 1) for i in (0, 240)])
+    tracemalloc.start()
+    found = substring_dedup.resolve_shard(shard)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    covered = {(doc, at) for doc, start, end in zip(*(found[name].to_pylist() for name in ("doc_id", "start", "end")), strict=True) for at in range(start, end)}
+    assert covered == {(240 + i, at) for i in range(10) for at in range(50)}
+    assert peak < 60 * 4_000 * 240
+
+
 # -- tokens ---------------------------------------------------------------------------------
 
 def test_encoding_equals_the_library_and_decodes(table, odd_texts):
